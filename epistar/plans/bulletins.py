@@ -34,23 +34,22 @@ def bulletin_duplicates(boletim: DataFrame) -> DataFrame:
 def bulletin_note_terms(bulletins: DataFrame, top: int = TOP_TERMS) -> DataFrame:
     """The ``top`` most frequent words of the notes, case and composition folded.
 
-    A term is a maximal run of Unicode letters.  ``occurrences`` counts every
-    appearance; ``bulletins`` counts rows whose note holds the term, found by
-    marking each term's first position within its note, so a single shuffle
-    on the term (with map-side partial counts) does both.
+    A term is a maximal run of Unicode letters.  Each note contributes its
+    terms (for ``occurrences``) and its distinct terms (for ``bulletins``) in
+    one exploded stream, so a single shuffle on the term -- with map-side
+    partial sums, which absorb very common words -- counts both.
     """
     terms = bulletins.where(F.col("notes").isNotNull() & (F.col("notes") != "")).select(
         F.regexp_extract_all(nfc_lower("notes"), F.lit(r"\p{L}+"), 0).alias("terms")
     )
-    exploded = terms.select(
-        F.posexplode("terms").alias("pos", "term"), "terms"
-    ).select(
-        "term",
-        (F.array_position("terms", F.col("term")) == F.col("pos") + 1).alias("first"),
+    tagged = F.concat(
+        F.transform("terms", lambda t: F.struct(t.alias("term"), F.lit(1).alias("o"), F.lit(0).alias("b"))),
+        F.transform(F.array_distinct("terms"),
+                    lambda t: F.struct(t.alias("term"), F.lit(0).alias("o"), F.lit(1).alias("b"))),
     )
-    counts = exploded.groupBy("term").agg(
-        F.count(F.lit(1)).alias("occurrences"),
-        F.count_if("first").alias("bulletins"),
+    counts = terms.select(F.explode(tagged).alias("t")).groupBy(F.col("t.term").alias("term")).agg(
+        F.sum("t.o").cast("bigint").alias("occurrences"),
+        F.sum("t.b").cast("bigint").alias("bulletins"),
     )
     ranked = counts.orderBy(F.desc("occurrences"), F.asc("term")).limit(top)
     order = Window.orderBy(F.desc("occurrences"), F.asc("term"))

@@ -16,15 +16,12 @@ from pyspark.sql import functions as F
 from epistar.functions.dates import iso_date
 from epistar.operators.relational import null_safe_join_condition
 from epistar.operators.series import gap_summary
+from epistar.operators.sketches import approx_distinct
 from epistar.plans.star import dim_location, fact_covid_cases
 from epistar.sources.tables import RawTables
 
 PLACE = ("state", "city_ibge_code")
 
-# Relative standard deviation asked of the HyperLogLog++ distinct counters:
-# well inside a 5% error bound, with exact answers for 0 or 1 values.
-APPROX_RSD = 0.01
-
 
 def valid_reports(caso: DataFrame) -> DataFrame:
     """Case rows whose date text is a real day, with ``date`` as DATE."""
@@ -233,7 +230,7 @@ def approx_distinct_places_by_state(caso: DataFrame) -> DataFrame:
     """Rows and an approximate count of distinct place codes per state."""
     return caso.groupBy("state").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct("city_ibge_code", APPROX_RSD).alias("approx_places"),
+        approx_distinct("city_ibge_code").alias("approx_places"),
     )
 
 

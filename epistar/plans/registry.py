@@ -185,7 +185,7 @@ def registry_delay_quantiles(obito_cartorio: DataFrame) -> DataFrame:
     )
 
 
-def _at(fn):
+def _over_table(fn):
     def run(spark: SparkSession, root: str) -> DataFrame:
         return fn(RawTables(spark, root).obito_cartorio)
     run.__name__ = f"{fn.__name__}_at"
@@ -193,13 +193,13 @@ def _at(fn):
     return run
 
 
-registry_latest_revision_at = _at(registry_latest_revision)
-registry_revision_history_at = _at(registry_revision_history)
-excess_deaths_by_state_month_at = _at(excess_deaths_by_state_month)
-covid_share_of_registry_deaths_at = _at(covid_share_of_registry_deaths)
-registry_cause_long_at = _at(registry_cause_long)
-registry_total_consistency_at = _at(registry_total_consistency)
-registry_delay_quantiles_at = _at(registry_delay_quantiles)
+registry_latest_revision_at = _over_table(registry_latest_revision)
+registry_revision_history_at = _over_table(registry_revision_history)
+excess_deaths_by_state_month_at = _over_table(excess_deaths_by_state_month)
+covid_share_of_registry_deaths_at = _over_table(covid_share_of_registry_deaths)
+registry_cause_long_at = _over_table(registry_cause_long)
+registry_total_consistency_at = _over_table(registry_total_consistency)
+registry_delay_quantiles_at = _over_table(registry_delay_quantiles)
 
 
 def registry_vs_case_deaths_at(spark: SparkSession, root: str) -> DataFrame:

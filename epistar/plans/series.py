@@ -304,7 +304,7 @@ def approx_new_case_quantiles(caso_full: DataFrame) -> DataFrame:
     )
 
 
-def _at(fn):
+def _over_table(fn):
     def run(spark: SparkSession, root: str) -> DataFrame:
         return fn(RawTables(spark, root).caso_full)
     run.__name__ = f"{fn.__name__}_at"
@@ -312,18 +312,18 @@ def _at(fn):
     return run
 
 
-rolling_7day_new_cases_by_state_at = _at(rolling_7day_new_cases_by_state)
-state_daily_totals_at = _at(state_daily_totals)
-state_incidence_latest_at = _at(state_incidence_latest)
-top10_cities_by_confirmed_at = _at(top10_cities_by_confirmed)
-epi_week_state_totals_at = _at(epi_week_state_totals)
-monthly_state_rollup_at = _at(monthly_state_rollup)
-peak_day_per_state_at = _at(peak_day_per_state)
-week_over_week_growth_by_state_at = _at(week_over_week_growth_by_state)
-daily_state_rank_at = _at(daily_state_rank)
-cumulative_deaths_by_state_at = _at(cumulative_deaths_by_state)
-weekday_reporting_effect_at = _at(weekday_reporting_effect)
-state_doubling_time_at = _at(state_doubling_time)
-case_death_lag_correlation_at = _at(case_death_lag_correlation)
-caso_full_consistency_check_at = _at(caso_full_consistency_check)
-approx_new_case_quantiles_at = _at(approx_new_case_quantiles)
+rolling_7day_new_cases_by_state_at = _over_table(rolling_7day_new_cases_by_state)
+state_daily_totals_at = _over_table(state_daily_totals)
+state_incidence_latest_at = _over_table(state_incidence_latest)
+top10_cities_by_confirmed_at = _over_table(top10_cities_by_confirmed)
+epi_week_state_totals_at = _over_table(epi_week_state_totals)
+monthly_state_rollup_at = _over_table(monthly_state_rollup)
+peak_day_per_state_at = _over_table(peak_day_per_state)
+week_over_week_growth_by_state_at = _over_table(week_over_week_growth_by_state)
+daily_state_rank_at = _over_table(daily_state_rank)
+cumulative_deaths_by_state_at = _over_table(cumulative_deaths_by_state)
+weekday_reporting_effect_at = _over_table(weekday_reporting_effect)
+state_doubling_time_at = _over_table(state_doubling_time)
+case_death_lag_correlation_at = _over_table(case_death_lag_correlation)
+caso_full_consistency_check_at = _over_table(caso_full_consistency_check)
+approx_new_case_quantiles_at = _over_table(approx_new_case_quantiles)
