@@ -32,9 +32,24 @@ def _csv_options(header: bool) -> dict[str, str]:
         "multiLine": "true",
         "enforceSchema": "false",
         "mode": "FAILFAST",
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
     }
 
 
+def write_delimited(df: DataFrame, folder: str, header: bool, files: int | None = None) -> None:
+    """Export ``df`` as comma-separated files the registration reads back unchanged.
+
+    Quotes inside values are doubled, and surrounding white space is kept
+    (Spark's CSV writer trims it by default).
+    """
+    out = df.repartition(files) if files else df
+    (out.write.mode("overwrite")
+     .options(header=str(header).lower(), quote='"', escape='"',
+              ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
+     .csv(folder))
+
+
 def infer_folder_schema(spark: SparkSession, folder: str, header: bool) -> StructType:
     """Column names and types of a delimited folder; positional names are ``colN``."""
     schema = spark.read.options(**_csv_options(header), inferSchema="true").csv(folder).schema

@@ -14,6 +14,7 @@ def spark():
         .appName("epistar-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="epistar-warehouse-"))
         .config("spark.sql.session.timeZone", "UTC")
     )
     session = builder.getOrCreate()
