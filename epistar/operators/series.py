@@ -57,3 +57,17 @@ def state_daily_city_totals(caso_full: DataFrame, *measures: str) -> DataFrame:
 def day_number(c: str) -> F.Column:
     """Days since 1970-01-01, for range frames over calendar days."""
     return F.unix_date(F.col(c))
+
+
+def complete_daily_series(daily: DataFrame, keys: Sequence[str], measures: Sequence[str],
+                          date_col: str = "date") -> DataFrame:
+    """Fill each key's span from its first to its last date, missing days as 0.
+
+    The calendar is generated per key with ``sequence`` and matched back with
+    an equi-join on (key, day), so its size is the span in days, never the
+    number of input rows.
+    """
+    spans = daily.groupBy(*keys).agg(F.min(date_col).alias("_lo"), F.max(date_col).alias("_hi"))
+    calendar = spans.select(*keys, F.explode(F.sequence("_lo", "_hi")).alias(date_col))
+    filled = calendar.join(daily, [*keys, date_col], "left")
+    return filled.select(*keys, date_col, *[F.coalesce(F.col(m), F.lit(0)).alias(m) for m in measures])
