@@ -260,14 +260,22 @@ def case_death_lag_correlation(caso_full: DataFrame, max_lag: int = MAX_LAG_DAYS
     ).withColumn("day", F.col("day") + F.col("lag"))
     deaths = series.select("state", "day", "m")
     pairs = cases.join(deaths, ["state", "day"])
+    exact = "decimal(38,0)"
+    c, m = F.col("c").cast(exact), F.col("m").cast(exact)
     stats = pairs.groupBy("state", "lag").agg(
         F.count(F.lit(1)).alias("pairs"),
-        F.corr("c", "m").alias("r"),
-        (F.min("c") == F.max("c")).alias("flat_c"),
-        (F.min("m") == F.max("m")).alias("flat_m"),
+        F.sum(c).alias("sx"), F.sum(m).alias("sy"),
+        F.sum(c * c).alias("sxx"), F.sum(m * m).alias("syy"), F.sum(c * m).alias("sxy"),
     )
+    # Moments of integer counts are exact in DECIMAL, so a flat series is
+    # detected exactly and no division by zero can occur (ANSI mode raises).
+    n = F.col("pairs").cast(exact)
+    cov = n * F.col("sxy") - F.col("sx") * F.col("sy")
+    var_c = n * F.col("sxx") - F.col("sx") * F.col("sx")
+    var_m = n * F.col("syy") - F.col("sy") * F.col("sy")
     correlation = F.when(
-        (F.col("pairs") >= 2) & ~F.col("flat_c") & ~F.col("flat_m"), F.col("r")
+        (F.col("pairs") >= 2) & (var_c > 0) & (var_m > 0),
+        cov.cast("double") / F.sqrt(var_c.cast("double") * var_m.cast("double")),
     )
     scored = stats.select("state", F.col("lag").cast("int").alias("lag"), "pairs", correlation.alias("correlation"))
     w = Window.partitionBy("state").orderBy(F.desc_nulls_last("correlation"), F.asc("lag"))
