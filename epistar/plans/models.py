@@ -149,26 +149,23 @@ def estimate_rt_by_state(caso_full: DataFrame, window: int = RT_WINDOW_DAYS) ->
 
     Incidence is the state's daily new cases (negative corrections count as
     0).  The infection pressure of a day is past incidence weighted by the
-    serial interval -- computed by fanning every day out to the next 21 days
-    with its weight and summing, a fixed 21-fold expansion.  Over a trailing
+    serial interval: the state's series has no gaps, so it is a sum of 21
+    ``lag`` terms in the same window that frames the estimate -- no join and
+    no extra shuffle.  Over a trailing
     ``window`` days the gamma posterior of R has shape ``1 + sum(incidence)``
     and scale ``1 / (1/5 + sum(pressure))``; its mean and 95% band are
     returned once the window is full and the pressure is positive.
     """
-    spark = caso_full.sparkSession
-    weights = spark.createDataFrame(list(enumerate(serial_interval_weights(), start=1)), "k int, w double")
+    weights = serial_interval_weights()
     series = state_daily_series(caso_full).select(
         "state", "date", F.greatest(F.col("new_confirmed"), F.lit(0)).cast("double").alias("incidence")
     )
-    pressure = (
-        series.crossJoin(F.broadcast(weights))
-        .select("state", F.date_add("date", F.col("k")).alias("date"), (F.col("incidence") * F.col("w")).alias("p"))
-        .groupBy("state", "date").agg(F.sum("p").alias("infectiousness"))
-    )
-    joined = series.join(pressure, ["state", "date"], "left").withColumn(
-        "infectiousness", F.coalesce("infectiousness", F.lit(0.0))
-    )
     w = Window.partitionBy("state").orderBy("date")
+    pressure = sum(
+        (F.coalesce(F.lag("incidence", k).over(w), F.lit(0.0)) * weight for k, weight in enumerate(weights, start=1)),
+        F.lit(0.0),
+    )
+    joined = series.select("state", "date", "incidence", pressure.alias("infectiousness"))
     framed = w.rowsBetween(-(window - 1), 0)
     stats = joined.select(
         "state", "date", "incidence", "infectiousness",
