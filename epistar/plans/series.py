@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from epistar.functions.dates import month_text, weekday_name
-from epistar.operators.series import day_number, state_daily_city_totals
+from epistar.operators.series import complete_daily_series, day_number, state_daily_city_totals
 from epistar.sources.tables import RawTables
 
 MAX_LAG_DAYS = 28
@@ -242,46 +242,57 @@ def state_doubling_time(caso_full: DataFrame) -> DataFrame:
 def case_death_lag_correlation(caso_full: DataFrame, max_lag: int = MAX_LAG_DAYS) -> DataFrame:
     """Pearson correlation of daily cases with deaths ``k`` days later, k = 0..max_lag.
 
-    Each state's series is completed with zero days over its span, then paired
-    with itself shifted by every lag through an equi-join on (state, day): the
-    join fans each day out to ``max_lag + 1`` partners, a fixed factor.
+    Each state's series is completed with zero days over its span, so the
+    deaths ``k`` days later are ``lead(deaths, k)`` in one window; a single
+    wide aggregate per state then collects the pair moments of every lag --
+    no self-join and no fan-out of the series.  Moments of integer counts are
+    summed exactly as DECIMAL, so a flat series is detected exactly and no
+    division by zero can occur.
     """
-    daily = state_daily_city_totals(caso_full, "new_confirmed", "new_deaths")
-    spans = daily.groupBy("state").agg(F.min("date").alias("lo"), F.max("date").alias("hi"))
-    calendar = spans.select("state", F.explode(F.sequence("lo", "hi")).alias("date"))
-    series = calendar.join(daily, ["state", "date"], "left").select(
-        "state",
-        day_number("date").alias("day"),
-        F.coalesce("new_confirmed", F.lit(0)).alias("c"),
-        F.coalesce("new_deaths", F.lit(0)).alias("m"),
-    )
-    cases = series.select(
-        "state", "c", F.explode(F.sequence(F.lit(0), F.lit(max_lag))).alias("lag"), "day"
-    ).withColumn("day", F.col("day") + F.col("lag"))
-    deaths = series.select("state", "day", "m")
-    pairs = cases.join(deaths, ["state", "day"])
     exact = "decimal(38,0)"
-    c, m = F.col("c").cast(exact), F.col("m").cast(exact)
-    stats = pairs.groupBy("state", "lag").agg(
-        F.count(F.lit(1)).alias("pairs"),
-        F.sum(c).alias("sx"), F.sum(m).alias("sy"),
-        F.sum(c * c).alias("sxx"), F.sum(m * m).alias("syy"), F.sum(c * m).alias("sxy"),
+    series = complete_daily_series(
+        state_daily_city_totals(caso_full, "new_confirmed", "new_deaths"), ["state"], ["new_confirmed", "new_deaths"]
+    )
+    w = Window.partitionBy("state").orderBy("date")
+    c = F.col("new_confirmed").cast(exact)
+    shifted = series.select(
+        "state", c.alias("c"),
+        *[F.lead(F.col("new_deaths").cast(exact), k).over(w).alias(f"m{k}") for k in range(max_lag + 1)],
     )
-    # Moments of integer counts are exact in DECIMAL, so a flat series is
-    # detected exactly and no division by zero can occur (ANSI mode raises).
-    n = F.col("pairs").cast(exact)
+    moments = []
+    for k in range(max_lag + 1):
+        m = F.col(f"m{k}")
+        paired_c = F.when(m.isNotNull(), F.col("c"))
+        moments += [
+            F.count(m).alias(f"n{k}"), F.sum(paired_c).alias(f"sx{k}"), F.sum(m).alias(f"sy{k}"),
+            F.sum(paired_c * paired_c).alias(f"sxx{k}"), F.sum(m * m).alias(f"syy{k}"),
+            F.sum(paired_c * m).alias(f"sxy{k}"),
+        ]
+    sums = shifted.groupBy("state").agg(*moments)
+    per_lag = F.explode(F.array(*[
+        F.struct(
+            F.lit(k).alias("lag"), F.col(f"n{k}").alias("n"), F.col(f"sx{k}").alias("sx"),
+            F.col(f"sy{k}").alias("sy"), F.col(f"sxx{k}").alias("sxx"), F.col(f"syy{k}").alias("syy"),
+            F.col(f"sxy{k}").alias("sxy"),
+        )
+        for k in range(max_lag + 1)
+    ])).alias("l")
+    stats = sums.select("state", per_lag).select("state", "l.*")
+    n = F.col("n").cast(exact)
     cov = n * F.col("sxy") - F.col("sx") * F.col("sy")
     var_c = n * F.col("sxx") - F.col("sx") * F.col("sx")
     var_m = n * F.col("syy") - F.col("sy") * F.col("sy")
     correlation = F.when(
-        (F.col("pairs") >= 2) & (var_c > 0) & (var_m > 0),
+        (F.col("n") >= 2) & (var_c > 0) & (var_m > 0),
         cov.cast("double") / F.sqrt(var_c.cast("double") * var_m.cast("double")),
     )
-    scored = stats.select("state", F.col("lag").cast("int").alias("lag"), "pairs", correlation.alias("correlation"))
-    w = Window.partitionBy("state").orderBy(F.desc_nulls_last("correlation"), F.asc("lag"))
+    scored = stats.select(
+        "state", F.col("lag").cast("int").alias("lag"), F.col("n").alias("pairs"), correlation.alias("correlation")
+    )
+    best = Window.partitionBy("state").orderBy(F.desc_nulls_last("correlation"), F.asc("lag"))
     return scored.select(
         "state", "lag", "pairs", "correlation",
-        ((F.row_number().over(w) == 1) & F.col("correlation").isNotNull()).alias("best"),
+        ((F.row_number().over(best) == 1) & F.col("correlation").isNotNull()).alias("best"),
     )
 
 

@@ -18,7 +18,9 @@ WITH d AS (
   SELECT state, lag, count(*) AS pairs, corr(c, m) AS r, min(c) = max(c) AS fc, min(m) = max(m) AS fm
   FROM p GROUP BY state, lag
 ), sc AS (
-  SELECT state, lag, pairs, CASE WHEN pairs >= 2 AND NOT fc AND NOT fm THEN r END AS correlation FROM st
+  SELECT sp.state, l.lag, coalesce(st.pairs, 0) AS pairs,
+         CASE WHEN st.pairs >= 2 AND NOT st.fc AND NOT st.fm THEN st.r END AS correlation
+  FROM sp CROSS JOIN lags l LEFT JOIN st ON st.state = sp.state AND st.lag = l.lag
 )
 SELECT state, lag, pairs, correlation,
        (row_number() OVER (PARTITION BY state ORDER BY correlation DESC NULLS LAST, lag) = 1
