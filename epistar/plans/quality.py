@@ -7,9 +7,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epistar.functions.dates import iso_date, strip_edges, weekday_name
+from epistar.functions.dates import iso_date, weekday_name
 from epistar.operators.sketches import approx_distinct
-from epistar.plans.star import HEADER_TOKEN, clean_bulletins, dim_date, fact_covid_deaths
+from epistar.plans.star import clean_bulletins, dim_date, fact_covid_deaths
 from epistar.sources.tables import RAW_TABLES, RawTables
 
 

@@ -310,6 +310,27 @@ def caso_full_consistency_check(caso_full: DataFrame) -> DataFrame:
     )
 
 
+def caso_full_gap_free_check(caso_full: DataFrame) -> DataFrame:
+    """Holes in each place's daily series: runs of days with no row between two rows.
+
+    The series should hold one row per place and day from its first report
+    on.  A place is ``(state, city_ibge_code)`` with NULL codes equal.  One
+    output row per hole: its first and last missing day and its length.
+    """
+    days = caso_full.select("state", "city_ibge_code", "date").distinct()
+    w = Window.partitionBy("state", "city_ibge_code").orderBy("date")
+    prev = F.lag("date").over(w)
+    gaps = days.select("state", "city_ibge_code", "date", prev.alias("prev")).where(
+        F.datediff("date", "prev") > 1
+    )
+    return gaps.select(
+        "state", "city_ibge_code",
+        F.date_add("prev", 1).alias("gap_start"),
+        F.date_sub("date", 1).alias("gap_end"),
+        (F.datediff("date", "prev") - 1).cast("bigint").alias("missing_days"),
+    )
+
+
 def approx_new_case_quantiles(caso_full: DataFrame) -> DataFrame:
     """Approximate median, 90th and 99th percentile of daily new cases per state."""
     daily = state_daily_city_totals(caso_full, "new_confirmed")
@@ -346,3 +367,4 @@ state_doubling_time_at = _over_table(state_doubling_time)
 case_death_lag_correlation_at = _over_table(case_death_lag_correlation)
 caso_full_consistency_check_at = _over_table(caso_full_consistency_check)
 approx_new_case_quantiles_at = _over_table(approx_new_case_quantiles)
+caso_full_gap_free_check_at = _over_table(caso_full_gap_free_check)
