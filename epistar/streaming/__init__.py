@@ -6,5 +6,7 @@ where it left off: the file sink commits each micro-batch exactly once, and
 the ``foreachBatch`` writers are idempotent per batch id, so a batch that is
 replayed after a failure changes nothing.  Jobs run with ``availableNow``
 triggers -- process what has arrived, then stop -- which suits scheduled
-runs; pass another trigger to keep them running.
+runs; pass another trigger to keep them running.  ``files_per_batch`` caps
+the files per micro-batch (one file per batch updates the stored table after
+every arrival).
 """

@@ -33,14 +33,15 @@ def _run(writer, trigger: dict | None) -> StreamingQuery:
 
 
 def ingest_bulletins(spark: SparkSession, incoming: str, schema: StructType, target: str,
-                     checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+                     checkpoint: str, trigger: dict | None = None,
+                     files_per_batch: int | None = None) -> StreamingQuery:
     """Clean bulletin files as they land and append them to the Parquet table ``target``.
 
     Cleaning is row-by-row (see ``clean_bulletins``), so the stream needs no
     state; the file sink records every committed micro-batch in its log, so a
     restart never loses or repeats a file.
     """
-    cleaned = clean_bulletins(watch_parquet(spark, incoming, schema))
+    cleaned = clean_bulletins(watch_parquet(spark, incoming, schema, files_per_batch))
     writer = (cleaned.writeStream.format("parquet").outputMode("append")
               .option("path", target).option("checkpointLocation", checkpoint))
     return _run(writer, trigger)
@@ -51,7 +52,8 @@ def read_ingested_bulletins(spark: SparkSession, target: str) -> DataFrame:
 
 
 def maintain_case_facts(spark: SparkSession, incoming: str, schema: StructType, table: str,
-                        checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+                        checkpoint: str, trigger: dict | None = None,
+                     files_per_batch: int | None = None) -> StreamingQuery:
     """Keep the case fact table current as case-report files arrive.
 
     Each micro-batch is merged as one additive batch named by its epoch id; a
@@ -61,7 +63,7 @@ def maintain_case_facts(spark: SparkSession, incoming: str, schema: StructType,
     def merge(batch: DataFrame, epoch_id: int) -> None:
         merge_case_batch(batch.sparkSession, table, f"epoch-{epoch_id:010d}", batch)
 
-    writer = (watch_parquet(spark, incoming, schema).writeStream.foreachBatch(merge)
+    writer = (watch_parquet(spark, incoming, schema, files_per_batch).writeStream.foreachBatch(merge)
               .option("checkpointLocation", checkpoint))
     return _run(writer, trigger)
 
@@ -71,7 +73,8 @@ def read_streamed_case_facts(spark: SparkSession, table: str) -> DataFrame:
 
 
 def maintain_registry_latest(spark: SparkSession, incoming: str, schema: StructType, target: str,
-                             checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+                             checkpoint: str, trigger: dict | None = None,
+                     files_per_batch: int | None = None) -> StreamingQuery:
     """Keep the latest extraction per (date, state) as registry files arrive.
 
     Late files and repeated deliveries are merged like any other: an older
@@ -80,7 +83,7 @@ def maintain_registry_latest(spark: SparkSession, incoming: str, schema: StructT
     def merge(batch: DataFrame, epoch_id: int) -> None:
         merge_latest_revisions(batch.sparkSession, target, batch)
 
-    writer = (watch_parquet(spark, incoming, schema).writeStream.foreachBatch(merge)
+    writer = (watch_parquet(spark, incoming, schema, files_per_batch).writeStream.foreachBatch(merge)
               .option("checkpointLocation", checkpoint))
     return _run(writer, trigger)
 
@@ -102,7 +105,8 @@ def weekly_state_totals(series: DataFrame) -> DataFrame:
 
 
 def maintain_weekly_state_cases(spark: SparkSession, incoming: str, schema: StructType, target: str,
-                                checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+                                checkpoint: str, trigger: dict | None = None,
+                     files_per_batch: int | None = None) -> StreamingQuery:
     """Weekly totals per state, updated as daily-series files arrive in any date order.
 
     A stateful streaming aggregate keeps one running total per state and week
@@ -113,7 +117,7 @@ def maintain_weekly_state_cases(spark: SparkSession, incoming: str, schema: Stru
     def publish(batch: DataFrame, epoch_id: int) -> None:
         replace_parquet_folder(batch, target)
 
-    totals = weekly_state_totals(watch_parquet(spark, incoming, schema))
+    totals = weekly_state_totals(watch_parquet(spark, incoming, schema, files_per_batch))
     writer = (totals.writeStream.outputMode("complete").foreachBatch(publish)
               .option("checkpointLocation", checkpoint))
     return _run(writer, trigger)

@@ -171,3 +171,16 @@ def test_validate_caso_rows(spark, caso):
     out = dict(tuple(r) for r in quality_checks.validate_caso_rows(caso, "io_quality").collect())
     assert out["date_valid"] == 1 and out["counts_present"] == 2 and out["city_matches_type"] == 0
     assert spark.table("io_quality.caso_quarantine").count() + spark.table("io_quality.caso_clean").count() == 6
+
+
+def test_jdbc_append_and_truncate_reload(spark, caso):
+    url = "jdbc:derby:memory:io_jdbc_writes;create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    assert warehouse.append_jdbc(caso, url, "caso_w", props) == 6
+    assert warehouse.append_jdbc(caso.select(*reversed(caso.columns)), url, "caso_w", props) == 6
+    read = {**props, "pushDownPredicate": "false"}
+    assert jdbc.scan_jdbc(spark, url, "caso_w", properties=read).count() == 12
+    assert warehouse.truncate_reload_jdbc(caso.limit(2), url, "caso_w", props) == 2
+    back = jdbc.scan_jdbc(spark, url, "caso_w", properties=read)
+    assert back.count() == 2
+    assert [c.lower() for c in back.columns] == caso.columns
