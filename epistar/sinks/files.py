@@ -4,9 +4,9 @@ Spark's own ``mode("overwrite")`` clears the target before the query runs,
 so a query that reads its own target -- directly or inside a subquery -- or
 that fails half-way destroys the old data.  Here every replacement is
 staged: the result is first written to a uniquely named sibling folder, and
-only after that write succeeded is the target overwritten from the staged
-copy, which reads nothing the overwrite deletes.  The staging folder is made
-and removed by this module only.
+only after that write succeeded is the target cleared and the staged files
+moved in (a metadata operation on HDFS-like stores).  The staging folder is
+made and removed by this module only.
 """
 
 from __future__ import annotations
@@ -68,13 +68,23 @@ def write_counted(df: DataFrame, write) -> int:
 def replace_parquet_folder(df: DataFrame, target: str) -> int:
     """Replace ``target`` with an unpartitioned Parquet copy of ``df``; return its rows.
 
-    If computing or writing the result fails, ``target`` keeps its old
-    contents.  The result may read ``target`` itself.
+    The result is first written completely to a staging folder.  Only then is
+    ``target`` cleared -- by Spark's own overwrite, with an empty frame of the
+    same schema -- and the staged files are moved into it, so the data is
+    written once and a failure while computing or writing leaves ``target``
+    as it was.  The result may read ``target`` itself.
     """
     spark = df.sparkSession
     staging = staging_path(target)
     rows = write_counted(df, lambda d: d.write.mode("errorifexists").parquet(staging))
-    spark.read.parquet(staging).write.mode("overwrite").parquet(target)
+    schema = spark.read.parquet(staging).schema
+    spark.createDataFrame([], schema).write.mode("overwrite").parquet(target)
+    fs, dest = _fs_path(spark, target)
+    jvm = spark.sparkContext._jvm
+    for path in list_data_files(spark, staging):
+        src = jvm.org.apache.hadoop.fs.Path(path)
+        if not fs.rename(src, jvm.org.apache.hadoop.fs.Path(dest, src.getName())):
+            raise OSError(f"could not move {path} into {target}; the staged copy stays at {staging}")
     _remove_own_folder(spark, staging)
     return rows
 
