@@ -50,9 +50,15 @@ def write_delimited(df: DataFrame, folder: str, header: bool, files: int | None
      .csv(folder))
 
 
-def infer_folder_schema(spark: SparkSession, folder: str, header: bool) -> StructType:
-    """Column names and types of a delimited folder; positional names are ``colN``."""
-    schema = spark.read.options(**_csv_options(header), inferSchema="true").csv(folder).schema
+def infer_folder_schema(spark: SparkSession, folder: str, header: bool,
+                        sampling_ratio: float = 1.0) -> StructType:
+    """Column names and types of a delimited folder; positional names are ``colN``.
+
+    Types are inferred from all values by default; on very large folders a
+    ``sampling_ratio`` below 1 infers them from a sample of the rows instead.
+    """
+    schema = (spark.read.options(**_csv_options(header), inferSchema="true", samplingRatio=str(sampling_ratio))
+              .csv(folder).schema)
     if header:
         return schema
     return StructType([StructField(f"col{i}", f.dataType, True) for i, f in enumerate(schema.fields)])
@@ -73,18 +79,20 @@ def _create_external_table(spark: SparkSession, name: str, folder: str, schema:
 
 
 def register_raw_tables(spark: SparkSession, database: str, folders: dict[str, str],
-                        headers: dict[str, bool]) -> DataFrame:
+                        headers: dict[str, bool], sampling_ratio: float = 1.0) -> DataFrame:
     """Register each folder as ``database.<table>``; return its columns and types.
 
     Output: one row per table and column -- ``table_name, position, column_name,
     data_type`` (Spark's type name).  An existing table of the same name is
-    replaced; the files are never touched.
+    replaced; the files are never touched.  Every file is read once to check
+    its header against the inferred layout (with ``enforceSchema`` off Spark
+    checks each file's header as it opens it).
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     rows = []
     for table, folder in folders.items():
         header = headers.get(table, True)
-        schema = infer_folder_schema(spark, folder, header)
+        schema = infer_folder_schema(spark, folder, header, sampling_ratio)
         validate_layout(spark, folder, schema, header)
         name = f"`{database}`.`{table}`"
         spark.sql(f"DROP TABLE IF EXISTS {name}")
