@@ -235,31 +235,29 @@ def approx_distinct_places_by_state(caso: DataFrame) -> DataFrame:
 
 
 def caso_vs_full_reconciliation(caso: DataFrame, caso_full: DataFrame) -> DataFrame:
-    """Each place's latest report against its last day in the daily series."""
-    report = (
-        place_day_counts(caso)
-        .groupBy(*PLACE)
-        .agg(F.max(F.struct("date", "confirmed")).alias("r"))
-        .select(*PLACE, F.col("r.date").alias("report_date"), F.col("r.confirmed").alias("report_confirmed"))
+    """Each place's latest report against its last day in the daily series.
+
+    Both sides are tagged and unioned, then reduced with one aggregate per
+    place: ``max(struct(date, confirmed))`` yields the latest date and the
+    largest count on it.  The union plus a single shuffle replaces a full
+    outer join, and NULL place codes group together on their own.
+    """
+    empty = F.lit(None).cast("struct<date:date,confirmed:bigint>")
+    report = valid_reports(caso).select(
+        *PLACE, F.struct("date", "confirmed").alias("r"), empty.alias("s")
     )
-    series = (
-        caso_full.groupBy(*PLACE)
-        .agg(F.max(F.struct("date", "last_available_confirmed")).alias("s"))
-        .select(
-            *PLACE,
-            F.col("s.date").alias("series_date"),
-            F.col("s.last_available_confirmed").alias("series_confirmed"),
-        )
+    series = caso_full.select(
+        *PLACE, empty.alias("r"),
+        F.struct("date", F.col("last_available_confirmed").alias("confirmed")).alias("s"),
     )
-    joined = report.join(series, null_safe_join_condition(report, series, PLACE), "full")
-    return joined.select(
-        F.coalesce(report["state"], series["state"]).alias("state"),
-        F.coalesce(report["city_ibge_code"], series["city_ibge_code"]).alias("city_ibge_code"),
-        "report_date",
-        "report_confirmed",
-        "series_date",
-        "series_confirmed",
-        F.coalesce(F.col("report_confirmed") == F.col("series_confirmed"), F.lit(False)).alias("matches"),
+    latest = report.unionByName(series).groupBy(*PLACE).agg(F.max("r").alias("r"), F.max("s").alias("s"))
+    return latest.select(
+        *PLACE,
+        F.col("r.date").alias("report_date"),
+        F.col("r.confirmed").alias("report_confirmed"),
+        F.col("s.date").alias("series_date"),
+        F.col("s.confirmed").alias("series_confirmed"),
+        F.coalesce(F.col("r.confirmed") == F.col("s.confirmed"), F.lit(False)).alias("matches"),
     )
 
 

@@ -150,22 +150,27 @@ def registry_total_consistency(obito_cartorio: DataFrame) -> DataFrame:
 
 
 def registry_vs_case_deaths(obito_cartorio: DataFrame, caso_full: DataFrame) -> DataFrame:
-    """Registered COVID-19 deaths against case-series deaths per state and month of 2020."""
-    registry = registry_latest_revision(obito_cartorio).groupBy(
-        "state", F.substring("date", 1, 7).alias("month")
-    ).agg(F.coalesce(F.sum("deaths_covid19"), F.lit(0)).alias("registry_deaths"))
-    cases = (
-        caso_full.where((F.col("place_type") == "city") & (F.year("date") == 2020))
-        .groupBy("state", F.date_format("date", "yyyy-MM").alias("month"))
-        .agg(F.sum("new_deaths").alias("case_deaths"))
-    )
-    joined = registry.join(cases, ["state", "month"], "full")
-    reg = F.coalesce("registry_deaths", F.lit(0))
-    case = F.coalesce("case_deaths", F.lit(0))
-    return joined.select(
-        "state", "month", reg.alias("registry_deaths"), case.alias("case_deaths"),
-        (reg - case).alias("difference"),
-        F.when(case > 0, reg / case).alias("ratio"),
+    """Registered COVID-19 deaths against case-series deaths per state and month of 2020.
+
+    The two sides are tagged, unioned and summed per (state, month) in one
+    aggregate instead of a full outer join; a side with no rows counts 0.
+    """
+    registry = registry_latest_revision(obito_cartorio).select(
+        "state", F.substring("date", 1, 7).alias("month"),
+        F.col("deaths_covid19").alias("reg"), F.lit(None).cast("bigint").alias("case"),
+    )
+    cases = caso_full.where((F.col("place_type") == "city") & (F.year("date") == 2020)).select(
+        "state", F.date_format("date", "yyyy-MM").alias("month"),
+        F.lit(None).cast("bigint").alias("reg"), F.col("new_deaths").alias("case"),
+    )
+    sums = registry.unionByName(cases).groupBy("state", "month").agg(
+        F.coalesce(F.sum("reg"), F.lit(0)).alias("registry_deaths"),
+        F.coalesce(F.sum("case"), F.lit(0)).alias("case_deaths"),
+    )
+    return sums.select(
+        "state", "month", "registry_deaths", "case_deaths",
+        (F.col("registry_deaths") - F.col("case_deaths")).alias("difference"),
+        F.when(F.col("case_deaths") > 0, F.col("registry_deaths") / F.col("case_deaths")).alias("ratio"),
     )
 
 
