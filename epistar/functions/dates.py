@@ -30,10 +30,11 @@ def iso_date(c: str | Column) -> Column:
     """Text that is ``yyyy-mm-dd`` naming a real day, after trimming, as DATE.
 
     Anything else -- NULL, empty text, header words, other layouts, days that
-    do not exist -- gives NULL.  A DATE input passes through unchanged.
+    do not exist, year 0000 -- gives NULL.  A DATE input passes through unchanged.
     """
     text = strip_edges(_col(c).cast("string"))
-    return F.when(text.rlike(ISO_DAY_PATTERN), F.try_to_date(text, "yyyy-MM-dd"))
+    readable = text.rlike(ISO_DAY_PATTERN) & ~text.startswith("0000")
+    return F.when(readable, F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def is_iso_date(c: str | Column) -> Column:

@@ -69,3 +69,36 @@ def test_conform_to_target(spark):
     assert dict(out.dtypes) == {"a": "bigint", "b": "string", "c": "double"}
     with pytest.raises(ValueError):
         conform_to_target(df.withColumn("z", F.lit(1)), target)
+
+
+def test_iso_date_against_python_on_random_text(spark):
+    import random
+
+    rng = random.Random(7)
+    values = []
+    for _ in range(3000):
+        y, m, d = rng.randint(0, 2100), rng.randint(0, 14), rng.randint(0, 33)
+        text_value = f"{y:04d}-{m:02d}-{d:02d}"
+        shape = rng.random()
+        if shape < 0.1:
+            text_value = f" {text_value}  "
+        elif shape < 0.15:
+            text_value = text_value.replace("-", "/")
+        elif shape < 0.2:
+            text_value = text_value[:-1]
+        values.append((text_value,))
+
+    def python_parse(v):
+        s = v.strip()
+        if len(s) != 10 or s[4] != "-" or s[7] != "-" or not (s[:4] + s[5:7] + s[8:]).isdigit():
+            return None
+        try:
+            return dt.datetime.strptime(s, "%Y-%m-%d").date()
+        except ValueError:
+            return None
+
+    df = spark.createDataFrame(values, "v string")
+    got = [r.out for r in df.select(dates.iso_date("v").alias("out")).collect()]
+    want = [python_parse(v) for (v,) in values]
+    mismatches = [(v, g, w) for (v,), g, w in zip(values, got, want) if g != w]
+    assert not mismatches, mismatches[:10]

@@ -184,3 +184,14 @@ def test_jdbc_append_and_truncate_reload(spark, caso):
     back = jdbc.scan_jdbc(spark, url, "caso_w", properties=read)
     assert back.count() == 2
     assert [c.lower() for c in back.columns] == caso.columns
+
+
+def test_replace_survives_a_self_read_inside_a_subquery(spark, scratch, caso):
+    target = os.path.join(scratch, "subq")
+    files.replace_parquet_folder(caso, target)
+    caso.createOrReplaceTempView("caso_rows")
+    query = spark.sql(
+        f"SELECT * FROM caso_rows WHERE coalesce(confirmed, 0) >= (SELECT min(confirmed) FROM parquet.`{target}`)"
+    )
+    assert files.replace_parquet_folder(query, target) == 5
+    assert spark.read.parquet(target).count() == 5
