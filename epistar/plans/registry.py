@@ -10,7 +10,7 @@ side, never by ranking every extraction of a cell in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from epistar.functions.dates import iso_date
@@ -190,6 +190,53 @@ def registry_delay_quantiles(obito_cartorio: DataFrame) -> DataFrame:
     )
 
 
+def registry_extraction_cadence(obito_cartorio: DataFrame) -> DataFrame:
+    """How often registry cells are re-extracted and how late revisions still arrive, per state.
+
+    Per (date, state) cell the distinct extraction times are ordered and the
+    days between successive ones measured.  Per state: ``cells``;
+    ``extractions`` (distinct extraction times over all cells); the mean and
+    an approximate median of the days between successive extractions of a
+    cell; ``revised_after_30`` and ``revised_after_60``, the share of cells
+    whose 2020 total still changed in an extraction taken more than 30 or 60
+    days after the day.  Cells are reduced to one row per extraction time
+    (with map-side partial aggregation) before the per-cell ordering.
+    """
+    per_extraction = obito_cartorio.groupBy("state", "date", "extracted_at").agg(
+        F.max("deaths_total_2020").alias("total")
+    )
+    w = Window.partitionBy("state", "date").orderBy("extracted_at")
+    gap = F.timestamp_diff("MICROSECOND", F.lag("extracted_at").over(w), F.col("extracted_at")) / MICROS_PER_DAY
+    delay = F.datediff(F.to_date("extracted_at"), iso_date("date"))
+    changed = F.col("total") != F.lag("total").over(w)
+    steps = per_extraction.select(
+        "state", "date", gap.alias("gap_days"),
+        F.when(changed & (delay > 30), 1).otherwise(0).alias("late30"),
+        F.when(changed & (delay > 60), 1).otherwise(0).alias("late60"),
+    )
+    cells = steps.groupBy("state", "date").agg(
+        F.count(F.lit(1)).alias("extractions"),
+        F.sum("gap_days").alias("gap_sum"),
+        F.count("gap_days").alias("gaps"),
+        F.max("late30").alias("late30"),
+        F.max("late60").alias("late60"),
+    )
+    per_state = steps.groupBy("state").agg(
+        F.percentile_approx("gap_days", 0.5, PERCENTILE_ACCURACY).alias("median_days_between")
+    )
+    summary = cells.groupBy("state").agg(
+        F.count(F.lit(1)).alias("cells"),
+        F.sum("extractions").alias("extractions"),
+        (F.sum("gap_sum") / F.sum("gaps")).alias("mean_days_between"),
+        F.avg("late30").alias("revised_after_30"),
+        F.avg("late60").alias("revised_after_60"),
+    )
+    return summary.join(per_state, "state").select(
+        "state", "cells", "extractions", "mean_days_between", "median_days_between",
+        "revised_after_30", "revised_after_60",
+    )
+
+
 def _over_table(fn):
     def run(spark: SparkSession, root: str) -> DataFrame:
         return fn(RawTables(spark, root).obito_cartorio)
@@ -205,6 +252,7 @@ covid_share_of_registry_deaths_at = _over_table(covid_share_of_registry_deaths)
 registry_cause_long_at = _over_table(registry_cause_long)
 registry_total_consistency_at = _over_table(registry_total_consistency)
 registry_delay_quantiles_at = _over_table(registry_delay_quantiles)
+registry_extraction_cadence_at = _over_table(registry_extraction_cadence)
 
 
 def registry_vs_case_deaths_at(spark: SparkSession, root: str) -> DataFrame:

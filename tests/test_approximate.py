@@ -78,3 +78,26 @@ def test_registry_delay_quantiles(spark):
         for q, v in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
             values = np.round(s, 9)
             check_quantile(values, round(v, 9), q)
+
+
+def test_registry_extraction_cadence(spark):
+    import pandas as pd
+
+    obito = RawTables(spark, data_root("sf0.01")).obito_cartorio
+    pdf = obito.select("state", "date", "extracted_at", "deaths_total_2020").toPandas()
+    per = pdf.groupby(["state", "date", "extracted_at"], as_index=False)["deaths_total_2020"].max()
+    per = per.sort_values(["state", "date", "extracted_at"])
+    grp = per.groupby(["state", "date"])
+    per["gap"] = grp["extracted_at"].diff().dt.total_seconds() / 86400
+    per["changed"] = grp["deaths_total_2020"].diff().fillna(0) != 0
+    per["delay"] = (pd.to_datetime(per["extracted_at"]).dt.normalize() - pd.to_datetime(per["date"])).dt.days
+    got = {r.state: r for r in registry.registry_extraction_cadence(obito).collect()}
+    for state, g in per.groupby("state"):
+        r = got[state]
+        cells = g.groupby("date")
+        assert r.cells == cells.ngroups and r.extractions == len(g)
+        assert r.mean_days_between == pytest.approx(g["gap"].mean(), rel=1e-9)
+        late30 = cells.apply(lambda c: bool((c["changed"] & (c["delay"] > 30)).any())).mean()
+        late60 = cells.apply(lambda c: bool((c["changed"] & (c["delay"] > 60)).any())).mean()
+        assert r.revised_after_30 == pytest.approx(late30) and r.revised_after_60 == pytest.approx(late60)
+        check_quantile(np.round(g["gap"].dropna().to_numpy(), 6), round(r.median_days_between, 6), 0.5)
