@@ -73,6 +73,12 @@ def validate_layout(spark: SparkSession, folder: str, schema: StructType, header
     read_delimited(spark, folder, schema, header).write.format("noop").mode("overwrite").save()
 
 
+def _is_registered_folder(spark: SparkSession, database: str, table: str) -> bool:
+    """True for an external table that this module registered over a folder."""
+    t = spark.catalog.getTable(f"{database}.{table}")
+    return t.tableType == "EXTERNAL" and _table_property(spark, f"`{database}`.`{table}`", HEADER_PROPERTY) is not None
+
+
 def _create_external_table(spark: SparkSession, name: str, folder: str, schema: StructType, header: bool) -> None:
     spark.catalog.createTable(name, path=folder, source="csv", schema=schema, **_csv_options(header))
     spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{HEADER_PROPERTY}' = '{str(header).lower()}')")
@@ -95,7 +101,10 @@ def register_raw_tables(spark: SparkSession, database: str, folders: dict[str, s
         schema = infer_folder_schema(spark, folder, header, sampling_ratio)
         validate_layout(spark, folder, schema, header)
         name = f"`{database}`.`{table}`"
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        if spark.catalog.tableExists(f"{database}.{table}"):
+            if not _is_registered_folder(spark, database, table):
+                raise ValueError(f"{database}.{table} exists and is not a registered folder; not replacing it")
+            spark.sql(f"DROP TABLE {name}")  # external: the files stay
         _create_external_table(spark, name, folder, schema, header)
         for pos, field in enumerate(spark.table(name).schema.fields):
             rows.append((table, pos, field.name, field.dataType.simpleString()))
@@ -127,11 +136,13 @@ def rescan_schema_drift(spark: SparkSession, database: str) -> DataFrame:
     * files of conflicting layouts: the old definition is kept (``failed``);
     * otherwise ``unchanged``.
 
-    Returns ``table_name, action, columns`` (the column count after the scan).
+    Only external tables registered by :func:`register_raw_tables` are
+    considered; other tables of the database are left alone.  Returns
+    ``table_name, action, columns`` (the column count after the scan).
     """
     rows = []
     for t in spark.catalog.listTables(database):
-        if t.tableType == "VIEW":
+        if t.tableType == "VIEW" or not _is_registered_folder(spark, database, t.name):
             continue
         name = f"`{database}`.`{t.name}`"
         old = spark.table(name).schema

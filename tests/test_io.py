@@ -195,3 +195,14 @@ def test_replace_survives_a_self_read_inside_a_subquery(spark, scratch, caso):
     )
     assert files.replace_parquet_folder(query, target) == 5
     assert spark.read.parquet(target).count() == 5
+
+
+def test_registration_never_replaces_a_managed_table(spark, scratch, caso):
+    spark.sql("CREATE DATABASE IF NOT EXISTS io_guard")
+    caso.write.mode("overwrite").saveAsTable("io_guard.caso")
+    folder = os.path.join(scratch, "guard_csv")
+    catalog.write_delimited(caso, folder, True, 1)
+    with pytest.raises(ValueError):
+        catalog.register_raw_tables(spark, "io_guard", {"caso": folder}, {"caso": True})
+    assert spark.table("io_guard.caso").count() == 6
+    assert catalog.rescan_schema_drift(spark, "io_guard").count() == 0
