@@ -11,13 +11,11 @@ made and removed by this module only.
 
 from __future__ import annotations
 
-import logging
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-log = logging.getLogger(__name__)
 
 
 def _fs_path(spark: SparkSession, path: str):
