@@ -142,7 +142,9 @@ def rescan_schema_drift(spark: SparkSession, database: str) -> DataFrame:
     """
     rows = []
     for t in spark.catalog.listTables(database):
-        if t.tableType == "VIEW" or not _is_registered_folder(spark, database, t.name):
+        if t.isTemporary or t.tableType in ("VIEW", "TEMPORARY"):
+            continue
+        if not _is_registered_folder(spark, database, t.name):
             continue
         name = f"`{database}`.`{t.name}`"
         old = spark.table(name).schema
