@@ -97,7 +97,7 @@ def test_registry_extraction_cadence(spark):
         cells = g.groupby("date")
         assert r.cells == cells.ngroups and r.extractions == len(g)
         assert r.mean_days_between == pytest.approx(g["gap"].mean(), rel=1e-9)
-        late30 = cells.apply(lambda c: bool((c["changed"] & (c["delay"] > 30)).any())).mean()
-        late60 = cells.apply(lambda c: bool((c["changed"] & (c["delay"] > 60)).any())).mean()
+        late30 = (g["changed"] & (g["delay"] > 30)).groupby(g["date"]).any().mean()
+        late60 = (g["changed"] & (g["delay"] > 60)).groupby(g["date"]).any().mean()
         assert r.revised_after_30 == pytest.approx(late30) and r.revised_after_60 == pytest.approx(late60)
         check_quantile(np.round(g["gap"].dropna().to_numpy(), 6), round(r.median_days_between, 6), 0.5)
