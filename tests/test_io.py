@@ -165,6 +165,9 @@ def test_build_star_schema_modes(spark, caso):
     assert first == again and spark.table("io_star.fact_covid_deaths").count() == 1
     star_schema.build_star_schema(spark, boletim, caso, obito, "io_star", "append")
     assert spark.table("io_star.fact_covid_deaths").count() == 2
+    persisted = bag(star_schema.build_star_schema(spark, boletim, caso, obito, "io_star", "overwrite", persist_sources=True))
+    assert persisted == first
+    assert not any(df.is_cached for df in (boletim, caso, obito))
 
 
 def test_validate_caso_rows(spark, caso):
