@@ -53,3 +53,23 @@ class RawTables:
     @cached_property
     def obito_cartorio(self) -> DataFrame:
         return self["obito_cartorio"]
+
+
+def register_views(spark: SparkSession, root: str, include_star: bool = True) -> list[str]:
+    """Expose the raw feeds (and the star-schema models) as temporary views for SQL.
+
+    After ``register_views(spark, root)`` an analyst can write, for example,
+    ``spark.sql("SELECT state, sum(total_confirmed) FROM fact_covid_cases GROUP BY state")``.
+    The views are lazy plans over the Parquet files; nothing is materialised.
+    Returns the view names.
+    """
+    raw = RawTables(spark, root)
+    views = {name: raw[name] for name in RAW_TABLES}
+    if include_star:
+        from epistar.plans.star import clean_bulletins, star_models
+
+        views["clean_bulletins"] = clean_bulletins(views["boletim"])
+        views.update(star_models(views["boletim"], views["caso"], views["obito_cartorio"]))
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
+    return list(views)
