@@ -22,6 +22,10 @@ def test_views_answer_plain_sql(spark):
     from tests.support import data_root
 
     names = register_views(spark, data_root("sf0.01"))
-    assert {"caso", "dim_date", "fact_covid_cases"} <= set(names)
-    total = spark.sql("SELECT sum(total_confirmed) FROM fact_covid_cases").first()[0]
-    assert total == spark.sql("SELECT sum(confirmed) FROM caso").first()[0]
+    try:
+        assert {"caso", "dim_date", "fact_covid_cases"} <= set(names)
+        total = spark.sql("SELECT sum(total_confirmed) FROM fact_covid_cases").first()[0]
+        assert total == spark.sql("SELECT sum(confirmed) FROM caso").first()[0]
+    finally:
+        for name in names:
+            spark.catalog.dropTempView(name)
