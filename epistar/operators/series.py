@@ -63,11 +63,18 @@ def complete_daily_series(daily: DataFrame, keys: Sequence[str], measures: Seque
                           date_col: str = "date") -> DataFrame:
     """Fill each key's span from its first to its last date, missing days as 0.
 
-    The calendar is generated per key with ``sequence`` and matched back with
-    an equi-join on (key, day), so its size is the span in days, never the
-    number of input rows.
+    Each present day is expanded, with ``sequence``, to itself and the absent
+    days before the key's next present day (those get 0), so one window over
+    the input does it: no calendar join, no second scan of the source.
     """
-    spans = daily.groupBy(*keys).agg(F.min(date_col).alias("_lo"), F.max(date_col).alias("_hi"))
-    calendar = spans.select(*keys, F.explode(F.sequence("_lo", "_hi")).alias(date_col))
-    filled = calendar.join(daily, [*keys, date_col], "left")
-    return filled.select(*keys, date_col, *[F.coalesce(F.col(m), F.lit(0)).alias(m) for m in measures])
+    w = Window.partitionBy(*keys).orderBy(date_col)
+    until = F.coalesce(F.date_sub(F.lead(date_col).over(w), 1), F.col(date_col))
+    spans = daily.select(*keys, F.col(date_col).alias("_from"), *measures, until.alias("_until"))
+    days = spans.select("*", F.explode(F.sequence("_from", "_until")).alias(date_col))
+    types = dict(daily.dtypes)
+    zero = {m: F.lit(0).cast(types[m]) for m in measures}
+    return days.select(
+        *keys, date_col,
+        *[F.when(F.col(date_col) == F.col("_from"), F.coalesce(F.col(m), zero[m])).otherwise(zero[m]).alias(m)
+          for m in measures],
+    )

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from epistar.functions.dates import iso_date, month_text, weekday_name
 from epistar.operators.series import complete_daily_series, state_daily_city_totals
+from epistar.session import cut_lineage
 from epistar.sources.tables import RawTables
 
 # Forecast settings: days of history fitted and days ahead.
@@ -66,26 +67,27 @@ def forecast_state_new_cases(caso_full: DataFrame, history: int = FORECAST_HISTO
     spread.  Every step is a grouped sum per state.
     """
     series = state_daily_series(caso_full).select("state", "date", F.col("new_confirmed").cast("double").alias("y"))
-    last = series.groupBy("state").agg(F.max("date").alias("last_date"))
-    recent = series.join(last, "state").where(F.col("date") > F.date_sub("last_date", history)).select(
-        "state", "date", "last_date", "y",
-        F.datediff("date", "last_date").cast("double").alias("t"),
-        weekday_name("date").alias("weekday"),
-    )
-    level = recent.groupBy("state").agg(F.avg("y").alias("mean_y"))
-    factors = recent.groupBy("state", "weekday").agg(F.avg("y").alias("wy")).join(level, "state").select(
-        "state", "weekday",
-        F.when(F.col("mean_y") > 0, F.greatest(F.col("wy") / F.col("mean_y"), F.lit(0.0)))
-        .otherwise(F.lit(1.0)).alias("factor"),
-    )
-    adjusted = recent.join(factors, ["state", "weekday"]).withColumn(
-        "z", F.when(F.col("factor") > 0, F.col("y") / F.col("factor")).otherwise(F.col("y"))
+    by_state = Window.partitionBy("state")
+    recent = (
+        series.withColumn("last_date", F.max("date").over(by_state))
+        .where(F.col("date") > F.date_sub("last_date", history))
+        .withColumn("weekday", weekday_name("date"))
     )
+    # Window averages keep the level and the weekday means on each row, so
+    # the whole fit is one pass with a single aggregate per state.
+    mean_y = F.avg("y").over(by_state)
+    weekday_mean = F.avg("y").over(Window.partitionBy("state", "weekday"))
+    factor = F.when(mean_y > 0, F.greatest(weekday_mean / mean_y, F.lit(0.0))).otherwise(F.lit(1.0))
+    adjusted = recent.select(
+        "state", "last_date", "weekday",
+        F.datediff("date", "last_date").cast("double").alias("t"), "y", factor.alias("factor"),
+    ).withColumn("z", F.when(F.col("factor") > 0, F.col("y") / F.col("factor")).otherwise(F.col("y")))
     sums = adjusted.groupBy("state").agg(
         F.count(F.lit(1)).alias("n"), F.max("last_date").alias("last_date"),
         F.sum("t").alias("st"), F.sum("z").alias("sz"),
         F.sum(F.col("t") * F.col("t")).alias("stt"), F.sum(F.col("t") * F.col("z")).alias("stz"),
         F.sum(F.col("z") * F.col("z")).alias("szz"),
+        F.map_from_entries(F.collect_set(F.struct("weekday", "factor"))).alias("factors"),
     )
     n = F.col("n")
     ctt = F.col("stt") - F.col("st") * F.col("st") / n
@@ -93,15 +95,17 @@ def forecast_state_new_cases(caso_full: DataFrame, history: int = FORECAST_HISTO
     czz = F.col("szz") - F.col("sz") * F.col("sz") / n
     slope = F.when(ctt > 0, ctz / ctt).otherwise(F.lit(0.0))
     fit = sums.select(
-        "state", "last_date", "n",
+        "state", "last_date", "n", "factors",
         slope.alias("slope"),
         (F.col("sz") / n - slope * F.col("st") / n).alias("intercept"),
         F.when(n > 2, F.sqrt(F.greatest(czz - slope * ctz, F.lit(0.0)) / (n - 2))).otherwise(F.lit(0.0)).alias("sigma"),
     )
     ahead = fit.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon")).withColumn(
         "forecast_date", F.date_add("last_date", F.col("horizon"))
-    ).withColumn("weekday", weekday_name("forecast_date"))
-    joined = ahead.join(factors, ["state", "weekday"], "left").withColumn("factor", F.coalesce("factor", F.lit(1.0)))
+    )
+    joined = ahead.withColumn(
+        "factor", F.coalesce(F.try_element_at("factors", weekday_name("forecast_date")), F.lit(1.0))
+    )
     point = (F.col("intercept") + F.col("slope") * F.col("horizon")) * F.col("factor")
     band = Z_95 * F.col("sigma") * F.col("factor")
     return joined.select(
@@ -199,7 +203,9 @@ def nowcast_registry_deaths(obito_cartorio: DataFrame, as_of: str | None = None,
     -- a chain-ladder ratio of sums over the extractions taken exactly ``d``
     days late, falling back to all states together where a state has none.
     An immature cell's nowcast is its latest total divided by the
-    completeness at its delay.  ``as_of`` restricts the input to extractions taken by then, to
+    completeness at its delay.  The per-cell, per-delay table (bounded by
+    cells times delays) feeds every branch, so it is checkpointed once
+    instead of re-scanning the registry for each.  ``as_of`` restricts the input to extractions taken by then, to
     replay the nowcast as it would have been.  One row per cell.
     """
     rows = obito_cartorio.select(
@@ -209,9 +215,9 @@ def nowcast_registry_deaths(obito_cartorio: DataFrame, as_of: str | None = None,
         rows = rows.where(F.col("extracted_at") <= F.to_timestamp_ntz(F.lit(as_of)))
     rows = rows.withColumn("lag", F.greatest(F.datediff(F.to_date("extracted_at"), "day"), F.lit(0)))
     # Per cell and delay, the latest extraction of that delay (ties to the larger total).
-    per_lag = rows.groupBy("state", "date", "day", "lag").agg(
+    per_lag = cut_lineage(rows.groupBy("state", "date", "day", "lag").agg(
         F.max(F.struct("extracted_at", "deaths_total_2020")).alias("r")
-    )
+    ))
     cells = per_lag.groupBy("state", "date", "day").agg(
         F.max(F.struct("r.extracted_at", "r.deaths_total_2020", "lag")).alias("latest")
     ).select(

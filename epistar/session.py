@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are designed around.  AQE re-plans joins and coalesces
 # shuffle partitions at runtime; skew-join handling splits hot partitions
@@ -50,3 +50,16 @@ def shared_work_dir(spark: SparkSession, purpose: str) -> str:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; configure a shared folder for work files")
     return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise a small, reused intermediate result in the shared checkpoint folder.
+
+    A plan that feeds several branches would otherwise be recomputed -- and
+    its source re-scanned -- once per branch.  ``checkpoint()`` writes it once
+    to ``spark.checkpoint.dir``, which survives the loss of executors; when
+    the cluster names no such folder the plan is returned unchanged.
+    """
+    if checkpoint_dir(df.sparkSession) and df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df
