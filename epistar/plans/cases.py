@@ -14,10 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from epistar.functions.dates import iso_date
-from epistar.operators.relational import null_safe_join_condition
 from epistar.operators.series import gap_summary
 from epistar.operators.sketches import approx_distinct
-from epistar.plans.star import dim_location, fact_covid_cases
+from epistar.plans.star import CASE_MEASURES, dim_location
 from epistar.sources.tables import RawTables
 
 PLACE = ("state", "city_ibge_code")
@@ -195,20 +194,23 @@ def rebuild_full_series(caso: DataFrame) -> DataFrame:
 def case_facts_with_location_key(caso: DataFrame) -> DataFrame:
     """Case facts with the location dimension's key attached.
 
-    The dimension is first reduced to one row per (state, city, place_type),
-    so the join is many-to-one and never multiplies fact rows.
+    One pass over the reports: the fact aggregate per (date, state, city,
+    place_type) also keeps each group's smallest place code and its set of
+    codes; a window over (state, city, place_type) -- NULLs equal, as in the
+    dimension -- then takes the smallest code of the place and counts its
+    distinct codes.  No join, and the place's rows are one per report date.
     """
     keys = ("state", "city", "place_type")
-    facts = fact_covid_cases(caso)
-    locations = dim_location(caso).groupBy(*keys).agg(
-        F.min("location_key").alias("location_key"),
-        F.count_distinct("location_key").alias("keys"),
+    facts = caso.groupBy("date", *keys).agg(
+        *[F.sum(src).alias(alias) for alias, src in CASE_MEASURES.items()],
+        F.min("city_ibge_code").alias("_min_code"),
+        F.collect_set("city_ibge_code").alias("_codes"),
     )
-    joined = facts.join(locations, null_safe_join_condition(facts, locations, keys), "left")
-    return joined.select(
-        facts["*"],
-        locations["location_key"],
-        F.coalesce(locations["keys"], F.lit(0)).alias("keys"),
+    place = Window.partitionBy(*keys)
+    return facts.select(
+        F.col("date").alias("date_key"), *keys, *CASE_MEASURES,
+        F.min("_min_code").over(place).alias("location_key"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("_codes").over(place)))).cast("bigint").alias("keys"),
     )
 
 

@@ -31,6 +31,8 @@ REGISTRY_COLUMNS = (
 CAUSES = ("indeterminate", "respiratory_failure", "others", "pneumonia", "septicemia", "sars")
 
 LATE_AFTER_DAYS = 60
+# Size of the KLL quantile sketches: rank error well under 1% of the sample.
+KLL_K = 1000
 MICROS_PER_DAY = 86_400_000_000
 
 
@@ -214,25 +216,27 @@ def registry_extraction_cadence(obito_cartorio: DataFrame) -> DataFrame:
         F.when(changed & (delay > 30), 1).otherwise(0).alias("late30"),
         F.when(changed & (delay > 60), 1).otherwise(0).alias("late60"),
     )
+    # Per-cell KLL quantile sketches merge per state, so one lineage yields
+    # the median as well as the exact counts.
     cells = steps.groupBy("state", "date").agg(
         F.count(F.lit(1)).alias("extractions"),
         F.sum("gap_days").alias("gap_sum"),
         F.count("gap_days").alias("gaps"),
         F.max("late30").alias("late30"),
         F.max("late60").alias("late60"),
-    )
-    per_state = steps.groupBy("state").agg(
-        F.percentile_approx("gap_days", 0.5, PERCENTILE_ACCURACY).alias("median_days_between")
+        F.kll_sketch_agg_double("gap_days", F.lit(KLL_K)).alias("gap_sketch"),
     )
     summary = cells.groupBy("state").agg(
         F.count(F.lit(1)).alias("cells"),
         F.sum("extractions").alias("extractions"),
         (F.sum("gap_sum") / F.sum("gaps")).alias("mean_days_between"),
+        F.kll_merge_agg_double("gap_sketch", F.lit(KLL_K)).alias("gap_sketch"),
         F.avg("late30").alias("revised_after_30"),
         F.avg("late60").alias("revised_after_60"),
     )
-    return summary.join(per_state, "state").select(
-        "state", "cells", "extractions", "mean_days_between", "median_days_between",
+    return summary.select(
+        "state", "cells", "extractions", "mean_days_between",
+        F.kll_sketch_get_quantile_double("gap_sketch", F.lit(0.5)).alias("median_days_between"),
         "revised_after_30", "revised_after_60",
     )
 
