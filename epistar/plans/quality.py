@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from epistar.functions.dates import iso_date, weekday_name
 from epistar.operators.sketches import approx_distinct
 from epistar.plans.star import clean_bulletins, dim_date, fact_covid_deaths
+from epistar.session import cut_lineage
 from epistar.sources.tables import RAW_TABLES, RawTables
 
 
@@ -76,15 +77,16 @@ def death_dates_missing_from_dim_date(boletim: DataFrame, caso: DataFrame, obito
 def calendar_fill_dim_date(boletim: DataFrame, caso: DataFrame, obito_cartorio: DataFrame) -> DataFrame:
     """Gap-free date dimension from the earliest to the latest valid date of three feeds.
 
-    The seen days are reduced to distinct values, the calendar is generated
-    between their extremes with ``sequence`` and matched back by an equi-join
-    on the day, so no step holds more than one row per calendar day.
+    The seen days are reduced to distinct values (checkpointed once, as they
+    feed both the bounds and the join), the calendar is generated between
+    their extremes with ``sequence`` and matched back by an equi-join on the
+    day, so no step holds more than one row per calendar day.
     """
-    seen = reduce(DataFrame.unionByName, [
+    seen = cut_lineage(reduce(DataFrame.unionByName, [
         clean_bulletins(boletim).select("date"),
         caso.select(iso_date("date").alias("date")),
         obito_cartorio.select(iso_date("date").alias("date")),
-    ]).where(F.col("date").isNotNull()).distinct()
+    ]).where(F.col("date").isNotNull()).distinct())
     bounds = seen.agg(F.min("date").alias("lo"), F.max("date").alias("hi"))
     calendar = bounds.where(F.col("lo").isNotNull()).select(F.explode(F.sequence("lo", "hi")).alias("date"))
     flagged = calendar.join(seen.withColumn("has_data", F.lit(True)), "date", "left")
