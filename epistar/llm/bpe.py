@@ -99,6 +99,11 @@ def encode_documents(docs: DataFrame, rank_file: str, id_column: str = "doc_id",
                 decoded = np.array([b"".join(map(token.__getitem__, c.tolist())) for c in coded] + [b""], object)
                 sizes = np.diff(bounds)
                 places = np.frombuffer(batch.column("places")[row].as_py(), np.int32)
+
+                def taken(own: np.ndarray) -> np.ndarray:
+                    before = np.cumsum(sizes[own]) - sizes[own]
+                    return flat[np.repeat(bounds[own] - before, sizes[own]) + np.arange(sizes[own].sum())]
+
                 out, start = [], 0
                 ids = batch.column("ids")[row].as_py()
                 for doc_id, end in zip(ids, batch.column("ends")[row].as_py()):
@@ -106,7 +111,7 @@ def encode_documents(docs: DataFrame, rank_file: str, id_column: str = "doc_id",
                     start = end
                     out.append((doc_id, int(sizes[own].sum()), hashlib.sha256(",".join(text[own]).encode()).hexdigest(),
                                 hashlib.sha256(b"".join(decoded[own])).hexdigest(),
-                                *([np.concatenate([flat[:0], *(coded[i] for i in own)])] if with_ids else [])))
+                                *([taken(own)] if with_ids else [])))
                 names = ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "ids"]
                 kinds = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.list_(pa.int32())]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), kinds)], names[:4 + with_ids])

@@ -67,3 +67,59 @@ def row_slices(offsets: np.ndarray, limit: int):
         end = max(first + 1, int(np.searchsorted(offsets, offsets[first] + limit, "right")) - 1)
         yield first, end
         first = end
+
+
+_BASE = 0x9E3779B97F4A7C15
+_POWERS: list[np.ndarray] = []
+
+
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the hash base and of its inverse modulo 2^64."""
+    if not _POWERS or len(_POWERS[0]) < size:
+        _POWERS.clear()
+        for base in (_BASE, pow(_BASE, -1, 2 ** 64)):
+            factors = np.full(size, base, np.uint64)
+            factors[0] = 1
+            _POWERS.append(np.multiply.accumulate(factors))
+    return _POWERS[0], _POWERS[1]
+
+
+def scrambled(x: np.ndarray) -> np.ndarray:
+    """Mix 64-bit numbers so that every bit depends on all others."""
+    x = (x ^ x >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ x >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
+    return x ^ x >> np.uint64(31)
+
+
+class Sums:
+    """Running sums over a sequence that give the hash of any stretch of it in one step."""
+
+    def __init__(self, values: np.ndarray):
+        powers, self._inverse = _powers(len(values) + 1)
+        self._sums = np.zeros(len(values) + 1, np.uint64)
+        np.cumsum(scrambled(values.astype(np.uint64) + np.uint64(1)) * powers[:len(values)], out=self._sums[1:])
+
+    def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return scrambled((self._sums[ends] - self._sums[starts]) * self._inverse[starts] + (ends - starts).astype(np.uint64))
+
+
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[65:91] += 32
+
+
+def words_in(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Words (runs without white space) of many texts laid end to end.
+
+    Returns each word's start, end and hash, and the number of the first word of every text plus the total.
+    """
+    inside = np.zeros(len(data) + 1, bool)
+    inside[:-1] = ~SPACE_BYTES[data]
+    first, last = inside[:-1].copy(), inside[:-1].copy()
+    first[1:] &= ~inside[:-2]
+    last &= ~inside[1:]
+    edges = offsets[1:-1][(offsets[1:-1] > 0) & (offsets[1:-1] < len(data))]
+    first[edges] = inside[edges]
+    last[edges - 1] = inside[edges - 1]
+    starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
+    hashes = Sums(_LOWER[data] if lower else data).hashes(starts, ends)
+    return starts, ends, hashes, np.searchsorted(starts, offsets)
