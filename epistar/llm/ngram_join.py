@@ -43,6 +43,11 @@ def _short(grams: np.ndarray, parts: int) -> np.ndarray:
     return (grams % np.uint64(parts)).astype(np.int64) << 32 | (grams >> np.uint64(32)).astype(np.int64)
 
 
+# A batch of documents is known by its first identifier.
+DEALT = pa.schema([("part", pa.int32()), ("batch", pa.int64()), ("ids", pa.binary()), ("counts", pa.binary()), ("data", pa.binary())])
+COUNTED = pa.schema([("part", pa.int32()), ("batch", pa.int64()), ("ids", pa.binary()), ("data", pa.binary()), ("gram", pa.int64()), ("sets", pa.int64())])
+
+
 def _dealer(n: int, parts: int):
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """One row of n-grams for each part, and one of facts about the documents (part -1)."""
@@ -56,42 +61,46 @@ def _dealer(n: int, parts: int):
             keys, docs = keys[order], docs[order]
             cuts = np.searchsorted(keys >> 32, np.arange(parts + 1))
             sums = np.array([[int(s.sum()), int(scrambled(s).sum())] for s in sets], np.uint64).view(np.int64)
-            rows = [(-1, ids.tobytes(), sizes.astype(np.int64).tobytes(), sums.tobytes())]
+            rows = [(-1, ids[0], ids.tobytes(), b"", np.column_stack([sizes, sums]).astype(np.int64).tobytes())]
             for part in np.flatnonzero(np.diff(cuts)):
                 own = slice(cuts[part], cuts[part + 1])
                 inside, counts = np.unique(docs[own], return_counts=True)
-                rows.append((int(part), ids[inside].tobytes(), counts.astype(np.int32).tobytes(), keys[own].astype(np.uint32).tobytes()))
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), *[pa.binary()] * 3))], ["part", "ids", "counts", "data"])
+                rows.append((int(part), ids[0], ids[inside].tobytes(), counts.astype(np.int32).tobytes(), keys[own].astype(np.uint32).tobytes()))
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), DEALT.types)], schema=DEALT)
 
     return deal
 
 
-FACTS = "doc_id long, size long, sum1 long, sum2 long, shared long, gram long, sets long"
-
-
 def _count(key: tuple, table: pa.Table) -> pa.Table:
-    """How many n-grams of each document are in other documents too, and which n-grams are common."""
+    """How many n-grams of each document are in other documents too, packed by batch, and which n-grams are common."""
     part = key[0].as_py()
-    ids, counts, data = ([np.frombuffer(x.as_py(), t) for x in table[name]] for name, t in (
-        ("ids", np.int64), ("counts", np.int64 if part < 0 else np.int32), ("data", np.int64 if part < 0 else np.uint32)))
-    ids, counts, data = map(np.concatenate, (ids, counts, data))
-    names = [f.split()[0] for f in FACTS.split(", ")]
     if part < 0:
-        columns = {"doc_id": ids, "size": counts, "sum1": data[::2], "sum2": data[1::2]}
-    else:
-        grams, place, times = np.unique(data, return_inverse=True, return_counts=True)
-        shared = np.add.reduceat((times[place] > 1).astype(np.int64), np.cumsum(counts) - counts)
-        common = times >= COMMON
-        some = shared > 0
-        none, more = np.zeros(common.sum(), np.int64), np.zeros(some.sum(), np.int64)
-        columns = {
-            "doc_id": pa.array(np.concatenate([ids[some], none]), mask=np.concatenate([more > 0, none == 0])),
-            "shared": np.concatenate([shared[some], none]),
-            "gram": pa.array(np.concatenate([more, grams[common].astype(np.int64) | part << 32]), mask=np.concatenate([more == 0, none > 0])),
-            "sets": np.concatenate([more, times[common]]),
-        }
-    rows = len(next(iter(columns.values())))
-    return pa.table([pa.array(columns[n], pa.int64()) if n in columns else pa.nulls(rows, pa.int64()) for n in names], names)
+        return pa.table([table["part"], table["batch"], table["ids"], table["data"], *[pa.nulls(table.num_rows, pa.int64())] * 2], schema=COUNTED)
+    counts = [np.frombuffer(x.as_py(), np.int32) for x in table["counts"]]
+    grams, place, times = np.unique(np.concatenate([np.frombuffer(x.as_py(), np.uint32) for x in table["data"]]),
+                                    return_inverse=True, return_counts=True)
+    sizes = np.concatenate(counts)
+    shared = np.add.reduceat((times[place] > 1).astype(np.int64), np.cumsum(sizes) - sizes)
+    packed = [x.tobytes() for x in np.split(shared, np.cumsum([len(c) for c in counts])[:-1])]
+    common = np.flatnonzero(times >= COMMON)
+    none = lambda kind: pa.nulls(len(common), kind)
+    by_batch = pa.table([table["part"], table["batch"], table["ids"], pa.array(packed, pa.binary()), *[pa.nulls(len(packed), pa.int64())] * 2], schema=COUNTED)
+    frequent = pa.table([none(pa.int32()), none(pa.int64()), none(pa.binary()), none(pa.binary()),
+                         pa.array(grams[common].astype(np.int64) | part << 32), pa.array(times[common])], schema=COUNTED)
+    return pa.concat_tables([by_batch, frequent])
+
+
+def _facts(table: pa.Table) -> pa.Table:
+    """One row for each document of a batch: the size and two sums of its set, and how much of it is shared."""
+    parts = table["part"].to_numpy()
+    ids, data = ([np.frombuffer(x.as_py(), np.int64) for x in table[name]] for name in ("ids", "data"))
+    whole = np.flatnonzero(parts < 0)
+    docs, facts = np.concatenate([ids[i] for i in whole]), np.concatenate([data[i] for i in whole]).reshape(-1, 3)
+    docs, first = np.unique(docs, return_index=True)
+    shared = np.zeros(len(docs), np.int64)
+    for i in np.flatnonzero(parts >= 0):
+        np.add.at(shared, np.searchsorted(docs, ids[i]), data[i])
+    return pa.table([docs, *facts[first].T, shared], ["doc_id", "size", "sum1", "sum2", "shared"])
 
 
 def _signatures(sets: list[np.ndarray]) -> np.ndarray:
@@ -147,10 +156,13 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 75, id_column:
     """
     rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
     parts = max(8, -(-rows.count() // PART_DOCS))
-    dealt = rows.mapInArrow(_dealer(n, parts), "part int, ids binary, counts binary, data binary")
-    counted = checkpointed(dealt.groupBy("part").applyInArrow(_count, FACTS))
-    facts = counted.where("doc_id IS NOT NULL").groupBy("doc_id").agg(
-        *(F.max(c).alias(c) for c in ("size", "sum1", "sum2")), F.coalesce(F.sum("shared"), F.lit(0)).alias("shared"))
+    dealt = rows.mapInArrow(_dealer(n, parts), "part int, batch long, ids binary, counts binary, data binary")
+    counted = checkpointed(dealt.groupBy("part").applyInArrow(
+        _count, "part int, batch long, ids binary, data binary, gram long, sets long"))
+    facts = checkpointed(
+        counted.where("gram IS NULL").groupBy("batch").applyInArrow(_facts, "doc_id long, size long, sum1 long, sum2 long, shared long")
+        .groupBy("doc_id").agg(F.max_by(F.struct("size", "sum1", "sum2", "shared"), "size").alias("facts")).select("doc_id", "facts.*")
+    )
     same_set = ["size", "sum1", "sum2"]
     firsts = facts.where("size > 0").groupBy(*same_set).agg(F.min("doc_id").alias("first_id"), F.max("shared").alias("shared"))
     firsts = checkpointed(firsts)
