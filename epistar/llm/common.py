@@ -99,6 +99,10 @@ class Sums:
         self._sums = np.zeros(len(values) + 1, np.uint64)
         np.cumsum(scrambled(values.astype(np.uint64) + np.uint64(1)) * powers[:len(values)], out=self._sums[1:])
 
+    def grams(self, k: int) -> np.ndarray:
+        """The hash of every ``k`` consecutive values."""
+        return scrambled((self._sums[k:] - self._sums[:-k]) * self._inverse[:len(self._sums) - k])
+
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return scrambled((self._sums[ends] - self._sums[starts]) * self._inverse[starts] + (ends - starts).astype(np.uint64))
 
