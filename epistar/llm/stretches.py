@@ -27,7 +27,7 @@ FOUND_SQL = "batch long, ids binary, places binary"
 
 
 def stretches_in(units: np.ndarray, bounds: np.ndarray, length: int, gram: int) -> tuple[Sums, np.ndarray]:
-    """All stretches of texts laid end to end: rows of text number, first window, number of windows, mark, hash."""
+    """All stretches of texts laid end to end: rows of text number, first window, number of windows, mark, hash, place of the mark."""
     sums = Sums(units)
     sizes = np.diff(bounds)
     steps = np.zeros(len(units) + 1, np.int64)
@@ -36,7 +36,7 @@ def stretches_in(units: np.ndarray, bounds: np.ndarray, length: int, gram: int)
     np.add.at(steps, bounds[:-1][fits] + sizes[fits] - length + 1, -1)
     starts = np.flatnonzero(np.cumsum(steps))
     if not len(starts):
-        return sums, np.zeros((0, 5), np.int64)
+        return sums, np.zeros((0, 6), np.int64)
     # The place in the low half makes the first of equal hashes the lowest.
     low = np.uint64(0xFFFFFFFF)
     lowest = sums.grams(gram)
@@ -50,7 +50,7 @@ def stretches_in(units: np.ndarray, bounds: np.ndarray, length: int, gram: int)
     begin, at, n = starts[first], at[first], np.diff(np.append(first, len(starts)))
     text = np.searchsorted(bounds, begin, "right") - 1
     return sums, np.column_stack([text, begin - bounds[text], n, sums.hashes(at, at + gram).view(np.int64),
-                                  sums.hashes(begin, begin + n - 1 + length).view(np.int64)])
+                                  sums.hashes(begin, begin + n - 1 + length).view(np.int64), at - begin])
 
 
 def deal(batch: int, ids: np.ndarray, places: np.ndarray, keys: np.ndarray, data: list, parts: int) -> Iterator[tuple]:

@@ -33,7 +33,7 @@ def _blocks(length: int, parts: int):
                 rows.append(blocks)
             if rows:
                 rows = np.concatenate(rows)
-                yield to_batch(list(deal(int(ids[0]), ids[rows[:, 0]], rows[:, 1:3], rows[:, 3], rows[:, 3:], parts)), DEALT)
+                yield to_batch(list(deal(int(ids[0]), ids[rows[:, 0]], rows[:, 1:3], rows[:, 3], rows[:, 3:5], parts)), DEALT)
 
     return index
 

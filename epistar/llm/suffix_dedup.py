@@ -107,12 +107,38 @@ def _stretches(length: int, parts: int):
                 rows.append(own)
             if rows:
                 rows = np.concatenate(rows)
-                yield to_batch(list(deal(int(ids[0]), ids[rows[:, 0]], rows[:, 1:3], rows[:, 3], rows[:, 3:], parts)), DEALT)
+                rows[:, 2] |= rows[:, 5] << 32  # the mark's place shares a number with the count of windows
+                yield to_batch(list(deal(int(ids[0]), ids[rows[:, 0]], rows[:, 1:3], rows[:, 3], rows[:, 3:5], parts)), DEALT)
 
     return index
 
 
 REPEATED, SINGLE, SAMPLE = 0, 1, 2
+COUNT = 0xFFFFFFFF
+
+
+def _worth_sorting(sums: Sums, begins: np.ndarray, places: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The windows of each stretch, from first to end, that can match another stretch.
+
+    A window reaches far on at least one side of the mark, so where no other stretch has the same
+    text there, nothing can match.
+    """
+    count, at, mark = places[:, 1] & COUNT, places[:, 1] >> 32, places[:, 3]
+    reach = (length - GRAM) // 2
+    turn = at - reach  # windows up to here reach far to the left, those from here on to the right
+
+    def shared(start: np.ndarray, exists: np.ndarray) -> np.ndarray:
+        side = np.flatnonzero(exists)
+        keys = sums.hashes(begins[side] + start[side], begins[side] + start[side] + reach) + mark[side].view(np.uint64)
+        _, place, times = np.unique(keys, return_inverse=True, return_counts=True)
+        out = np.zeros(len(mark), bool)
+        out[side] = times[place] > 1
+        return out
+
+    left = shared(turn, turn >= 0)
+    right = shared(at + GRAM, at + GRAM + reach <= count + length - 1)
+    first = np.where(left, 0, np.clip(turn, 0, count))
+    return first, np.maximum(first, np.where(right, count, np.where(left, np.clip(turn + 1, 0, count), 0)))
 
 
 def _sort_out(table: pa.Table) -> pa.Table:
@@ -144,9 +170,9 @@ def _texts(length: int, parts: int):
             for i, doc_id in enumerate(ids):
                 own = data[offsets[i]:offsets[i + 1]].tobytes()
                 asked = np.frombuffer(batch.column("places")[i].as_py(), np.int64).reshape(-1, 4)
-                asked = asked[(asked[:, 2] != REPEATED) & (asked[:, 0] + asked[:, 1] + length - 1 <= len(own))]
+                asked = asked[(asked[:, 2] != REPEATED) & (asked[:, 0] + (asked[:, 1] & COUNT) + length - 1 <= len(own))]
                 rows.append(np.column_stack([np.full(len(asked), doc_id), asked]))
-                texts += [own[a:a + n + length - 1] for a, n in asked[:, :2].tolist()]
+                texts += [own[a:a + (n & COUNT) + length - 1] for a, n in asked[:, :2].tolist()]
             if texts:
                 rows = np.concatenate(rows)
                 yield to_batch(list(deal(int(ids[0]), rows[:, 0], rows[:, 1:], rows[:, 4], texts, parts)), DEALT)
@@ -159,37 +185,47 @@ def _suffix_arrays(length: int):
         """Windows whose text starts at two or more places: neighbours in a suffix array that agree for ``length`` bytes."""
         ids, row = unpack(table, "ids")
         places, _ = unpack(table, "places", 4)
-        sizes = places[:, 1] + length - 1
         data = np.frombuffer(b"".join(x.as_py() for x in table["data"]), np.uint8)
+        sizes = (places[:, 1] & COUNT) + length - 1
         begins = np.cumsum(sizes) - sizes
-        order = np.argsort(places[:, 3], kind="stable")
-        marks = places[order, 3]
-        out, first = [], 0
-        cuts = np.append(np.flatnonzero(np.append(True, marks[1:] != marks[:-1])), len(order))
-        filled = np.append(0, np.cumsum(sizes[order]))
+        sums = Sums(data)
+        opening, end = _worth_sorting(sums, begins, places, length)
+        windows = end - opening
+        begins = begins + opening
+        order = np.flatnonzero(windows)
+        order = order[np.argsort(places[order, 3], kind="stable")]
+        marks, sizes = places[order, 3], windows[order] + length - 1
+        cuts = np.append(np.flatnonzero(np.append(True, marks[1:] != marks[:-1])), len(order)) if len(order) else np.zeros(1, np.int64)
+        filled = np.append(0, np.cumsum(sizes))
+        hits, first = [np.zeros((0, 2), np.int64)], 0
         while first < len(cuts) - 1:
             end = max(first + 1, int(np.searchsorted(filled[cuts], filled[cuts[first]] + ARRAY_BYTES, "right")) - 1)
             items = order[cuts[first]:cuts[end]]
-            text = np.concatenate([data[begins[i]:begins[i] + sizes[i]] for i in items])
-            windows = places[items, 1]
-            # For each byte that starts a window: its item and its place there.
-            head = np.cumsum(sizes[items]) - sizes[items]
-            item = np.repeat(np.arange(len(items)), windows)
-            step = np.arange(windows.sum()) - np.repeat(np.cumsum(windows) - windows, windows)
-            at = head[item] + step
-            known = np.full(len(text), -1)
-            known[at] = np.arange(len(at))
-            ranked = known[suffix_order(text.tobytes())]
+            text = b"".join(data[begins[i]:begins[i] + windows[i] + length - 1].tobytes() for i in items)
+            # For each byte that starts a window: its stretch, and its place there.
+            own = windows[items]
+            item = np.repeat(np.arange(len(items)), own)
+            step = np.arange(own.sum()) - np.repeat(np.cumsum(own) - own, own)
+            at = (np.cumsum(own + length - 1) - own - length + 1)[item] + step
+            window = np.full(len(text), -1)
+            window[at] = np.arange(len(at))
+            ranked = window[suffix_order(text)]
             ranked = ranked[ranked >= 0]
-            hashes = Sums(text).hashes(at, at + length)[ranked]
+            start = begins[items[item]] + step
+            hashes = sums.hashes(start, start + length)[ranked]
             same = hashes[1:] == hashes[:-1]
             use = np.sort(ranked[np.append(same, False) | np.append(False, same)])
-            out.append(np.column_stack([items[item[use]], step[use]]))
+            hits.append(np.column_stack([items[item[use]], step[use]]))
             first = end
-        hits = np.concatenate(out)
+        hits = np.concatenate(hits)
         hits = hits[np.argsort(hits[:, 0], kind="stable")]
-        start = places[hits[:, 0], 0] + hits[:, 1]
-        return found(table, row[hits[:, 0]], ids[hits[:, 0]], np.column_stack([start, start + length]))
+        # Windows in a row become one span.
+        fresh = np.append(True, (np.diff(hits[:, 0]) != 0) | (np.diff(hits[:, 1]) != 1))[:len(hits)]
+        heads = np.flatnonzero(fresh)
+        tails = np.append(heads[1:], len(hits))[:len(heads)] - 1
+        item = hits[heads, 0]
+        start = places[item, 0] + opening[item]
+        return found(table, row[item], ids[item], np.column_stack([start + hits[heads, 1], start + hits[tails, 1] + length]))
 
     return repeats
 
@@ -227,7 +263,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 200, id_column: str = "
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             places = [np.frombuffer(x.as_py(), np.int64).reshape(-1, 4) for x in batch.column("places")]
-            spans = [np.column_stack([p[:, 0], p[:, 0] + p[:, 1] + length - 1])[p[:, 2] != SINGLE].tobytes() for p in places]
+            spans = [np.column_stack([p[:, 0], p[:, 0] + (p[:, 1] & COUNT) + length - 1])[p[:, 2] != SINGLE].tobytes() for p in places]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(spans, pa.binary())], ["doc_id", "places"])
 
     texts = rows.join(sorted_out, "doc_id").mapInArrow(_texts(length, parts), DEALT_SQL)
