@@ -31,7 +31,8 @@ def share_budget(nodes: DataFrame, parents: list[str], name: str) -> DataFrame:
         nodes.where("weight > 0 AND capacity > 0")
         .withColumn("level", (F.col("budget") - before) / weights)
         .withColumn("dry", F.col("capacity") <= F.col("level") * F.col("weight"))
-        .withColumn("level", F.min_by(F.when(~F.col("dry"), F.col("level")), F.when(~F.col("dry"), F.col("capacity") / F.col("weight"))).over(family))
+        # The amounts fall from the first child that does not run dry onwards.
+        .withColumn("level", F.max(F.when(~F.col("dry"), F.col("level"))).over(family))
         .withColumn("budget", F.when(F.col("dry"), F.col("capacity")).otherwise(F.col("level") * F.col("weight")))
         .drop("level", "dry")
     )
