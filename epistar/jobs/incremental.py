@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from epistar.plans.registry import latest_revision
 from epistar.plans.star import CASE_MEASURES, fact_covid_cases
-from epistar.sinks.files import path_exists, replace_parquet_folder
+from epistar.sinks.files import path_exists, replace_parquet_folder, restore_parquet_folder
 
 log = logging.getLogger(__name__)
 
@@ -31,6 +31,7 @@ def dedupe_parquet_in_place(spark: SparkSession, folder: str) -> DataFrame:
     copy.  The rewrite is staged, so the folder holds its complete old
     contents if anything fails.
     """
+    restore_parquet_folder(spark, folder)
     rows = replace_parquet_folder(spark.read.parquet(folder).distinct(), folder)
     log.info("%s now holds %s distinct rows", folder, rows)
     return spark.read.parquet(folder)
@@ -92,6 +93,7 @@ def merge_latest_revisions(spark: SparkSession, target: str, batch: DataFrame,
     the number of stored rows.
     """
     rows = batch.select(*batch.columns)
+    restore_parquet_folder(spark, target)
     if path_exists(spark, target):
         rows = spark.read.parquet(target).select(*batch.columns).unionByName(rows)
     return replace_parquet_folder(latest_revision(rows), target)

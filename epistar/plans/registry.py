@@ -161,7 +161,7 @@ def registry_vs_case_deaths(obito_cartorio: DataFrame, caso_full: DataFrame) ->
         "state", F.substring("date", 1, 7).alias("month"),
         F.col("deaths_covid19").alias("reg"), F.lit(None).cast("bigint").alias("case"),
     )
-    cases = caso_full.where((F.col("place_type") == "city") & (F.year("date") == 2020)).select(
+    cases = caso_full.where((F.col("place_type") == "city") & F.col("date").between("2020-01-01", "2020-12-31")).select(
         "state", F.date_format("date", "yyyy-MM").alias("month"),
         F.lit(None).cast("bigint").alias("reg"), F.col("new_deaths").alias("case"),
     )
@@ -229,14 +229,15 @@ def registry_extraction_cadence(obito_cartorio: DataFrame) -> DataFrame:
     summary = cells.groupBy("state").agg(
         F.count(F.lit(1)).alias("cells"),
         F.sum("extractions").alias("extractions"),
-        (F.sum("gap_sum") / F.sum("gaps")).alias("mean_days_between"),
+        F.try_divide(F.sum("gap_sum"), F.sum("gaps")).alias("mean_days_between"),
+        F.sum("gaps").alias("gaps"),
         F.kll_merge_agg_double("gap_sketch", F.lit(KLL_K)).alias("gap_sketch"),
         F.avg("late30").alias("revised_after_30"),
         F.avg("late60").alias("revised_after_60"),
     )
     return summary.select(
         "state", "cells", "extractions", "mean_days_between",
-        F.kll_sketch_get_quantile_double("gap_sketch", F.lit(0.5)).alias("median_days_between"),
+        F.when(F.col("gaps") > 0, F.kll_sketch_get_quantile_double("gap_sketch", F.lit(0.5))).alias("median_days_between"),
         "revised_after_30", "revised_after_60",
     )
 

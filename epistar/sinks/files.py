@@ -1,12 +1,10 @@
-"""Replacing Parquet folders without ever exposing a half-written result.
+"""Replacing Parquet folders without ever losing their old contents.
 
 Spark's own ``mode("overwrite")`` clears the target before the query runs,
 so a query that reads its own target -- directly or inside a subquery -- or
-that fails half-way destroys the old data.  Here every replacement is
-staged: the result is first written to a uniquely named sibling folder, and
-only after that write succeeded is the target cleared and the staged files
-moved in (a metadata operation on HDFS-like stores).  The staging folder is
-made and removed by this module only.
+that fails half-way destroys the old data.  Here every result is first
+written completely to a sibling folder.  Then the old folder is renamed
+aside and the new one renamed in; if that fails, the old one is renamed back.
 """
 
 from __future__ import annotations
@@ -17,7 +15,6 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
-
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -49,8 +46,34 @@ def _remove_own_folder(spark: SparkSession, path: str) -> None:
 
 
 def staging_path(target: str) -> str:
-    parent, _, name = target.rstrip("/").rpartition("/")
-    return f"{parent}/_staging-{name}-{uuid.uuid4().hex[:12]}"
+    return _sibling(target, f"_staging-{{name}}-{uuid.uuid4().hex[:12]}")
+
+
+def _sibling(target: str, pattern: str) -> str:
+    parent, slash, name = target.rstrip("/").rpartition("/")
+    return f"{parent}{slash}{pattern.format(name=name)}"
+
+
+def _rename(spark: SparkSession, source: str, target: str) -> None:
+    fs, path = _fs_path(spark, source)
+    if not fs.rename(path, spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)):
+        raise OSError(f"could not rename {source} to {target}")
+
+
+def restore_parquet_folder(spark: SparkSession, target: str) -> bool:
+    """Bring back the contents of ``target`` if a stop in the middle of a replacement left them aside.
+
+    Readers that must not take a missing folder for an empty one call this first.
+    """
+    fs, path = _fs_path(spark, target)
+    if fs.exists(path):
+        return False
+    aside = fs.globStatus(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_sibling(target, "_previous-{name}-*")))
+    aside = sorted(aside or [], key=lambda status: status.getModificationTime())
+    if not aside:
+        return False
+    _rename(spark, aside[-1].getPath().toString(), target)
+    return True
 
 
 def write_counted(df: DataFrame, write) -> int:
@@ -66,24 +89,28 @@ def write_counted(df: DataFrame, write) -> int:
 def replace_parquet_folder(df: DataFrame, target: str) -> int:
     """Replace ``target`` with an unpartitioned Parquet copy of ``df``; return its rows.
 
-    The result is first written completely to a staging folder.  Only then is
-    ``target`` cleared -- by Spark's own overwrite, with an empty frame of the
-    same schema -- and the staged files are moved into it, so the data is
-    written once and a failure while computing or writing leaves ``target``
-    as it was.  The result may read ``target`` itself.
+    The result is first written completely to a staging folder, so it may
+    read ``target`` itself.  ``target`` then holds its complete old or its
+    complete new contents, whatever step fails; after a stop between the two renames,
+    :func:`restore_parquet_folder` or the next replacement brings the old contents back.
     """
     spark = df.sparkSession
+    restore_parquet_folder(spark, target)
     staging = staging_path(target)
     rows = write_counted(df, lambda d: d.write.mode("errorifexists").parquet(staging))
-    schema = spark.read.parquet(staging).schema
-    spark.createDataFrame([], schema).write.mode("overwrite").parquet(target)
-    fs, dest = _fs_path(spark, target)
-    jvm = spark.sparkContext._jvm
-    for path in list_data_files(spark, staging):
-        src = jvm.org.apache.hadoop.fs.Path(path)
-        if not fs.rename(src, jvm.org.apache.hadoop.fs.Path(dest, src.getName())):
-            raise OSError(f"could not move {path} into {target}; the staged copy stays at {staging}")
-    _remove_own_folder(spark, staging)
+    if not path_exists(spark, target):
+        _rename(spark, staging, target)
+        return rows
+    previous = _sibling(target, f"_previous-{{name}}-{uuid.uuid4().hex[:12]}")
+    _rename(spark, target, previous)
+    try:
+        _rename(spark, staging, target)
+    except Exception:
+        _rename(spark, previous, target)
+        raise
+    # Spark's overwrite gives up the replaced data; only the empty copy is left to remove.
+    spark.createDataFrame([], spark.read.parquet(target).schema).write.mode("overwrite").parquet(previous)
+    _remove_own_folder(spark, previous)
     return rows
 
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from epistar.operators.relational import conform_to_target
+from epistar.session import cut_lineage
 from epistar.sinks.files import write_counted
 
 
@@ -34,16 +35,24 @@ def append_to_table(df: DataFrame, schema: str, table: str) -> int:
     return write_counted(df, lambda d: d.write.mode("append").saveAsTable(name))
 
 
+def converted_first(df: DataFrame) -> DataFrame:
+    """Convert all rows now, so that a bad value stops the load while the target is still full."""
+    staged = cut_lineage(df)
+    if staged is df:
+        df.write.format("noop").mode("overwrite").save()
+    return staged
+
+
 def truncate_reload(df: DataFrame, table: str) -> int:
     """Replace all rows of the existing ``table`` with ``df``, keeping its definition.
 
-    A missing table or an input column the table does not have is an error
-    raised before the table is touched.  Returns the number of rows loaded.
+    A missing table, an input column the table does not have, or a value that
+    cannot be converted is an error raised before the table is touched.  Returns the number of rows loaded.
     """
     spark = df.sparkSession
     if not spark.catalog.tableExists(table):
         raise ValueError(f"target table {table} does not exist")
-    conformed = conform_to_target(df, spark.table(table).schema)
+    conformed = converted_first(conform_to_target(df, spark.table(table).schema))
     return write_counted(conformed, lambda d: d.write.insertInto(table, overwrite=True))
 
 
@@ -71,7 +80,7 @@ def truncate_reload_jdbc(df: DataFrame, url: str, table: str, properties: dict[s
     spark = df.sparkSession
     props = dict(properties or {})
     target = spark.read.jdbc(url, table, properties=props).schema
-    conformed = conform_to_target(df, target)
+    conformed = converted_first(conform_to_target(df, target))
     props.update({"truncate": "true", "batchsize": str(batch_size)})
     return write_counted(conformed, lambda d: d.write.mode("overwrite").jdbc(url, table, properties=props))
 

@@ -50,15 +50,12 @@ def write_delimited(df: DataFrame, folder: str, header: bool, files: int | None
      .csv(folder))
 
 
-def infer_folder_schema(spark: SparkSession, folder: str, header: bool,
-                        sampling_ratio: float = 1.0) -> StructType:
+def infer_folder_schema(spark: SparkSession, folder: str, header: bool) -> StructType:
     """Column names and types of a delimited folder; positional names are ``colN``.
 
-    Types are inferred from all values by default; on very large folders a
-    ``sampling_ratio`` below 1 infers them from a sample of the rows instead.
+    Types are inferred from all values.
     """
-    schema = (spark.read.options(**_csv_options(header), inferSchema="true", samplingRatio=str(sampling_ratio))
-              .csv(folder).schema)
+    schema = spark.read.options(**_csv_options(header), inferSchema="true").csv(folder).schema
     if header:
         return schema
     return StructType([StructField(f"col{i}", f.dataType, True) for i, f in enumerate(schema.fields)])
@@ -85,7 +82,7 @@ def _create_external_table(spark: SparkSession, name: str, folder: str, schema:
 
 
 def register_raw_tables(spark: SparkSession, database: str, folders: dict[str, str],
-                        headers: dict[str, bool], sampling_ratio: float = 1.0) -> DataFrame:
+                        headers: dict[str, bool]) -> DataFrame:
     """Register each folder as ``database.<table>``; return its columns and types.
 
     Output: one row per table and column -- ``table_name, position, column_name,
@@ -98,7 +95,7 @@ def register_raw_tables(spark: SparkSession, database: str, folders: dict[str, s
     rows = []
     for table, folder in folders.items():
         header = headers.get(table, True)
-        schema = infer_folder_schema(spark, folder, header, sampling_ratio)
+        schema = infer_folder_schema(spark, folder, header)
         validate_layout(spark, folder, schema, header)
         name = f"`{database}`.`{table}`"
         if spark.catalog.tableExists(f"{database}.{table}"):
@@ -133,7 +130,8 @@ def rescan_schema_drift(spark: SparkSession, database: str) -> DataFrame:
       (``updated``);
     * the folder holds no files: the table and its schema stay, and it is
       marked deprecated in its properties (``deprecated``);
-    * files of conflicting layouts: the old definition is kept (``failed``);
+    * files of conflicting layouts, or whose columns were removed, reordered or
+      added in the middle: the old definition is kept (``failed``);
     * otherwise ``unchanged``.
 
     Only external tables registered by :func:`register_raw_tables` are
@@ -154,6 +152,8 @@ def rescan_schema_drift(spark: SparkSession, database: str) -> DataFrame:
             spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{DEPRECATED_PROPERTY}' = 'true')")
             rows.append((t.name, "deprecated", len(old.fields)))
             continue
+        if _table_property(spark, name, DEPRECATED_PROPERTY) is not None:
+            spark.sql(f"ALTER TABLE {name} UNSET TBLPROPERTIES ('{DEPRECATED_PROPERTY}')")
         try:
             new = infer_folder_schema(spark, folder, header)
             validate_layout(spark, folder, new, header)
@@ -168,6 +168,12 @@ def rescan_schema_drift(spark: SparkSession, database: str) -> DataFrame:
         kept = [new_by_name.get(f.name, f) for f in old.fields]
         added = [f for f in new.fields if f.name not in {o.name for o in old.fields}]
         merged = StructType(kept + added)
+        try:
+            validate_layout(spark, folder, merged, header)
+        except Exception as exc:
+            log.warning("the files of %s do not fit its columns: %s", t.name, exc)
+            rows.append((t.name, "failed", len(old.fields)))
+            continue
         spark.sql(f"DROP TABLE {name}")
         _create_external_table(spark, name, folder, merged, header)
         rows.append((t.name, "updated", len(merged.fields)))
