@@ -45,7 +45,8 @@ def merged_ids(word: Column, lookup: Column) -> Column:
                          F.slice(p, i + 2, F.size(p))))))
 
     steps = F.split(F.substring(word, 2, 2 ** 31 - 1), "")
-    return F.transform(F.aggregate(steps, F.split(word, ""), merge), rank)
+    return F.when(rank(word).isNotNull(), F.array(rank(word))).otherwise(  # a whole token needs no merge
+        F.transform(F.aggregate(steps, F.split(word, ""), merge), rank))
 
 
 def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
