@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from epistar.llm.common import documents_at, held_out, row_slices, text_bytes
 
 BINS = 1 << 17  # hashed three-letter sequences
-CHUNK_BYTES = 2 << 20
+PATH_BYTES = 6 << 20  # text whose words are labelled together
 SWITCH_PENALTY = 12.0  # in log probability; a word or two of another language do not make a span
 
 # First code point of each script's block, and the script that starts there.
@@ -131,44 +131,47 @@ def identify_languages(docs: DataFrame, model: dict, id_column: str = "doc_id",
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def label_texts(text: pa.Array, letters: np.ndarray) -> Iterator[tuple]:
         langs, table, writes = (shared.value[k] for k in ("langs", "scores", "writes"))
+        scores, starts, sizes, ends = [], [], [], []
+        for value in text:
+            value = value.as_py() or ""
+            at, bins, heads = words_of(value, letters)
+            ends.append(len(at) if langs else 0)
+            if ends[-1]:
+                allowed = writes[_word_scripts(value, at)]
+                word = np.add.reduceat(table[bins], heads, axis=0)
+                word[~allowed & allowed.any(1)[:, None]] -= 1000
+                scores.append(word)
+                starts.append(at.astype(np.int32))
+                sizes.append(np.diff(np.append(heads, len(bins))).astype(np.int32))
+        ends = np.cumsum(ends)
+        if scores:
+            path = best_path(np.concatenate(scores), ends, penalty)
+            starts, sizes = np.concatenate(starts), np.concatenate(sizes)
+        begin = 0
+        for end in ends:
+            if end == begin:
+                yield "und", 0.0, []
+                continue
+            own = path[begin:end]
+            share = np.bincount(own, sizes[begin:end], len(langs))
+            turns = np.flatnonzero(np.append(True, own[1:] != own[:-1]))
+            yield langs[share.argmax()], float(share.max() / share.sum()), [
+                {"start": int(starts[begin + t]), "lang": langs[own[t]]} for t in turns]
+            begin = end
+
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         letters = _letters()
+        kinds = [pa.string(), pa.float64(), pa.list_(pa.struct([("start", pa.int64()), ("lang", pa.string())]))]
         for batch in batches:
-            text = batch.column("text")
-            _, offsets = text_bytes(text)
-            scores, starts, sizes, ends = [], [], [], []
-            for first, end in row_slices(offsets, CHUNK_BYTES):
-                for value in text.slice(first, end - first):
-                    value = value.as_py() or ""
-                    at, bins, heads = words_of(value, letters)
-                    ends.append(len(at))
-                    if not len(at) or not langs:
-                        ends[-1] = 0
-                        continue
-                    allowed = writes[_word_scripts(value, at)]
-                    word = np.add.reduceat(table[bins], heads, axis=0)
-                    word[~allowed & allowed.any(1)[:, None]] -= 1000
-                    scores.append(word)
-                    starts.append(at)
-                    sizes.append(np.diff(np.append(heads, len(bins))))
-            out = [["und", 0.0, []] for _ in range(batch.num_rows)]
-            if scores:
-                ends = np.cumsum(ends)
-                path = best_path(np.concatenate(scores), ends, penalty)
-                starts, sizes, begin = np.concatenate(starts), np.concatenate(sizes), 0
-                for row, end in enumerate(ends):
-                    if end > begin:
-                        own = path[begin:end]
-                        share = np.bincount(own, sizes[begin:end], len(langs))
-                        turns = np.flatnonzero(np.append(True, own[1:] != own[:-1]))
-                        out[row] = [langs[share.argmax()], float(share.max() / share.sum()),
-                                    [{"start": int(starts[begin + t]), "lang": langs[own[t]]} for t in turns]]
-                    begin = end
-            kinds = [pa.string(), pa.float64(), pa.list_(pa.struct([("start", pa.int64()), ("lang", pa.string())]))]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), *(pa.array([r[i] for r in out], kinds[i]) for i in range(3))],
-                ["doc_id", "lang_pred", "score", "spans"])
+            _, offsets = text_bytes(batch.column("text"))
+            for first, end in row_slices(offsets, PATH_BYTES):
+                part = batch.slice(first, end - first)
+                columns = zip(*label_texts(part.column("text"), letters))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), *(pa.array(c, t) for c, t in zip(columns, kinds))],
+                    ["doc_id", "lang_pred", "score", "spans"])
 
     rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
     return rows.mapInArrow(label, "doc_id long, lang_pred string, score double, spans array<struct<start: long, lang: string>>")
