@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from epistar.llm.common import checkpointed, documents_at
 
 LEVELS = ("domain", "lang", "source")
+MOST_LEAVES = 100_000  # a plan of up to so many leaves is sent to all executors; a larger one is joined by shuffle
 SLOTS = 4096  # parts of a leaf's order whose sums locate the end of its prefix
 
 
@@ -68,7 +69,7 @@ def mix_to_weights(docs: DataFrame, weights: dict[str, dict[str, float]] | None
 
     Returns the rows of ``docs`` that were chosen, all columns included, with a new last
     column ``mix_copies``: how often the row is to be used.  The prefix ends are found from sums over
-    parts of each order, so neither texts nor whole leaves are ever shuffled.  A null
+    parts of each order, so no text is shuffled unless the tree has more than ``MOST_LEAVES`` leaves.  A null
     level counts as the value ``''``.  Rows that repeat an identifier have the same place in
     the order and are taken or left together.  An empty table gives an empty result.
     """
@@ -83,9 +84,11 @@ def mix_to_weights(docs: DataFrame, weights: dict[str, dict[str, float]] | None
     plan = checkpointed(plan.select(
         F.struct(*LEVELS).alias("leaf"), whole.cast("int").alias("epochs"), (F.col("budget") - whole * F.col("tokens")).alias("rest")))
 
+    small = F.broadcast if plan.count() <= MOST_LEAVES else lambda df: df
+
     # A document's place in an epoch's order: evenly spread over 2^52 positions.
     position = lambda key: F.pmod(F.xxhash64(F.lit(seed), F.col("epochs"), key), F.lit(2 ** 52))
-    placed = rows.join(plan, "leaf").withColumn("position", position(F.col("id")))
+    placed = rows.join(small(plan), "leaf").withColumn("position", position(F.col("id")))
     slot = F.floor(F.col("position") / (2 ** 52 // SLOTS))
     in_leaf = Window.partitionBy("leaf").orderBy("slot")
     last_slot = (
@@ -105,7 +108,7 @@ def mix_to_weights(docs: DataFrame, weights: dict[str, dict[str, float]] | None
         (F.col("mix_rest") > 0) & (F.pmod(F.xxhash64(F.lit(seed), F.col("mix_epochs"), F.col(id_column)), F.lit(2 ** 52))
                                    < F.coalesce(F.col("mix_end"), F.lit(2 ** 52))), 1).otherwise(0)
     return (
-        docs.withColumn("mix_leaf", place).join(plan.withColumnsRenamed(names), "mix_leaf")
+        docs.withColumn("mix_leaf", place).join(small(plan.withColumnsRenamed(names)), "mix_leaf")
         .withColumn("mix_copies", copies.cast("int")).where("mix_copies > 0")
         .drop("mix_leaf", "mix_epochs", "mix_rest", "mix_end")
     )
