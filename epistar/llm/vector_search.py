@@ -30,6 +30,8 @@ def best_by_threshold(vectors: np.ndarray, ids: np.ndarray, query: np.ndarray, o
     while not seen.all():
         new = walk[:, depth:depth + step].ravel() if len(used) else np.arange(len(ids))
         new = np.flatnonzero(np.bincount(new, minlength=len(ids)).astype(bool) & ~seen)
+        if 4 * (np.count_nonzero(seen) + len(new)) > len(ids):
+            new = np.flatnonzero(~seen)  # with so many met, scoring the rest costs less than reading on
         seen[new] = True
         best, scores = np.append(best, new), np.append(scores, vectors[new] @ query)
         order = np.lexsort((ids[best], -scores))[:k]
