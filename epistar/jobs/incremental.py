@@ -1,9 +1,8 @@
 """Incremental maintenance of stored tables: in-place dedupe, additive upserts, latest-revision merges.
 
 None of these needs a table format with transactions.  Each step is either
-a staged replacement of a folder (old contents survive any failure) or a
-write of one partition that Spark commits atomically, and each is safe to
-repeat after a stop.
+a staged replacement of a folder: old contents survive any failure, and
+each is safe to repeat after a stop.
 """
 
 from __future__ import annotations
@@ -21,7 +20,7 @@ from epistar.sinks.files import path_exists, replace_parquet_folder, restore_par
 log = logging.getLogger(__name__)
 
 FACT_KEYS = ("date_key", "state", "city", "place_type")
-BATCH_COLUMN = "batch_id"
+BATCHES_COLUMN = "merged_batches"
 
 
 def dedupe_parquet_in_place(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,48 +36,37 @@ def dedupe_parquet_in_place(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(folder)
 
 
-def merged_batches(spark: SparkSession, table_path: str) -> list[str]:
-    """Ids of the batches already merged into an additive fact table."""
-    fs_root = table_path.rstrip("/")
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(fs_root)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return []
-    prefix = f"{BATCH_COLUMN}="
-    return sorted(
-        s.getPath().getName()[len(prefix):]
-        for s in fs.listStatus(p)
-        if s.isDirectory() and s.getPath().getName().startswith(prefix)
-    )
-
-
 def merge_case_batch(spark: SparkSession, table_path: str, batch_id: str, reports: DataFrame) -> bool:
     """Merge one batch of case reports into the stored case fact table.
 
-    The table keeps each merged batch's sums as one partition named by its
-    id; the stored facts are the sums over all partitions (:func:`read_case_facts`),
-    so a stored key's sums grow by the batch's sums and new keys appear.
-    The partition list doubles as the record of merged ids: a batch whose
-    id is already there is skipped, and since Spark commits the partition
-    atomically, a batch interrupted mid-write can simply be merged again.
-    Each merge writes only the batch's own aggregates, never the whole table.
+    The table holds one row per key: a stored key's sums grow by the batch's
+    sums and new keys appear.  Each row also lists the batches that went into
+    it, so facts and record of merged ids change together in one staged
+    replacement: a batch interrupted at any point is either merged or not, and
+    one already merged is skipped.  The table is bounded by places times report
+    dates, however many reports arrive, so rewriting it stays affordable; give
+    large batches rather than many small ones.
     Returns True when the batch was merged, False when it was already there.
     """
     batch_id = str(batch_id)
-    if batch_id in merged_batches(spark, table_path):
-        log.info("batch %s already merged into %s", batch_id, table_path)
-        return False
-    facts = fact_covid_cases(reports).withColumn(BATCH_COLUMN, F.lit(batch_id))
-    (facts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BATCH_COLUMN).parquet(table_path))
+    restore_parquet_folder(spark, table_path)
+    facts = fact_covid_cases(reports).withColumn(BATCHES_COLUMN, F.array(F.lit(batch_id)))
+    if path_exists(spark, table_path):
+        stored = spark.read.parquet(table_path)
+        if not stored.where(F.array_contains(BATCHES_COLUMN, batch_id)).isEmpty():
+            log.info("batch %s already merged into %s", batch_id, table_path)
+            return False
+        facts = stored.unionByName(facts).groupBy(*FACT_KEYS).agg(
+            *[F.sum(c).alias(c) for c in CASE_MEASURES],
+            F.array_sort(F.flatten(F.collect_list(BATCHES_COLUMN))).alias(BATCHES_COLUMN),
+        )
+    replace_parquet_folder(facts, table_path)
     return True
 
 
 def read_case_facts(spark: SparkSession, table_path: str) -> DataFrame:
-    """The stored case fact table: one row per key, sums over all merged batches."""
-    stored = spark.read.parquet(table_path)
-    return stored.groupBy(*FACT_KEYS).agg(*[F.sum(c).alias(c) for c in CASE_MEASURES])
+    """The stored case fact table, one row per key, without its record of merged batches."""
+    return spark.read.parquet(table_path).drop(BATCHES_COLUMN)
 
 
 def merge_latest_revisions(spark: SparkSession, target: str, batch: DataFrame,

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from epistar.functions.dates import iso_date
 from epistar.operators.series import gap_summary
 from epistar.operators.sketches import approx_distinct
-from epistar.plans.star import CASE_MEASURES, dim_location
+from epistar.plans.star import dim_location, fact_covid_cases
 from epistar.sources.tables import RawTables
 
 PLACE = ("state", "city_ibge_code")
@@ -194,24 +194,17 @@ def rebuild_full_series(caso: DataFrame) -> DataFrame:
 def case_facts_with_location_key(caso: DataFrame) -> DataFrame:
     """Case facts with the location dimension's key attached.
 
-    One pass over the reports: the fact aggregate per (date, state, city,
-    place_type) also keeps each group's smallest place code and its set of
-    codes; a window over (state, city, place_type) -- NULLs equal, as in the
-    dimension -- then takes the smallest code of the place and counts its
-    distinct codes.  No join, and the place's rows are one per report date.
+    The dimension is first reduced to one row per (state, city, place_type)
+    with its smallest place code and how many codes it has, so the join --
+    NULLs equal, as in the dimension -- never repeats a fact.
     """
-    keys = ("state", "city", "place_type")
-    facts = caso.groupBy("date", *keys).agg(
-        *[F.sum(src).alias(alias) for alias, src in CASE_MEASURES.items()],
-        F.min("city_ibge_code").alias("_min_code"),
-        F.collect_set("city_ibge_code").alias("_codes"),
-    )
-    place = Window.partitionBy(*keys)
-    return facts.select(
-        F.col("date").alias("date_key"), *keys, *CASE_MEASURES,
-        F.min("_min_code").over(place).alias("location_key"),
-        F.size(F.array_distinct(F.flatten(F.collect_list("_codes").over(place)))).cast("bigint").alias("keys"),
+    place = ("state", "city", "place_type")
+    keys = dim_location(caso).groupBy(*[F.col(c).alias(f"_{c}") for c in place]).agg(
+        F.min("location_key").alias("location_key"), F.count("location_key").alias("keys")
     )
+    facts = fact_covid_cases(caso)
+    same_place = [facts[c].eqNullSafe(keys[f"_{c}"]) for c in place]
+    return facts.join(keys, same_place, "left").select(*facts.columns, "location_key", "keys")
 
 
 def location_key_conflicts(caso: DataFrame) -> DataFrame:

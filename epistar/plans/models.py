@@ -20,9 +20,14 @@ from epistar.operators.series import complete_daily_series, state_daily_city_tot
 from epistar.session import cut_lineage
 from epistar.sources.tables import RawTables
 
-# Forecast settings: days of history fitted and days ahead.
-FORECAST_HISTORY_DAYS = 28
+# Forecast settings: days ahead, and after how many days an observation counts half
+# for the current level, the weekday pattern and the expected error.
 FORECAST_HORIZON_DAYS = 14
+LEVEL_HALF_LIFE = 5
+WEEKDAY_HALF_LIFE = 200
+ERROR_HALF_LIFE = 28
+# Errors are judged on forecasts made this many days before, the middle of the horizon.
+ERROR_LEAD_DAYS = 7
 Z_95 = 1.959963984540054
 
 # Serial interval of COVID-19 as a gamma distribution (mean 4.7 days, sd 2.9
@@ -44,8 +49,13 @@ ANOMALY_MIN_HISTORY = 14
 ANOMALY_Z = 4.0
 ANOMALY_MIN_SPIKE = 10
 
+# A trough between two waves is the lowest day within this reach, and this much below both sides.
+WAVE_REACH_DAYS = 35
+WAVE_DEPTH = 0.7
+
 CLUSTER_COUNT = 4
 CLUSTER_SEED = 20200226
+CURVE_PARTITIONS = 16
 
 
 def state_daily_series(caso_full: DataFrame) -> DataFrame:
@@ -56,65 +66,54 @@ def state_daily_series(caso_full: DataFrame) -> DataFrame:
 
 # --- forecast ---------------------------------------------------------------
 
-def forecast_state_new_cases(caso_full: DataFrame, history: int = FORECAST_HISTORY_DAYS,
-                             horizon: int = FORECAST_HORIZON_DAYS) -> DataFrame:
+def forecast_state_new_cases(caso_full: DataFrame, horizon: int = FORECAST_HORIZON_DAYS) -> DataFrame:
     """Daily new cases per state for the next ``horizon`` days.
 
-    Model: over the last ``history`` days, weekday factors (weekday mean over
-    overall mean, at least 0) remove the reporting cycle, an ordinary least-squares line
-    is fitted to the adjusted values, and forecasts are the line times the
-    target weekday's factor, floored at 0, with a 95% band from the residual
-    spread.  Every step is a grouped sum per state.
+    The whole series is used, older days with exponentially smaller weight.
+    Weekday factors (weekday mean over overall mean, at least 0) describe the
+    reporting cycle; the level is the weighted mean of the cases with that
+    cycle removed, and a forecast is the level times its weekday's factor.
+    The 95% band comes from replaying the model: every past day is compared
+    with what the level of a week before would have forecast.
     """
-    series = state_daily_series(caso_full).select("state", "date", F.col("new_confirmed").cast("double").alias("y"))
     by_state = Window.partitionBy("state")
-    recent = (
-        series.withColumn("last_date", F.max("date").over(by_state))
-        .where(F.col("date") > F.date_sub("last_date", history))
-        .withColumn("weekday", weekday_name("date"))
+    age = F.datediff(F.max("date").over(by_state), "date").cast("double")
+    series = state_daily_series(caso_full).select(
+        "state", "date", weekday_name("date").alias("weekday"), F.col("new_confirmed").cast("double").alias("y"), age.alias("age")
     )
-    # Window averages keep the level and the weekday means on each row, so
-    # the whole fit is one pass with a single aggregate per state.
-    mean_y = F.avg("y").over(by_state)
-    weekday_mean = F.avg("y").over(Window.partitionBy("state", "weekday"))
-    factor = F.when(mean_y > 0, F.greatest(weekday_mean / mean_y, F.lit(0.0))).otherwise(F.lit(1.0))
-    adjusted = recent.select(
-        "state", "last_date", "weekday",
-        F.datediff("date", "last_date").cast("double").alias("t"), "y", factor.alias("factor"),
-    ).withColumn("z", F.when(F.col("factor") > 0, F.col("y") / F.col("factor")).otherwise(F.col("y")))
-    sums = adjusted.groupBy("state").agg(
-        F.count(F.lit(1)).alias("n"), F.max("last_date").alias("last_date"),
-        F.sum("t").alias("st"), F.sum("z").alias("sz"),
-        F.sum(F.col("t") * F.col("t")).alias("stt"), F.sum(F.col("t") * F.col("z")).alias("stz"),
-        F.sum(F.col("z") * F.col("z")).alias("szz"),
+
+    def weight(half_life: int) -> F.Column:
+        return F.pow(F.lit(0.5), F.col("age") / half_life)
+
+    def mean_over(window) -> F.Column:
+        w = weight(WEEKDAY_HALF_LIFE)
+        return F.try_divide(F.sum(w * F.col("y")).over(window), F.sum(w).over(window))
+
+    overall, on_weekday = mean_over(by_state), mean_over(Window.partitionBy("state", "weekday"))
+    factor = F.when(overall > 0, F.greatest(on_weekday / overall, F.lit(0.0))).otherwise(F.lit(1.0))
+    days = series.select("*", factor.alias("factor"))
+
+    past = by_state.orderBy("date")
+    w = weight(LEVEL_HALF_LIFE)
+    level = F.try_divide(F.sum(w * F.col("y")).over(past), F.sum(w * F.col("factor")).over(past))
+    days = days.select("*", F.greatest(F.coalesce(level, F.lit(0.0)), F.lit(0.0)).alias("level"))
+    error = F.col("y") - F.lag("level", ERROR_LEAD_DAYS).over(past) * F.col("factor")
+    w = F.when(F.col("error").isNotNull(), weight(ERROR_HALF_LIFE))
+    fit = days.select("*", error.alias("error")).groupBy("state").agg(
+        F.count(F.lit(1)).alias("trained_days"), F.max("date").alias("last_observed_date"),
+        F.max_by("level", "date").alias("level"),
+        F.coalesce(F.sqrt(F.try_divide(F.sum(w * F.col("error") * F.col("error")), F.sum(w))), F.lit(0.0)).alias("sigma"),
         F.map_from_entries(F.collect_set(F.struct("weekday", "factor"))).alias("factors"),
     )
-    n = F.col("n")
-    ctt = F.col("stt") - F.col("st") * F.col("st") / n
-    ctz = F.col("stz") - F.col("st") * F.col("sz") / n
-    czz = F.col("szz") - F.col("sz") * F.col("sz") / n
-    slope = F.when(ctt > 0, ctz / ctt).otherwise(F.lit(0.0))
-    fit = sums.select(
-        "state", "last_date", "n", "factors",
-        slope.alias("slope"),
-        (F.col("sz") / n - slope * F.col("st") / n).alias("intercept"),
-        F.when(n > 2, F.sqrt(F.greatest(czz - slope * ctz, F.lit(0.0)) / (n - 2))).otherwise(F.lit(0.0)).alias("sigma"),
-    )
     ahead = fit.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon")).withColumn(
-        "forecast_date", F.date_add("last_date", F.col("horizon"))
-    )
-    joined = ahead.withColumn(
-        "factor", F.coalesce(F.try_element_at("factors", weekday_name("forecast_date")), F.lit(1.0))
+        "forecast_date", F.date_add("last_observed_date", F.col("horizon"))
     )
-    point = (F.col("intercept") + F.col("slope") * F.col("horizon")) * F.col("factor")
-    band = Z_95 * F.col("sigma") * F.col("factor")
-    return joined.select(
+    point = F.col("level") * F.coalesce(F.try_element_at("factors", weekday_name("forecast_date")), F.lit(1.0))
+    band = Z_95 * F.col("sigma")
+    return ahead.select(
         "state", "forecast_date", F.col("horizon").cast("int").alias("horizon"),
-        F.greatest(point, F.lit(0.0)).alias("forecast"),
-        F.greatest(point - band, F.lit(0.0)).alias("lower"),
-        F.greatest(point + band, F.lit(0.0)).alias("upper"),
-        F.col("last_date").alias("last_observed_date"),
-        F.col("n").alias("trained_days"),
+        point.alias("forecast"), F.greatest(point - band, F.lit(0.0)).alias("lower"), (point + band).alias("upper"),
+        "last_observed_date", "trained_days",
     )
 
 
@@ -190,6 +189,38 @@ def estimate_rt_by_state(caso_full: DataFrame, window: int = RT_WINDOW_DAYS) ->
     )
 
 
+# --- epidemic waves -------------------------------------------------------------
+
+def epidemic_waves_by_state(caso_full: DataFrame, reach: int = WAVE_REACH_DAYS, depth: float = WAVE_DEPTH) -> DataFrame:
+    """Each state's successive waves: start, peak, end, cases and deaths.
+
+    Daily cases are smoothed by a centred 21-day mean.  A new wave starts in a
+    trough: a day that is the lowest within ``reach`` days on both sides (the first
+    one of equal days) and lies below ``depth`` times the highest level on either
+    side.  Waves follow each other without gaps, so their cases and deaths
+    add up to the state's totals; the last one may still be going on.
+    """
+    by_day = Window.partitionBy("state").orderBy("date")
+    smoothed = state_daily_series(caso_full).select(
+        "*", F.avg("new_confirmed").over(by_day.rowsBetween(-10, 10)).alias("level"), F.row_number().over(by_day).alias("day"),
+    )
+    before, after = by_day.rowsBetween(-reach, -1), by_day.rowsBetween(1, reach)
+    level = F.col("level")
+    trough = (
+        (F.count("level").over(before) == reach) & (F.count("level").over(after) == reach)
+        & (level < F.min("level").over(before)) & (level <= F.min("level").over(after))
+        & (level < depth * F.max("level").over(before)) & (level < depth * F.max("level").over(after))
+    )
+    numbered = smoothed.select("*", trough.cast("int").alias("trough")).select(
+        "*", (F.sum("trough").over(by_day) + 1).cast("int").alias("wave"))
+    peak = F.max(F.struct("level", (-F.col("day")).alias("day"), "date"))
+    return numbered.groupBy("state", "wave").agg(
+        F.min("date").alias("start_date"), peak.alias("peak"), F.max("date").alias("end_date"),
+        F.sum("new_confirmed").alias("cases"), F.sum("new_deaths").alias("deaths"),
+    ).select("state", "wave", "start_date", F.col("peak.date").alias("peak_date"), "end_date",
+             F.col("peak.level").alias("peak_daily_cases"), "cases", "deaths")
+
+
 # --- registry nowcast ---------------------------------------------------------
 
 def nowcast_registry_deaths(obito_cartorio: DataFrame, as_of: str | None = None,
@@ -267,31 +298,27 @@ def reporting_anomaly_flags(caso_full: DataFrame, baseline: int = ANOMALY_BASELI
     a negative count at least ``z`` spreads below it, a suspicious
     correction.  A place needs 14 days of history before it can be flagged.
     """
-    long = caso_full.select(
-        "state", "city_ibge_code", "date",
-        F.explode(F.array(
-            F.struct(F.lit("new_confirmed").alias("metric"), F.col("new_confirmed").alias("value")),
-            F.struct(F.lit("new_deaths").alias("metric"), F.col("new_deaths").alias("value")),
-        )).alias("m"),
-    ).select("state", "city_ibge_code", "date", "m.metric", "m.value")
-    w = Window.partitionBy("state", "city_ibge_code", "metric").orderBy("date").rowsBetween(-baseline, -1)
-    stats = long.select(
-        "*",
-        F.avg("value").over(w).alias("baseline_mean"),
-        F.stddev_pop("value").over(w).alias("baseline_std"),
-        F.count("value").over(w).alias("history"),
-    )
-    spread = F.greatest(F.col("baseline_std"), F.lit(1.0))
-    score = (F.col("value") - F.col("baseline_mean")) / spread
-    kind = (
-        F.when((score >= z) & (F.col("value") >= ANOMALY_MIN_SPIKE), F.lit("spike"))
-        .when((F.col("value") < 0) & (score <= -z), F.lit("negative"))
-    )
-    flagged = stats.where(F.col("history") >= ANOMALY_MIN_HISTORY).select(
-        "state", "city_ibge_code", "date", "metric", "value", "baseline_mean", "baseline_std",
-        score.alias("zscore"), kind.alias("kind"),
-    )
-    return flagged.where(F.col("kind").isNotNull())
+    w = Window.partitionBy("state", "city_ibge_code").orderBy("date").rowsBetween(-baseline, -1)
+    metrics = ("new_confirmed", "new_deaths")
+    stats = caso_full.select("state", "city_ibge_code", "date", *metrics).select("*", *[
+        measure(m).over(w).alias(f"{m}_{name}")
+        for m in metrics for name, measure in (("mean", F.avg), ("std", F.stddev_pop), ("history", F.count))
+    ])
+
+    def judged(metric: str) -> F.Column:
+        value, mean, std = F.col(metric), F.col(f"{metric}_mean"), F.col(f"{metric}_std")
+        score = (value - mean) / F.greatest(std, F.lit(1.0))
+        kind = (
+            F.when((score >= z) & (value >= ANOMALY_MIN_SPIKE), F.lit("spike"))
+            .when((value < 0) & (score <= -z), F.lit("negative"))
+        )
+        return F.struct(
+            F.lit(metric).alias("metric"), value.alias("value"), mean.alias("baseline_mean"), std.alias("baseline_std"),
+            score.alias("zscore"), F.when(F.col(f"{metric}_history") >= ANOMALY_MIN_HISTORY, kind).alias("kind"),
+        )
+
+    flagged = F.filter(F.array(*map(judged, metrics)), lambda m: m["kind"].isNotNull())
+    return stats.select("state", "city_ibge_code", "date", F.inline(flagged))
 
 
 # --- curve clusters -------------------------------------------------------------
@@ -301,35 +328,33 @@ def place_curve_clusters(caso_full: DataFrame, k: int = CLUSTER_COUNT, seed: int
 
     A place's curve is its monthly share of all its new cases (negative
     corrections count as 0), so places of any size compare by timing alone.
-    MLlib's distributed k-means groups the curves.  Places without a code,
-    a population or any cases are left out.
+    MLlib's distributed k-means groups the curves.  Places without a code or
+    any cases are left out; without a population, ``cases_per_100k`` is NULL.
+    The curves are stored once, each at a place that depends on its key
+    alone, so the clusters do not depend on how the input is partitioned.
     """
-    rows = caso_full.where(
-        (F.col("place_type") == "city") & F.col("city_ibge_code").isNotNull() & (F.col("estimated_population") > 0)
-    ).select(
+    rows = caso_full.where((F.col("place_type") == "city") & F.col("city_ibge_code").isNotNull()).select(
         "state", "city_ibge_code", "city", "estimated_population",
         month_text("date").alias("month"), F.greatest(F.col("new_confirmed"), F.lit(0)).alias("cases"),
     )
     months = sorted(r[0] for r in rows.select("month").distinct().collect())
-    per_month = rows.groupBy("state", "city_ibge_code").pivot("month", months).agg(F.sum("cases"))
+    names = [f"m{i}" for i in range(len(months))]
     places = rows.groupBy("state", "city_ibge_code").agg(
-        F.min("city").alias("city"), F.max("estimated_population").alias("population"), F.sum("cases").alias("total")
-    )
-    curves = per_month.join(places, ["state", "city_ibge_code"]).where(F.col("total") > 0)
-    shares = curves.select(
-        "state", "city_ibge_code", "city", "population", "total",
-        *[(F.coalesce(F.col(f"`{m}`"), F.lit(0)) / F.col("total")).alias(f"m{i}") for i, m in enumerate(months)],
-    )
-    features = VectorAssembler(inputCols=[f"m{i}" for i in range(len(months))], outputCol="features").transform(shares)
+        F.min("city").alias("city"), F.max("estimated_population").alias("population"), F.sum("cases").alias("total"),
+        *[F.sum(F.when(F.col("month") == m, F.col("cases")).otherwise(0)).alias(name) for m, name in zip(months, names)],
+    ).where(F.col("total") > 0)
+    shares = places.select("state", "city_ibge_code", "city", "population", "total",
+                           *[(F.col(name) / F.col("total")).alias(name) for name in names])
+    shares = cut_lineage(shares.repartition(CURVE_PARTITIONS, "state", "city_ibge_code")
+                         .sortWithinPartitions("state", "city_ibge_code"))
+    features = VectorAssembler(inputCols=names, outputCol="features").transform(shares)
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(features)
-    peak = F.array_position(F.array(*[F.col(f"m{i}") for i in range(len(months))]),
-                            F.array_max(F.array(*[F.col(f"m{i}") for i in range(len(months))])))
-    month_names = F.array(*[F.lit(m) for m in months])
+    curve = F.array(*names)
     return model.transform(features).select(
         "state", "city_ibge_code", "city",
         F.col("cluster").cast("int").alias("cluster"),
-        F.element_at(month_names, peak.cast("int")).alias("peak_month"),
-        (F.col("total") * 100000.0 / F.col("population")).alias("cases_per_100k"),
+        F.element_at(F.array(*map(F.lit, months)), F.array_position(curve, F.array_max(curve)).cast("int")).alias("peak_month"),
+        F.when(F.col("population") > 0, F.col("total") * 100000.0 / F.col("population")).alias("cases_per_100k"),
     )
 
 
@@ -342,6 +367,7 @@ def _over_series(fn):
 
 
 forecast_state_new_cases_at = _over_series(forecast_state_new_cases)
+epidemic_waves_by_state_at = _over_series(epidemic_waves_by_state)
 estimate_rt_by_state_at = _over_series(estimate_rt_by_state)
 reporting_anomaly_flags_at = _over_series(reporting_anomaly_flags)
 place_curve_clusters_at = _over_series(place_curve_clusters)

@@ -242,6 +242,33 @@ def registry_extraction_cadence(obito_cartorio: DataFrame) -> DataFrame:
     )
 
 
+def registry_reporting_triangle(obito_cartorio: DataFrame) -> DataFrame:
+    """Deaths per state and month of death as they were known at the end of each later month.
+
+    Extractions are reduced to one count per cell and month of extraction,
+    with the work shared among map tasks.  A count holds until the cell's next month with an extraction, or
+    until the last month of the whole table.  ``completeness`` compares with what is known in that last month.
+    """
+    known = obito_cartorio.groupBy("state", "date", F.to_date(F.date_trunc("month", "extracted_at")).alias("month")).agg(
+        F.max(F.struct("extracted_at", "deaths_total_2020"))["deaths_total_2020"].alias("deaths")
+    )
+    last_month = obito_cartorio.agg(F.to_date(F.date_trunc("month", F.max("extracted_at")))).scalar()
+    next_month = F.lead("month").over(Window.partitionBy("state", "date").orderBy("month"))
+    spans = known.select("state", "date", "month", "deaths", next_month.alias("next")).select(
+        "state", F.substring("date", 1, 7).alias("death_month"), "deaths", "month",
+        F.coalesce(F.add_months("next", -1), last_month).alias("until"),
+    )
+    months = F.explode(F.sequence("month", "until", F.expr("INTERVAL 1 MONTH")))
+    totals = spans.select("state", "death_month", "deaths", months.alias("known")).groupBy("state", "death_month", "known").agg(
+        F.count(F.lit(1)).alias("days"), F.sum("deaths").alias("deaths")
+    )
+    final = F.max_by("deaths", "known").over(Window.partitionBy("state", "death_month"))
+    return totals.select(
+        "state", "death_month", F.date_format("known", "yyyy-MM").alias("known_month"), "days", "deaths",
+        F.when(final != 0, F.col("deaths") / final).alias("completeness"),
+    )
+
+
 def _over_table(fn):
     def run(spark: SparkSession, root: str) -> DataFrame:
         return fn(RawTables(spark, root).obito_cartorio)
@@ -256,6 +283,7 @@ excess_deaths_by_state_month_at = _over_table(excess_deaths_by_state_month)
 covid_share_of_registry_deaths_at = _over_table(covid_share_of_registry_deaths)
 registry_cause_long_at = _over_table(registry_cause_long)
 registry_total_consistency_at = _over_table(registry_total_consistency)
+registry_reporting_triangle_at = _over_table(registry_reporting_triangle)
 registry_delay_quantiles_at = _over_table(registry_delay_quantiles)
 registry_extraction_cadence_at = _over_table(registry_extraction_cadence)
 

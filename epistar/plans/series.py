@@ -245,8 +245,8 @@ def case_death_lag_correlation(caso_full: DataFrame, max_lag: int = MAX_LAG_DAYS
     Each state's series is completed with zero days over its span, so the
     deaths ``k`` days later are ``lead(deaths, k)`` in one window; a single
     wide aggregate per state then collects the pair moments of every lag --
-    no self-join and no fan-out of the series.  Moments of integer counts are
-    summed exactly as DECIMAL, so a flat series is detected exactly and no
+    no self-join and no fan-out of the series.  Moments are exact integers,
+    multiplied as DECIMAL, so a flat series is detected exactly and no
     division by zero can occur.
     """
     exact = "decimal(38,0)"
@@ -254,10 +254,9 @@ def case_death_lag_correlation(caso_full: DataFrame, max_lag: int = MAX_LAG_DAYS
         state_daily_city_totals(caso_full, "new_confirmed", "new_deaths"), ["state"], ["new_confirmed", "new_deaths"]
     )
     w = Window.partitionBy("state").orderBy("date")
-    c = F.col("new_confirmed").cast(exact)
     shifted = series.select(
-        "state", c.alias("c"),
-        *[F.lead(F.col("new_deaths").cast(exact), k).over(w).alias(f"m{k}") for k in range(max_lag + 1)],
+        "state", F.col("new_confirmed").alias("c"),
+        *[F.lead("new_deaths", k).over(w).alias(f"m{k}") for k in range(max_lag + 1)],
     )
     moments = []
     for k in range(max_lag + 1):
@@ -271,9 +270,8 @@ def case_death_lag_correlation(caso_full: DataFrame, max_lag: int = MAX_LAG_DAYS
     sums = shifted.groupBy("state").agg(*moments)
     per_lag = F.explode(F.array(*[
         F.struct(
-            F.lit(k).alias("lag"), F.col(f"n{k}").alias("n"), F.col(f"sx{k}").alias("sx"),
-            F.col(f"sy{k}").alias("sy"), F.col(f"sxx{k}").alias("sxx"), F.col(f"syy{k}").alias("syy"),
-            F.col(f"sxy{k}").alias("sxy"),
+            F.lit(k).alias("lag"), F.col(f"n{k}").alias("n"),
+            *[F.col(f"{s}{k}").cast(exact).alias(s) for s in ("sx", "sy", "sxx", "syy", "sxy")],
         )
         for k in range(max_lag + 1)
     ])).alias("l")
@@ -296,6 +294,29 @@ def case_death_lag_correlation(caso_full: DataFrame, max_lag: int = MAX_LAG_DAYS
     )
 
 
+def corrected_daily_series(caso_full: DataFrame) -> DataFrame:
+    """The daily series with downward corrections spread back over earlier days.
+
+    A cumulative count that later falls was too high before, so each day takes
+    the smallest count reported on it or later.  New cases and deaths are then
+    never negative after a place's first row, and every final total stays as
+    reported.  ``restated`` marks rows whose cumulative counts changed.  Rows
+    are read from the newest back, in one window per place.
+    """
+    newest_first = Window.partitionBy("state", "city_ibge_code").orderBy(F.desc("date"))
+    reported = {"confirmed": F.col("last_available_confirmed"), "deaths": F.col("last_available_deaths")}
+    corrected = caso_full.select(
+        "state", "city_ibge_code", "date",
+        *[F.min(count).over(newest_first).alias(name) for name, count in reported.items()],
+        *[count.alias(f"_{name}") for name, count in reported.items()],
+    )
+    return corrected.select(
+        "state", "city_ibge_code", "date", "confirmed", "deaths",
+        *[(F.col(c) - F.coalesce(F.lead(c).over(newest_first), F.lit(0))).alias(f"new_{c}") for c in reported],
+        ((F.col("confirmed") != F.col("_confirmed")) | (F.col("deaths") != F.col("_deaths"))).alias("restated"),
+    )
+
+
 def caso_full_consistency_check(caso_full: DataFrame) -> DataFrame:
     """Series rows whose new_confirmed disagrees with the day-on-day change."""
     w = Window.partitionBy("state", "city_ibge_code").orderBy("date")
@@ -365,6 +386,7 @@ cumulative_deaths_by_state_at = _over_table(cumulative_deaths_by_state)
 weekday_reporting_effect_at = _over_table(weekday_reporting_effect)
 state_doubling_time_at = _over_table(state_doubling_time)
 case_death_lag_correlation_at = _over_table(case_death_lag_correlation)
+corrected_daily_series_at = _over_table(corrected_daily_series)
 caso_full_consistency_check_at = _over_table(caso_full_consistency_check)
 approx_new_case_quantiles_at = _over_table(approx_new_case_quantiles)
 caso_full_gap_free_check_at = _over_table(caso_full_gap_free_check)

@@ -148,6 +148,8 @@ def test_incremental_case_facts_ignore_a_repeated_batch(spark, scratch, caso):
     assert not incremental.merge_case_batch(spark, table, "1", caso.limit(3))
     assert incremental.merge_case_batch(spark, table, "2", caso.subtract(caso.limit(3)))
     from epistar.plans.star import fact_covid_cases
+    assert not incremental.merge_case_batch(spark, table, "1", caso.limit(3))
+    assert bag(spark.read.parquet(table).drop("merged_batches")) == bag(fact_covid_cases(caso))
     assert bag(incremental.read_case_facts(spark, table)) == bag(fact_covid_cases(caso))
 
 

@@ -35,22 +35,53 @@ def test_forecast_matches_numpy(caso_full, daily):
     got = models.forecast_state_new_cases(caso_full).toPandas()
     assert (got.groupby("state").size() == models.FORECAST_HORIZON_DAYS).all()
     for state, g in daily.groupby("state"):
-        g = g.tail(models.FORECAST_HISTORY_DAYS)
         y = g["new_confirmed"].to_numpy(float)
-        last = g["date"].max()
-        t = (g["date"] - last).dt.days.to_numpy(float)
+        age = (g["date"].max() - g["date"]).dt.days.to_numpy(float)
         wd = g["date"].dt.day_name().str[:3].to_numpy()
-        mean = y.mean()
-        factor = {w: (max(y[wd == w].mean() / mean, 0.0) if mean > 0 else 1.0) for w in set(wd)}
-        z = np.array([v / factor[w] if factor[w] > 0 else v for v, w in zip(y, wd)])
-        slope, intercept = np.polyfit(t, z, 1)
+        slow = 0.5 ** (age / models.WEEKDAY_HALF_LIFE)
+        mean = np.average(y, weights=slow)
+        factor = {w: (max(np.average(y[wd == w], weights=slow[wd == w]) / mean, 0.0) if mean > 0 else 1.0) for w in set(wd)}
+        fast = 0.5 ** (age / models.LEVEL_HALF_LIFE)
+        level = max((fast * y).sum() / (fast * [factor[w] for w in wd]).sum(), 0.0)
         for _, r in got[got.state == state].iterrows():
-            w = pd.Timestamp(r.forecast_date).day_name()[:3]
-            expect = max((intercept + slope * r.horizon) * factor.get(w, 1.0), 0.0)
+            expect = level * factor.get(pd.Timestamp(r.forecast_date).day_name()[:3], 1.0)
             assert r.forecast == pytest.approx(expect, rel=1e-6, abs=1e-6)
             assert r.lower <= r.forecast <= r.upper
 
 
+def test_forecast_beats_the_four_week_mean_on_held_out_days(spark):
+    series = RawTables(spark, data_root("sf0.1")).caso_full
+    truth = models.state_daily_series(series).select("state", "date", "new_confirmed").toPandas()
+    truth["date"] = pd.to_datetime(truth["date"])
+    last = truth["date"].max()
+    covered = []
+    for held_back in (14, 60, 120, 200, 300):
+        cut = last - pd.Timedelta(days=held_back)
+        got = models.forecast_state_new_cases(series.where(F.col("date") <= F.lit(cut.date()))).toPandas()
+        got["date"] = pd.to_datetime(got["forecast_date"])
+        recent = truth[(truth["date"] <= cut) & (truth["date"] > cut - pd.Timedelta(days=28))]
+        both = got.merge(truth, on=["state", "date"]).merge(
+            recent.groupby("state")["new_confirmed"].mean().rename("mean").reset_index(), on="state")
+        actual = both["new_confirmed"]
+        assert (both["forecast"] - actual).abs().mean() < (both["mean"] - actual).abs().mean()
+        covered.append(actual.between(both["lower"], both["upper"]).mean())
+    assert np.mean(covered) > 0.9
+
+
+def test_waves_split_at_the_trough(spark):
+    # Made-up state with peaks on days 60 and 200.
+    start = dt.date(2020, 3, 1)
+    rows = [("SP", start + dt.timedelta(days=d), "city",
+             int(1000 * np.exp(-((d - 60) / 25) ** 2) + 2000 * np.exp(-((d - 200) / 30) ** 2)), 1) for d in range(280)]
+    df = spark.createDataFrame(rows, "state string, date date, place_type string, new_confirmed bigint, new_deaths bigint")
+    first, second = models.epidemic_waves_by_state(df).orderBy("wave").collect()
+    day = lambda d: (d - start).days
+    assert (day(first.start_date), day(second.end_date)) == (0, 279)
+    assert abs(day(first.peak_date) - 60) <= 1 and abs(day(second.peak_date) - 200) <= 1
+    assert day(second.start_date) == day(first.end_date) + 1 and 110 < day(second.start_date) < 140
+    assert first.cases + second.cases == sum(r[3] for r in rows) and first.deaths + second.deaths == 280
+
+
 def test_rt_matches_numpy(caso_full, daily):
     got = models.estimate_rt_by_state(caso_full).toPandas()
     w = np.array(models.serial_interval_weights())
@@ -120,3 +151,5 @@ def test_curve_clusters_recover_synthetic_groups(spark):
     out["group"] = out["city_ibge_code"] // 1000
     assert out.groupby("group")["cluster"].nunique().max() == 1
     assert out.groupby("cluster")["group"].nunique().max() == 1
+    again = models.place_curve_clusters(df.repartition(7, "date"), k=3).toPandas()
+    assert dict(zip(again["city_ibge_code"], again["cluster"])) == dict(zip(out["city_ibge_code"], out["cluster"]))
