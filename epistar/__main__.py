@@ -46,6 +46,13 @@ def main(argv: list[str] | None = None) -> None:
     star.add_argument("--root", required=True)
     star.add_argument("--schema", required=True)
     star.add_argument("--mode", choices=["append", "overwrite"], required=True)
+    snapshot = sub.add_parser("snapshot", help="copy every raw feed to its own Parquet folder")
+    snapshot.add_argument("--root", required=True)
+    snapshot.add_argument("--out", required=True)
+    replicate = sub.add_parser("replicate", help="empty and reload the warehouse tables from the raw tables of a database")
+    replicate.add_argument("--source", required=True, help="database holding the raw tables")
+    replicate.add_argument("--schema", required=True, help="schema of the existing tables to refresh")
+    replicate.add_argument("--malformed-dates", choices=["fail", "quarantine"], default="fail")
     args = parser.parse_args(argv)
 
     queries = available_queries()
@@ -63,6 +70,17 @@ def main(argv: list[str] | None = None) -> None:
 
         rows = replace_parquet_folder(queries[args.query][0](spark, args.root), args.out)
         print(f"{args.query}: {rows} rows written to {args.out}")
+    elif args.command == "snapshot":
+        from epistar.jobs.snapshot import snapshot_tables
+        from epistar.sources.tables import RAW_TABLES, read_raw_table
+
+        for row in snapshot_tables(spark, args.out, RAW_TABLES, lambda t: read_raw_table(spark, args.root, t)).collect():
+            print(*row)
+    elif args.command == "replicate":
+        from epistar.jobs.replicate import DEFAULT_QUERIES, replicate_tables
+
+        for row in replicate_tables(spark, args.schema, DEFAULT_QUERIES, args.source, args.malformed_dates).collect():
+            print(f"{row.table_name}: {row.rows} rows, {row.quarantined} set aside")
     else:
         from epistar.jobs.star_schema import build_star_schema
         from epistar.sources.tables import RawTables

@@ -32,5 +32,5 @@ def snapshot_tables(spark: SparkSession, output_root: str,
             results.append((table, "ok", rows, None))
         except Exception as exc:
             log.warning("snapshot of %s failed: %s", table, exc)
-            results.append((table, "failed", None, f"{type(exc).__name__}: {str(exc)[:500]}"))
+            results.append((table, "failed", None, f"{type(exc).__name__}: {exc}"))
     return spark.createDataFrame(results, "table_name string, status string, rows bigint, error string")

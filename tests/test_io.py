@@ -101,13 +101,17 @@ def test_replicate_converts_caso_dates(spark, caso):
     spark.sql("DROP TABLE IF EXISTS io_rep.caso")
     good.withColumn("date", F.lit(None).cast("timestamp_ntz")).limit(1).write.saveAsTable("io_rep.caso")
     out = replicate.replicate_tables(spark, "io_rep", {"caso": "SELECT * FROM caso"}, "io_rep_src")
-    assert bag(out) == Counter([("caso", 5)])
+    assert bag(out) == Counter([("caso", 5, 0)])
     types = dict(spark.table("io_rep.caso").dtypes)
     assert types["date"] == "timestamp_ntz"
     spark.sql("INSERT INTO io_rep_src.caso VALUES ('n/a', 'SP', 'x', 'city', 1, 1, 1)")
     with pytest.raises(ValueError):
         replicate.replicate_tables(spark, "io_rep", {"caso": "SELECT * FROM caso"}, "io_rep_src")
     assert spark.table("io_rep.caso").count() == 5
+    out = replicate.replicate_tables(spark, "io_rep", {"caso": "SELECT * FROM caso"}, "io_rep_src", "quarantine")
+    assert bag(out) == Counter([("caso", 5, 1)])
+    assert spark.table("io_rep.caso").count() == 5
+    assert [r.date for r in spark.table("io_rep.caso_quarantine").collect()] == ["n/a"]
 
 
 def test_register_and_rescan_delimited_folders(spark, scratch, caso):
