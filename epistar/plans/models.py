@@ -194,7 +194,8 @@ def estimate_rt_by_state(caso_full: DataFrame, window: int = RT_WINDOW_DAYS) ->
 def epidemic_waves_by_state(caso_full: DataFrame, reach: int = WAVE_REACH_DAYS, depth: float = WAVE_DEPTH) -> DataFrame:
     """Each state's successive waves: start, peak, end, cases and deaths.
 
-    Daily cases are smoothed by a centred 21-day mean.  A new wave starts in a
+    Daily cases are smoothed by a centred 21-day mean, with 0 for days outside the
+    series, so a large first report is no peak of its own.  A new wave starts in a
     trough: a day that is the lowest within ``reach`` days on both sides (the first
     one of equal days) and lies below ``depth`` times the highest level on either
     side.  Waves follow each other without gaps, so their cases and deaths
@@ -202,7 +203,7 @@ def epidemic_waves_by_state(caso_full: DataFrame, reach: int = WAVE_REACH_DAYS,
     """
     by_day = Window.partitionBy("state").orderBy("date")
     smoothed = state_daily_series(caso_full).select(
-        "*", F.avg("new_confirmed").over(by_day.rowsBetween(-10, 10)).alias("level"), F.row_number().over(by_day).alias("day"),
+        "*", (F.sum("new_confirmed").over(by_day.rowsBetween(-10, 10)) / 21).alias("level"), F.row_number().over(by_day).alias("day"),
     )
     before, after = by_day.rowsBetween(-reach, -1), by_day.rowsBetween(1, reach)
     level = F.col("level")
