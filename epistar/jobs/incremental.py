@@ -9,18 +9,21 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epistar.plans.registry import latest_revision
 from epistar.plans.star import CASE_MEASURES, fact_covid_cases
+from epistar.session import shared_work_dir
 from epistar.sinks.files import path_exists, replace_parquet_folder, restore_parquet_folder
 
 log = logging.getLogger(__name__)
 
 FACT_KEYS = ("date_key", "state", "city", "place_type")
 BATCHES_COLUMN = "merged_batches"
+SERIES_KEY = ("state", "city_ibge_code", "date")
 
 
 def dedupe_parquet_in_place(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,3 +88,44 @@ def merge_latest_revisions(spark: SparkSession, target: str, batch: DataFrame,
     if path_exists(spark, target):
         rows = spark.read.parquet(target).select(*batch.columns).unionByName(rows)
     return replace_parquet_folder(latest_revision(rows), target)
+
+
+def edition_changes(stored: DataFrame, edition: DataFrame, key: Sequence[str] = SERIES_KEY) -> DataFrame:
+    """Rows that differ between two editions of a table in which ``key`` names each row once.
+
+    Returns the key, ``change`` (``added``, ``removed`` or ``changed``) and, for
+    changed rows, ``changed_columns``: the differing columns in alphabetical
+    order.  NULLs are equal, in the key too, and text is compared exactly.
+    """
+    old = stored.select(F.struct(*edition.columns).alias("old"))
+    new = edition.select(F.struct(*edition.columns).alias("new"))
+    same_row = reduce(Column.__and__, [F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")) for c in key])
+    differing = F.array_compact(F.array(*[
+        F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), F.lit(c))
+        for c in sorted(set(edition.columns) - set(key))
+    ]))
+    change = (F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed")
+              .when(F.size(differing) > 0, "changed"))
+    return old.join(new, same_row, "full").select(
+        *[F.coalesce(F.col("new"), F.col("old"))[c].alias(c) for c in key],
+        change.alias("change"), F.when(change == "changed", differing).alias("changed_columns"),
+    ).where("change IS NOT NULL")
+
+
+def apply_edition(spark: SparkSession, folder: str, edition: DataFrame, key: Sequence[str] = SERIES_KEY) -> DataFrame:
+    """Bring a stored series up to a newly published edition; return what changed.
+
+    The change feed (see :func:`edition_changes`) is written to the shared
+    work folder first, as the stored rows it compares are about to go.  If it
+    is empty, the stored files stay untouched; otherwise one staged replacement
+    brings in the new edition, so a failure leaves the old one complete.
+    """
+    restore_parquet_folder(spark, folder)
+    feed = shared_work_dir(spark, "edition-changes")
+    edition_changes(spark.read.parquet(folder), edition, key).write.parquet(feed)
+    changes = spark.read.parquet(feed)
+    if changes.isEmpty():
+        log.info("%s already holds this edition", folder)
+    else:
+        replace_parquet_folder(edition, folder)
+    return changes
