@@ -49,7 +49,7 @@ def merged_ids(word: Column, lookup: Column) -> Column:
         F.transform(F.aggregate(steps, F.split(word, ""), merge), rank))
 
 
-def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _words(batches: Iterator[pa.RecordBatch], stretch_bytes: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
     """For each stretch of documents: their distinct words, and every text as positions in that list."""
     import regex
 
@@ -57,7 +57,7 @@ def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         text = batch.column("text")
         _, offsets = text_bytes(text)
-        for first, end in row_slices(offsets, BATCH_BYTES):
+        for first, end in row_slices(offsets, stretch_bytes):
             index: dict[str, int] = {}
             place, ends = [], [0]
             for value in text.slice(first, end - first):
@@ -73,7 +73,7 @@ def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def encode_documents(docs: DataFrame, rank_file: str, id_column: str = "doc_id", text_column: str = "text",
-                     with_ids: bool = True) -> DataFrame:
+                     with_ids: bool = True, stretch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Encode every whole text with a byte-level BPE vocabulary, and decode it again.
 
     Texts are split by the vocabulary's pattern.  A stretch of documents sends each
@@ -118,7 +118,8 @@ def encode_documents(docs: DataFrame, rank_file: str, id_column: str = "doc_id",
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), kinds)], names[:4 + with_ids])
 
     rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-    words = rows.mapInArrow(_words, "ids array<long>, ends array<long>, places binary, words array<string>")
+    words = rows.mapInArrow(lambda batches: _words(batches, stretch_bytes),
+                            "ids array<long>, ends array<long>, places binary, words array<string>")
     coded = words.select("ids", "ends", "places", F.transform("words", lambda w: merged_ids(w, lookup)).alias("encoded"))
     return coded.mapInArrow(assemble, fields)
 
