@@ -76,6 +76,14 @@ def test_one_group_over_many_partitions(spark):
     assert {(r.keep_id, r.group_size) for r in got.collect()} == {(0, 500)}
 
 
+def test_one_row_of_each_text_is_kept(spark):
+    rows = [(i % 4 or None, f"text {i % 7}") for i in range(700)]
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    got = exact_dedup(table).collect()
+    assert len(got) == 700 and {(r.keep_id, r.group_size) for r in got} == {(1, 100)}
+    assert sorted(r.doc_id for r in got if r.kept) == [1] * 7
+
+
 def test_suffix_order_equals_sorting():
     rng = random.Random(1)
     for _ in range(300):
