@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import heapq
 import json
 import os
 import zlib
@@ -18,6 +19,7 @@ from epistar.llm.token_counts import SPLIT_PATTERN, read_ranks
 
 BATCH_BYTES = 16 << 20  # text whose distinct words are merged together
 RANK_SLOTS = 16384
+FOLDED_BYTES = 32  # longer words are merged with a heap, as the fold's cost grows with the square of their length
 
 
 def rank_lookup(ranks: dict[bytes, int]) -> Column:
@@ -49,8 +51,44 @@ def merged_ids(word: Column, lookup: Column) -> Column:
         F.transform(F.aggregate(steps, F.split(word, ""), merge), rank))
 
 
+def merge_long(word: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """The same token ids as ``merged_ids`` gives, in near-linear time.
+
+    A heap holds the neighbours that have a rank, the lowest first and of equals the leftmost; an entry whose
+    neighbours have changed since is passed over.
+    """
+    n = len(word)
+    if word in ranks:
+        return [ranks[word]]
+    # Each piece is known by its start; its end is the start of the next one.
+    after, before = list(range(1, n + 2)), list(range(-1, n))
+    pairs = (ranks.get(word[i:i + 2]) for i in range(n - 1))
+    heap = [(rank, i, i + 2) for i, rank in enumerate(pairs) if rank is not None]
+    heapq.heapify(heap)
+    gone = bytearray(n + 1)
+    while heap:
+        _, start, end = heapq.heappop(heap)
+        middle = after[start]
+        if gone[start] or middle >= end or after[middle] != end:
+            continue
+        gone[middle] = 1
+        after[start], before[end] = end, start
+        if end < n and (rank := ranks.get(word[start:after[end]])) is not None:
+            heapq.heappush(heap, (rank, start, after[end]))
+        if start and (rank := ranks.get(word[before[start]:end])) is not None:
+            heapq.heappush(heap, (rank, before[start], end))
+    out, start = [], 0
+    while start < n:
+        out.append(ranks[word[start:after[start]]])
+        start = after[start]
+    return out
+
+
 def _words(batches: Iterator[pa.RecordBatch], stretch_bytes: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
-    """For each stretch of documents: their distinct words, and every text as positions in that list."""
+    """For each stretch of documents: their distinct words, and every text as positions in that list.
+
+    A long word is empty in the list and stands among the ``long`` ones.
+    """
     import regex
 
     split = regex.compile(SPLIT_PATTERN).findall
@@ -64,12 +102,15 @@ def _words(batches: Iterator[pa.RecordBatch], stretch_bytes: int = BATCH_BYTES)
                 words = split(value.as_py() or "")
                 place.append(np.fromiter((index.setdefault(w, len(index)) for w in words), np.int32, len(words)))
                 ends.append(ends[-1] + len(words))
+            coded = [w.encode() for w in index]
             row = {
                 "ids": [batch.column("doc_id").slice(first, end - first).to_pylist()], "ends": [ends[1:]],
-                "places": [np.concatenate(place).tobytes()], "words": [[w.encode().decode("latin-1") for w in index]],
+                "places": [np.concatenate(place).tobytes()], "words": [[w.decode("latin-1") if len(w) <= FOLDED_BYTES else "" for w in coded]],
+                "long": [[w for w in coded if len(w) > FOLDED_BYTES]],
             }
             yield pa.RecordBatch.from_pydict(row, schema=pa.schema([
-                ("ids", pa.list_(pa.int64())), ("ends", pa.list_(pa.int64())), ("places", pa.binary()), ("words", pa.list_(pa.string()))]))
+                ("ids", pa.list_(pa.int64())), ("ends", pa.list_(pa.int64())), ("places", pa.binary()), ("words", pa.list_(pa.string())),
+                ("long", pa.list_(pa.binary()))]))
 
 
 def encode_documents(docs: DataFrame, rank_file: str, id_column: str = "doc_id", text_column: str = "text",
@@ -78,7 +119,7 @@ def encode_documents(docs: DataFrame, rank_file: str, id_column: str = "doc_id",
 
     Texts are split by the vocabulary's pattern.  A stretch of documents sends each
     distinct word once through the merges, which are a fold of Spark's array functions
-    over the word's bytes; the documents then take their ids from that list, without a shuffle.
+    over the word's bytes, or a heap if it has more than ``FOLDED_BYTES``; the documents then take their ids from that list, without a shuffle.
 
     Returns ``doc_id``, ``n_tokens``, ``ids_sha256`` (of the decimal ids joined by commas),
     ``decoded_sha256`` (of the bytes that the ids decode to) and, if asked for, ``ids``.
@@ -91,11 +132,16 @@ def encode_documents(docs: DataFrame, rank_file: str, id_column: str = "doc_id",
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         token = pieces.value
+        ranks = {piece: rank for rank, piece in token.items()}
         for batch in batches:
             for row in range(batch.num_rows):
                 words = batch.column("encoded")[row].values
                 bounds, flat = words.offsets.to_numpy(), words.values.to_numpy()
                 coded = [flat[a:b] for a, b in zip(bounds, bounds[1:])]
+                if long := batch.column("long")[row].as_py():
+                    for place, word in zip(np.flatnonzero(np.diff(bounds) == 0), long):
+                        coded[place] = np.array(merge_long(word, ranks), np.int32)
+                    flat, bounds = np.concatenate(coded), np.cumsum([0, *map(len, coded)])
                 text = np.array([",".join(map(str, c)) for c in coded] + [""], object)
                 decoded = np.array([b"".join(map(token.__getitem__, c.tolist())) for c in coded] + [b""], object)
                 sizes = np.diff(bounds)
@@ -119,8 +165,9 @@ def encode_documents(docs: DataFrame, rank_file: str, id_column: str = "doc_id",
 
     rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
     words = rows.mapInArrow(lambda batches: _words(batches, stretch_bytes),
-                            "ids array<long>, ends array<long>, places binary, words array<string>")
-    coded = words.select("ids", "ends", "places", F.transform("words", lambda w: merged_ids(w, lookup)).alias("encoded"))
+                            "ids array<long>, ends array<long>, places binary, words array<string>, long array<binary>")
+    encoded = F.transform("words", lambda w: F.when(w == "", F.array().cast("array<int>")).otherwise(merged_ids(w, lookup)))
+    coded = words.select("ids", "ends", "places", "long", encoded.alias("encoded"))
     return coded.mapInArrow(assemble, fields)
 
 

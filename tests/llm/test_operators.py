@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from epistar.llm.bpe import encode_documents
+from epistar.llm.bpe import encode_documents, merge_long
 from epistar.llm.components import connected
 from epistar.llm.exact_dedup import exact_dedup
 from epistar.llm.language import identify_languages, learn_languages
@@ -160,14 +160,25 @@ def test_encoding_round_trip(docs, texts):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     encoding = tiktoken.Encoding("t", pat_str=SPLIT_PATTERN, mergeable_ranks=read_ranks(path), special_tokens={})
-    short = docs.where("coalesce(length(text), 0) != 3000")  # one word of 3,000 letters takes minutes
-    for i, row in by_id(encode_documents(short, path)).items():
+    for i, row in by_id(encode_documents(docs, path)).items():
         text = texts[i] or ""
         assert list(row.ids) == encoding.encode_ordinary(text)
         assert row.n_tokens == len(row.ids)
         assert row.decoded_sha256 == hashlib.sha256(text.encode()).hexdigest()
 
 
+def test_long_words_are_merged_in_the_same_order():
+    import tiktoken
+
+    ranks = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    encoding = tiktoken.Encoding("t", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    rng = random.Random(6)
+    words = ["".join(rng.choices(letters, k=rng.randint(1, 90))) for letters in ("etaoinsh", "ab", "数据文中的", "aé") for _ in range(200)]
+    words += ["x" * 100_000, " " * 100_000, "-" * 100_000, "".join(rng.choices("etaoinshrdlu", k=100_000))]
+    for word in words:
+        assert merge_long(word.encode(), ranks) == encoding.encode_ordinary(word)
+
+
 def test_token_ledger(spark, docs, scratch):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     counts = count_tokens(docs, path)
