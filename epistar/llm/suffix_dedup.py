@@ -18,6 +18,7 @@ GRAM = 24
 CHUNK_BYTES = 2 << 20
 PART_DOCS = 4000
 ARRAY_BYTES = 256 << 10  # stretches are sorted together up to this size; one mark's are never separated
+MARK_STRETCHES = 1000  # a mark with more different stretches has its windows spread over all parts
 
 
 def suffix_order(text: bytes) -> np.ndarray:
@@ -114,6 +115,7 @@ def _stretches(length: int, parts: int):
 
 
 REPEATED, SINGLE, SAMPLE = 0, 1, 2
+SPREAD = 4  # added to the state of a stretch whose mark is too common for one task
 COUNT = 0xFFFFFFFF
 
 
@@ -144,7 +146,7 @@ def _worth_sorting(sums: Sums, begins: np.ndarray, places: np.ndarray, length: i
 def _sort_out(table: pa.Table) -> pa.Table:
     """Tell stretches that are repeated as a whole from those that only share their mark with others.
 
-    Of the latter, and of each repeated stretch among them one, the text has to be sorted.
+    Of the latter, and of each repeated stretch among them one, the text has to be sorted, or spread if the mark is very common.
     """
     ids, row = unpack(table, "ids")
     places, _ = unpack(table, "places", 2)
@@ -154,35 +156,59 @@ def _sort_out(table: pa.Table) -> pa.Table:
     new_text = np.append(True, (key[1:] != key[:-1]).any(1))
     new_mark = np.append(True, key[1:, 0] != key[:-1, 0])
     text, mark = np.cumsum(new_text) - 1, np.cumsum(new_mark) - 1
-    repeated, open_mark = np.bincount(text)[text] > 1, np.bincount(mark, new_text)[mark] > 1
+    different = np.bincount(mark, new_text)[mark]
+    repeated, open_mark = np.bincount(text)[text] > 1, different > 1
     state = np.empty(len(ids), np.int64)
     state[order] = np.where(repeated, np.where(open_mark & new_text, SAMPLE, REPEATED), np.where(open_mark, SINGLE, -1))
+    state[order] += np.where((different > MARK_STRETCHES) & (state[order] > REPEATED), SPREAD, 0)
     use = state >= 0
     return found(table, row[use], ids[use], np.column_stack([places, state, keys[:, 0]])[use])
 
 
 def _texts(length: int, parts: int):
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The text of every stretch that has to be sorted, dealt by its mark."""
+        """The text of every stretch that has to be sorted, dealt by its mark.
+
+        Of a stretch with a very common mark, each window's hash goes to a second set of parts instead.
+        """
         for batch in batches:
-            ids, rows, texts = batch.column("doc_id").to_numpy(), [], []
+            ids, rows, texts, windows = batch.column("doc_id").to_numpy(), [], [], []
             data, offsets = text_bytes(batch.column("text"))
             for i, doc_id in enumerate(ids):
                 own = data[offsets[i]:offsets[i + 1]].tobytes()
                 asked = np.frombuffer(batch.column("places")[i].as_py(), np.int64).reshape(-1, 4)
                 asked = asked[(asked[:, 2] != REPEATED) & (asked[:, 0] + (asked[:, 1] & COUNT) + length - 1 <= len(own))]
+                if len(spread := asked[asked[:, 2] > SPREAD]):
+                    n = spread[:, 1] & COUNT
+                    at = np.repeat(spread[:, 0] - np.cumsum(n) + n, n) + np.arange(n.sum())
+                    hashes = Sums(data[offsets[i]:offsets[i + 1]]).hashes(at, at + length).view(np.int64)
+                    windows.append((np.full(len(at), doc_id), at, hashes))
+                    asked = asked[asked[:, 2] < SPREAD]
                 rows.append(np.column_stack([np.full(len(asked), doc_id), asked]))
                 texts += [own[a:a + (n & COUNT) + length - 1] for a, n in asked[:, :2].tolist()]
             if texts:
                 rows = np.concatenate(rows)
                 yield to_batch(list(deal(int(ids[0]), rows[:, 0], rows[:, 1:], rows[:, 4], texts, parts)), DEALT)
+            if windows:
+                docs, at, keys = map(np.concatenate, zip(*windows))
+                yield to_batch([(part + parts, *packed) for part, *packed in deal(int(ids[0]), docs, at, keys, keys, parts)], DEALT)
 
     return send
 
 
-def _suffix_arrays(length: int):
-    def repeats(table: pa.Table) -> pa.Table:
+def _equal_windows(table: pa.Table, length: int) -> pa.Table:
+    """Single windows whose hash is found at two or more places."""
+    (ids, row), (at, _), (keys, _) = (unpack(table, name) for name in ("ids", "places", "data"))
+    _, place, times = np.unique(keys[:, 0], return_inverse=True, return_counts=True)
+    use = times[place] > 1
+    return found(table, row[use], ids[use], np.column_stack([at, at + length])[use])
+
+
+def _suffix_arrays(length: int, parts: int):
+    def repeats(key: tuple, table: pa.Table) -> pa.Table:
         """Windows whose text starts at two or more places: neighbours in a suffix array that agree for ``length`` bytes."""
+        if key[0].as_py() >= parts:
+            return _equal_windows(table, length)
         ids, row = unpack(table, "ids")
         places, _ = unpack(table, "places", 4)
         data = np.frombuffer(b"".join(x.as_py() for x in table["data"]), np.uint8)
@@ -250,7 +276,9 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 200, id_column: str = "
 
     The places may be in one document and may overlap; matches never cross documents.  Stretches of text that are repeated
     as a whole are settled by their hash.  Where a repeat begins or ends, the stretches around it are
-    gathered by their mark and sorted in suffix arrays, in which repeated strings are neighbours.
+    gathered by their mark and sorted in suffix arrays, in which repeated strings are neighbours.  A mark in very many
+    different surroundings, such as that of a short footer, would fill one task; there, strings are compared
+    by their hashes, which are spread over all tasks.
 
     Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (unbroken runs of removed bytes), ``kept_sha256`` and
     ``kept`` (the remaining bytes, which need not be valid UTF-8).  A null text is empty.  Identifiers should be
@@ -263,11 +291,11 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 200, id_column: str = "
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             places = [np.frombuffer(x.as_py(), np.int64).reshape(-1, 4) for x in batch.column("places")]
-            spans = [np.column_stack([p[:, 0], p[:, 0] + (p[:, 1] & COUNT) + length - 1])[p[:, 2] != SINGLE].tobytes() for p in places]
+            spans = [np.column_stack([p[:, 0], p[:, 0] + (p[:, 1] & COUNT) + length - 1])[p[:, 2] % SPREAD != SINGLE].tobytes() for p in places]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(spans, pa.binary())], ["doc_id", "places"])
 
     texts = rows.join(sorted_out, "doc_id").mapInArrow(_texts(length, parts), DEALT_SQL)
-    partial = by_document(texts.groupBy("part").applyInArrow(_suffix_arrays(length), FOUND_SQL), 2)
+    partial = by_document(texts.groupBy("part").applyInArrow(_suffix_arrays(length, parts), FOUND_SQL), 2)
     spans = with_spans(rows, sorted_out.mapInArrow(whole, "doc_id long, places binary"), partial)
     return spans.select("doc_id", "text", "spans").mapInArrow(
         _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")

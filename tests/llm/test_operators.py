@@ -6,8 +6,10 @@ import hashlib
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,8 +20,9 @@ from epistar.llm.language import identify_languages, learn_languages
 from epistar.llm.mixing import mix_to_weights
 from epistar.llm.ngram_join import similar_documents
 from epistar.llm.quality import learn_quality, score_quality
+from epistar.llm.stretches import _by_document
 from epistar.llm.substring_dedup import remove_repeated_passages
-from epistar.llm.suffix_dedup import remove_repeated_bytes, suffix_order
+from epistar.llm.suffix_dedup import _sort_out, _stretches, _texts, remove_repeated_bytes, suffix_order
 from epistar.llm.token_counts import SPLIT_PATTERN, changes, commit, count_tokens, read_ranks, totals
 from epistar.llm.vector_search import exact_top_k
 
@@ -106,6 +109,26 @@ def test_repeated_bytes(docs, texts):
         assert (row.n_bytes, row.n_removed, row.n_spans) == (len(gone), sum(gone), len(re.findall(b"\1+", bytes(gone))))
 
 
+def test_a_footer_in_very_many_documents_is_spread(spark):
+    rng = random.Random(9)
+    noise = lambda n: "".join(rng.choices("abcdefgh ", k=n))
+    footer, longer = noise(150), noise(90)
+    data = {i: noise(220) + (longer if i % 100 == 0 else "") + footer + noise(220) for i in range(2500)}
+    ids = pa.array(data)
+    batch = pa.RecordBatch.from_arrays([ids, pa.array(data.values())], ["doc_id", "text"])
+    places = _by_document(4)(_sort_out(pa.Table.from_batches(_stretches(200, 1)(iter([batch])))))
+    assert len(places) > 2000
+    asked = places.append_column("text", batch.column("text").take(places["doc_id"].combine_chunks())).combine_chunks().to_batches()[0]
+    sent = pa.Table.from_batches(_texts(200, 8)(iter([asked]))).to_pylist()
+    assert max(len(r["data"]) for r in sent if r["part"] < 8) < 1000 * 376
+    assert len({r["part"] for r in sent if r["part"] >= 8}) == 8
+
+    times = Counter(hash(x[j:j + 200]) for x in data.values() for j in range(len(x) - 199))
+    for i, row in by_id(remove_repeated_bytes(spark.createDataFrame(list(data.items()), "doc_id long, text string"))).items():
+        gone = {k for j in range(len(data[i]) - 199) if times[hash(data[i][j:j + 200])] > 1 for k in range(j, j + 200)}
+        assert row.n_removed == len(gone) and (len(gone) >= 240) == (i % 100 == 0)
+
+
 def test_repeated_passages(docs, texts):
     words = {i: WORD.findall(t or "") for i, t in texts.items()}
     first: dict[tuple, int] = {}
