@@ -46,6 +46,32 @@ def documents_at(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/documents.parquet")
 
 
+def numbered(docs: DataFrame, id_column: str, text_column: str) -> tuple[DataFrame, int, int | None]:
+    """The ``doc_id`` and ``text`` of every row, how many there are, and the largest identifier if some rows have none.
+
+    Rows without an identifier get numbers above all others, which are stored so that they never change.
+    """
+    rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
+    count, known, top = rows.agg(F.count("*"), F.count("doc_id"), F.max("doc_id")).first()
+    if known == count:
+        return rows, count, None
+    top = -1 if top is None else top
+    nameless = checkpointed(rows.where("doc_id IS NULL").select(
+        "text", F.spark_partition_id().alias("part"), F.monotonically_increasing_id().bitwiseAND(2 ** 33 - 1).alias("place")))
+    starts, start = [], top + 1
+    for part, size in nameless.groupBy("part").count().orderBy("part").collect():
+        starts.append((part, start))
+        start += size
+    starts = docs.sparkSession.createDataFrame(starts, "part int, start long")
+    named = nameless.join(F.broadcast(starts), "part").select((F.col("start") + F.col("place")).alias("doc_id"), "text")
+    return rows.where("doc_id IS NOT NULL").unionByName(named), count, top
+
+
+def without_numbers(result: DataFrame, top: int | None) -> DataFrame:
+    """Take back the numbers that ``numbered`` gave to rows without an identifier."""
+    return result if top is None else result.withColumn("doc_id", F.when(F.col("doc_id") <= top, F.col("doc_id")))
+
+
 def held_out(doc_id: str = "doc_id") -> Column:
     """True for the fixed quarter of the documents that no model learns from."""
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from epistar.llm.common import checkpointed, documents_at, row_slices, scrambled, text_bytes, words_in
+from epistar.llm.common import checkpointed, documents_at, numbered, row_slices, scrambled, text_bytes, without_numbers, words_in
 from epistar.llm.components import connected
 
 CHUNK_BYTES = 2 << 20
@@ -152,10 +152,11 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 75, id_column:
 
     Equal sets are compared once.  Returns ``doc_id``, ``n_shingles`` and ``component_id``, the smallest identifier that links
     reach.  A text without words, or null, has no n-grams and stays alone; one with fewer words than ``n`` has
-    one n-gram, all its words.  Letters A-Z count as lower case.
+    one n-gram, all its words.  Letters A-Z count as lower case.  Rows without an identifier are compared too; a group of
+    such rows alone is named by a number above all identifiers.
     """
-    rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-    parts = max(8, -(-rows.count() // PART_DOCS))
+    rows, count, top = numbered(docs, id_column, text_column)
+    parts = max(8, -(-count // PART_DOCS))
     dealt = rows.mapInArrow(_dealer(n, parts), "part int, batch long, ids binary, counts binary, data binary")
     counted = checkpointed(dealt.groupBy("part").applyInArrow(
         _count, "part int, batch long, ids binary, data binary, gram long, sets long"))
@@ -207,8 +208,8 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 75, id_column:
     groups = connected(work.groupBy("tile").applyInArrow(_linker(percent), "a long, b long"))
 
     first = facts.join(firsts.select(*same_set, "first_id"), same_set, "left")
-    return first.join(groups.withColumnRenamed("id", "first_id"), "first_id", "left").select(
-        "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component", "first_id", "doc_id").alias("component_id"))
+    return without_numbers(first.join(groups.withColumnRenamed("id", "first_id"), "first_id", "left").select(
+        "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component", "first_id", "doc_id").alias("component_id")), top)
 
 
 def similar_documents_at(spark: SparkSession, root: str) -> DataFrame:

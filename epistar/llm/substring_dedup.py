@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epistar.llm.common import Sums, documents_at, row_slices, text_bytes, words_in
+from epistar.llm.common import Sums, documents_at, numbered, row_slices, text_bytes, without_numbers, words_in
 from epistar.llm.stretches import (
     DEALT, DEALT_SQL, FOUND_SQL, by_document, deal, found, merged_spans, stretches_in, to_batch, unpack, with_spans)
 
@@ -131,9 +131,10 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50, id_column: str =
     Returns ``doc_id``, ``n_words``, ``n_removed``, ``kept_sha256`` and ``kept_text``, the remaining words joined by one
     space.  Words are runs without white space, compared as they are.  A null text has no words.
     Identifiers should be unique; rows that share one are not removed for each other's sake.
+    Rows without one come after all others.
     """
-    rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-    parts = max(8, -(-rows.count() // PART_DOCS))
+    rows, count, top = numbered(docs, id_column, text_column)
+    parts = max(8, -(-count // PART_DOCS))
     matched = by_document(rows.mapInArrow(_blocks(length, parts), DEALT_SQL).groupBy("part").applyInArrow(_factors(length), FOUND_SQL), 3)
 
     def whole_factors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,8 +146,8 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50, id_column: str =
     windows = rows.join(matched, "doc_id").mapInArrow(_windows(length, parts), DEALT_SQL)
     partial = by_document(windows.groupBy("part").applyInArrow(_boundaries(length), FOUND_SQL), 2)
     spans = with_spans(rows, matched.mapInArrow(whole_factors, "doc_id long, places binary"), partial)
-    return spans.select("doc_id", "text", "spans").mapInArrow(
-        _cut, "doc_id long, n_words long, n_removed long, kept_sha256 string, kept_text string")
+    return without_numbers(spans.select("doc_id", "text", "spans").mapInArrow(
+        _cut, "doc_id long, n_words long, n_removed long, kept_sha256 string, kept_text string"), top)
 
 
 def repeated_passages_at(spark: SparkSession, root: str) -> DataFrame:

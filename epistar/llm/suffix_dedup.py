@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epistar.llm.common import Sums, documents_at, row_slices, text_bytes
+from epistar.llm.common import Sums, documents_at, numbered, row_slices, text_bytes, without_numbers
 from epistar.llm.stretches import (
     DEALT, DEALT_SQL, FOUND_SQL, by_document, deal, found, merged_spans, stretches_in, to_batch, unpack, with_spans)
 
@@ -282,10 +282,10 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 200, id_column: str = "
 
     Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (unbroken runs of removed bytes), ``kept_sha256`` and
     ``kept`` (the remaining bytes, which need not be valid UTF-8).  A null text is empty.  Identifiers should be
-    unique; rows that share one are cut at the same places.
+    unique; rows that share one are cut at the same places.  Rows without one are compared like any others.
     """
-    rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-    parts = max(8, -(-rows.count() // PART_DOCS))
+    rows, count, top = numbered(docs, id_column, text_column)
+    parts = max(8, -(-count // PART_DOCS))
     sorted_out = by_document(rows.mapInArrow(_stretches(length, parts), DEALT_SQL).groupBy("part").applyInArrow(_sort_out, FOUND_SQL), 4)
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -297,8 +297,8 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 200, id_column: str = "
     texts = rows.join(sorted_out, "doc_id").mapInArrow(_texts(length, parts), DEALT_SQL)
     partial = by_document(texts.groupBy("part").applyInArrow(_suffix_arrays(length, parts), FOUND_SQL), 2)
     spans = with_spans(rows, sorted_out.mapInArrow(whole, "doc_id long, places binary"), partial)
-    return spans.select("doc_id", "text", "spans").mapInArrow(
-        _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
+    return without_numbers(spans.select("doc_id", "text", "spans").mapInArrow(
+        _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"), top)
 
 
 def repeated_bytes_at(spark: SparkSession, root: str) -> DataFrame:

@@ -160,6 +160,19 @@ def test_similar_documents(docs, texts):
     assert {i: (r.n_shingles, r.component_id) for i, r in got.items()} == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_documents_without_an_identifier(spark):
+    rng = random.Random(2)
+    one, two, three = (" ".join("".join(rng.choices("abcde", k=6)) for _ in range(60)) for _ in range(3))
+    table = spark.createDataFrame([(7, one), (None, one), (None, two), (None, two), (8, three)], "doc_id long, text string").repartition(2)
+    found = lambda df, column: Counter(map(tuple, df.select("doc_id", column).collect()))
+    assert found(remove_repeated_bytes(table), "n_removed") == {(7, 419): 1, (None, 419): 3, (8, 0): 1}
+    assert found(remove_repeated_passages(table), "n_removed") == {(7, 0): 1, (None, 60): 2, (None, 0): 1, (8, 0): 1}
+    groups = found(similar_documents(table), "component_id")
+    assert {groups.pop(known) for known in ((7, 7), (None, 7), (8, 8))} == {1}
+    [((doc_id, component), size)] = groups.items()
+    assert doc_id is None and component > 8 and size == 2
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(1, 60).select(F.col("id").alias("a"), (F.col("id") - 1).alias("b")).unionAll(spark.sql("SELECT 90L a, 80L b"))
     assert {r.id: r.component for r in connected(links).collect()} == {**{i: 0 for i in range(1, 60)}, 90: 80}
