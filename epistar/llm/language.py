@@ -8,7 +8,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from epistar.llm.common import documents_at, held_out, row_slices, text_bytes
 
@@ -120,7 +119,7 @@ def best_path(scores: np.ndarray, ends: np.ndarray, penalty: float) -> np.ndarra
 
 
 def identify_languages(docs: DataFrame, model: dict, id_column: str = "doc_id", text_column: str = "text",
-                       penalty: float = SWITCH_PENALTY, whole_rows: bool = False) -> DataFrame:
+                       penalty: float = SWITCH_PENALTY, id_type: str = "long") -> DataFrame:
     """Label each whole text with its main language, and each stretch of it with its own.
 
     A word's script leaves only the languages that use it; letter sequences score those, and
@@ -129,8 +128,6 @@ def identify_languages(docs: DataFrame, model: dict, id_column: str = "doc_id",
     Returns ``doc_id``, ``lang_pred`` (the language with the most letters, the first by name of
     equals), ``score`` (its share of all letters) and ``spans``: ``start`` (position of the span's first character) and ``lang``.
     A text that is null or has no letter is ``und`` with score 0 and no spans, as is every text if no language was learned.
-    With ``whole_rows``, the document itself stands in place of ``doc_id``, as a struct ``row`` of all its columns, so that
-    no join is needed to label it.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -168,20 +165,16 @@ def identify_languages(docs: DataFrame, model: dict, id_column: str = "doc_id",
         letters = _letters()
         kinds = [pa.string(), pa.float64(), pa.list_(pa.struct([("start", pa.int64()), ("lang", pa.string())]))]
         for batch in batches:
-            text = batch.column("row").field(text_column) if whole_rows else batch.column("text")
-            _, offsets = text_bytes(text)
+            _, offsets = text_bytes(batch.column("text"))
             for first, end in row_slices(offsets, PATH_BYTES):
-                columns = zip(*label_texts(text.slice(first, end - first), letters))
+                part = batch.slice(first, end - first)
+                columns = zip(*label_texts(part.column("text"), letters))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, end - first), *(pa.array(c, t) for c, t in zip(columns, kinds))],
-                    [batch.schema.names[0], "lang_pred", "score", "spans"])
-
-    if whole_rows:
-        rows = docs.select(F.struct(*docs.columns).alias("row"))
-    else:
-        rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-    labels = StructType.fromDDL("lang_pred string, score double, spans array<struct<start: long, lang: string>>")
-    return rows.mapInArrow(label, StructType([rows.schema[0], *labels]))
+                    [part.column("doc_id"), *(pa.array(c, t) for c, t in zip(columns, kinds))],
+                    ["doc_id", "lang_pred", "score", "spans"])
+
+    rows = docs.select(F.col(id_column).cast(id_type).alias("doc_id"), F.col(text_column).alias("text"))
+    return rows.mapInArrow(label, f"doc_id {id_type}, lang_pred string, score double, spans array<struct<start: long, lang: string>>")
 
 
 def document_languages_at(spark: SparkSession, root: str) -> DataFrame:
