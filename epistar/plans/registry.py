@@ -60,7 +60,7 @@ def registry_revision_history(obito_cartorio: DataFrame) -> DataFrame:
     history = obito_cartorio.groupBy("date", "state").agg(
         F.count_distinct("extracted_at").alias("extractions"),
         F.count(F.lit(1)).alias("rows"),
-        F.min(F.struct("extracted_at", (-total).alias("neg_total"))).alias("first"),
+        F.min(F.struct("extracted_at", total.isNull().alias("no_total"), (-total).alias("neg_total"))).alias("first"),
         F.max(F.struct("extracted_at", total.alias("total"))).alias("last"),
     )
     return history.select(

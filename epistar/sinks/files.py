@@ -5,10 +5,12 @@ so a query that reads its own target -- directly or inside a subquery -- or
 that fails half-way destroys the old data.  Here every result is first
 written completely to a sibling folder.  Then the old folder is renamed
 aside and the new one renamed in; if that fails, the old one is renamed back.
+Folders set aside are numbered, so the latest is known whatever their times say.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -60,22 +62,42 @@ def _rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
+def _set_aside(spark: SparkSession, target: str) -> list[tuple[int, str]]:
+    """Former contents of ``target`` that replacements have set aside: number and path, the latest last."""
+    parent, _, name = target.rstrip("/").rpartition("/")
+    fs, folder = _fs_path(spark, parent or ".")
+    if not fs.exists(folder):
+        return []
+    names = [status.getPath().getName() for status in fs.listStatus(folder)]
+    found = [(int(m[1]), _sibling(target, m[0])) for m in (re.fullmatch(rf"_previous-(\d+)-{re.escape(name)}", n) for n in names) if m]
+    return sorted(found)
+
+
 def restore_parquet_folder(spark: SparkSession, target: str) -> bool:
     """Bring back the contents of ``target`` if a stop in the middle of a replacement left them aside.
 
     Readers that must not take a missing folder for an empty one call this first.
     """
-    fs, path = _fs_path(spark, target)
-    if fs.exists(path):
-        return False
-    aside = fs.globStatus(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_sibling(target, "_previous-{name}-*")))
-    aside = sorted(aside or [], key=lambda status: status.getModificationTime())
+    aside = [] if path_exists(spark, target) else _set_aside(spark, target)
     if not aside:
         return False
-    _rename(spark, aside[-1].getPath().toString(), target)
+    _rename(spark, aside[-1][1], target)
     return True
 
 
+def _give_up(spark: SparkSession, target: str) -> None:
+    """Remove what was set aside, now that ``target`` is complete.
+
+    Each folder first gets a name that is never brought back, so a stop at any point leaves nothing that could be taken for contents.
+    """
+    for _, previous in reversed(_set_aside(spark, target)):
+        replaced = _sibling(target, f"_replaced-{{name}}-{uuid.uuid4().hex[:12]}")
+        _rename(spark, previous, replaced)
+        # Spark's overwrite gives up the replaced data; only the empty copy is left to remove.
+        spark.createDataFrame([], "nothing int").write.mode("overwrite").parquet(replaced)
+        _remove_own_folder(spark, replaced)
+
+
 def write_counted(df: DataFrame, write) -> int:
     """Run ``write(frame)`` on ``df`` and return the number of rows it wrote.
 
@@ -95,22 +117,22 @@ def replace_parquet_folder(df: DataFrame, target: str) -> int:
     :func:`restore_parquet_folder` or the next replacement brings the old contents back.
     """
     spark = df.sparkSession
-    restore_parquet_folder(spark, target)
+    if not restore_parquet_folder(spark, target) and path_exists(spark, target):
+        _give_up(spark, target)
     staging = staging_path(target)
     rows = write_counted(df, lambda d: d.write.mode("errorifexists").parquet(staging))
     if not path_exists(spark, target):
         _rename(spark, staging, target)
         return rows
-    previous = _sibling(target, f"_previous-{{name}}-{uuid.uuid4().hex[:12]}")
+    aside = _set_aside(spark, target)
+    previous = _sibling(target, f"_previous-{aside[-1][0] + 1 if aside else 1}-{{name}}")
     _rename(spark, target, previous)
     try:
         _rename(spark, staging, target)
     except Exception:
         _rename(spark, previous, target)
         raise
-    # Spark's overwrite gives up the replaced data; only the empty copy is left to remove.
-    spark.createDataFrame([], spark.read.parquet(target).schema).write.mode("overwrite").parquet(previous)
-    _remove_own_folder(spark, previous)
+    _give_up(spark, target)
     return rows
 
 

@@ -31,7 +31,7 @@ def test_failed_rename_keeps_old_contents(spark, scratch, monkeypatch, failing):
 
 def test_stop_between_renames_is_recovered(spark, scratch):
     target = f"{scratch}/table"
-    spark.range(10).write.parquet(f"{scratch}/_previous-table-abc")
+    spark.range(10).write.parquet(f"{scratch}/_previous-1-table")
     assert files.restore_parquet_folder(spark, target)
     assert spark.read.parquet(target).count() == 10
     assert files.replace_parquet_folder(spark.read.parquet(target).limit(4), target) == 4
@@ -39,6 +39,45 @@ def test_stop_between_renames_is_recovered(spark, scratch):
     assert not files.restore_parquet_folder(spark, target)
 
 
+class Stopped(BaseException):
+    """The process ends here; nothing after it runs."""
+
+
+@pytest.mark.parametrize("first", range(6))
+def test_two_stops_in_a_row_leave_complete_contents(spark, scratch, monkeypatch, first):
+    steps = {name: getattr(files, name) for name in ("_rename", "_remove_own_folder", "write_counted")}
+    left = 99
+
+    def counted(name):
+        def step(*args):
+            nonlocal left
+            left -= 1
+            if left < 0:
+                raise Stopped
+            return steps[name](*args)
+        return step
+
+    for name in steps:
+        monkeypatch.setattr(files, name, counted(name))
+    for second in range(9):
+        target = f"{scratch}/table-{second}"
+        spark.range(0, 10, 1, 1).write.parquet(target)
+        spark.range(0, 7, 1, 1).write.parquet(f"{scratch}/_previous-1-more-table-{second}")  # of another folder
+        sizes = {10}
+        for stop, new in ((first, 20), (second, 30)):
+            left = stop
+            try:
+                files.replace_parquet_folder(spark.range(0, new, 1, 1), target)
+                sizes = {new}
+            except Stopped:
+                sizes.add(new)
+            left = 99
+        files.restore_parquet_folder(spark, target)
+        assert spark.read.parquet(target).count() in sizes
+        files.replace_parquet_folder(spark.range(4), target)
+        assert spark.read.parquet(target).count() == 4 and not files._set_aside(spark, target)
+
+
 def test_bad_value_leaves_the_table_full(spark):
     table = f"reload_{uuid.uuid4().hex[:8]}"
     spark.range(2).write.saveAsTable(table)
