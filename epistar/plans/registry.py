@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from epistar.functions.dates import iso_date
+from epistar.functions.text import normalise_state
 from epistar.plans.series import PERCENTILE_ACCURACY
+from epistar.plans.star import clean_bulletins
 from epistar.sources.tables import RawTables
 
 REGISTRY_COLUMNS = (
@@ -269,6 +271,37 @@ def registry_reporting_triangle(obito_cartorio: DataFrame) -> DataFrame:
     )
 
 
+def bulletin_registry_as_of(boletim: DataFrame, obito_cartorio: DataFrame) -> DataFrame:
+    """What the registry had reported of a state when each of its bulletins came out.
+
+    Of every day of death the latest extraction up to the end of the bulletin's date counts; where several share its time, each
+    column's largest value.  A cell's extractions are reduced to one for each day on which it was extracted, and these to changes of the
+    state's totals.  One pass over a state's calendar then adds up the changes for the days on which it published.
+    """
+    measures = {"deaths": "deaths_total_2020", "covid19_deaths": "deaths_covid19"}
+    taken = obito_cartorio.groupBy(normalise_state("state").alias("state"), F.col("date").alias("death_date"), "extracted_at").agg(
+        *[F.max(c).alias(name) for name, c in measures.items()])
+    latest = taken.groupBy("state", "death_date", F.to_date("extracted_at").alias("date")).agg(
+        F.max(F.struct("extracted_at", *measures)).alias("known")).select("state", "death_date", "date", "known.*")
+    before = Window.partitionBy("state", "death_date").orderBy("date")
+    changes = latest.select(
+        "state", "date", "extracted_at", F.when(F.lag("date").over(before).isNull(), 1).otherwise(0).alias("days"),
+        *[(F.coalesce(c, F.lit(0)) - F.coalesce(F.lag(c).over(before), F.lit(0))).alias(c) for c in measures],
+        *[(F.col(c).isNotNull().cast("int") - F.coalesce(F.lag(F.col(c).isNotNull().cast("int")).over(before), F.lit(0))).alias(f"{c}_held") for c in measures])
+
+    bulletins = clean_bulletins(boletim).where("date IS NOT NULL").select("date", normalise_state("state").alias("state"), "url").distinct()
+    sums = ["days", *measures, *[f"{c}_held" for c in measures]]
+    asked = bulletins.select("state", "date").distinct()
+    by_day = changes.unionByName(asked, allowMissingColumns=True).groupBy("state", "date").agg(
+        F.max("extracted_at").alias("extracted_at"), *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in sums])
+    so_far = Window.partitionBy("state").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    totals = by_day.select(F.col("state").alias("of_state"), F.col("date").alias("of_date"),
+                           F.max("extracted_at").over(so_far).alias("last_extracted_at"), *[F.sum(c).over(so_far).alias(c) for c in sums])
+    same_day = F.col("state").eqNullSafe(F.col("of_state")) & (F.col("date") == F.col("of_date"))
+    return bulletins.join(totals, same_day).select(
+        "date", "state", "url", "days", *[F.when(F.col(f"{c}_held") > 0, F.col(c)).alias(c) for c in measures], "last_extracted_at")
+
+
 def _over_table(fn):
     def run(spark: SparkSession, root: str) -> DataFrame:
         return fn(RawTables(spark, root).obito_cartorio)
@@ -291,3 +324,8 @@ registry_extraction_cadence_at = _over_table(registry_extraction_cadence)
 def registry_vs_case_deaths_at(spark: SparkSession, root: str) -> DataFrame:
     raw = RawTables(spark, root)
     return registry_vs_case_deaths(raw.obito_cartorio, raw.caso_full)
+
+
+def bulletin_registry_as_of_at(spark: SparkSession, root: str) -> DataFrame:
+    raw = RawTables(spark, root)
+    return bulletin_registry_as_of(raw.boletim, raw.obito_cartorio)
