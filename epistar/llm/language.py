@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from epistar.llm.common import documents_at, held_out, row_slices, text_bytes
 
+LETTERS_END = 0x34000  # no letter lies above; the last code point below is none either
 BINS = 1 << 17  # hashed three-letter sequences
 PATH_BYTES = 6 << 20  # text whose words are labelled together
 SWITCH_PENALTY = 12.0  # in log probability; a word or two of another language do not make a span
@@ -20,7 +21,7 @@ SCRIPTS = [
     (0x0000, "latin"), (0x0370, "greek"), (0x0400, "cyrillic"), (0x0530, "armenian"), (0x0590, "hebrew"),
     (0x0600, "arabic"), (0x0900, "indic"), (0x0E00, "thai"), (0x0E80, "other"), (0x10A0, "georgian"), (0x1100, "hangul"),
     (0x1200, "other"), (0x1E00, "latin"), (0x1F00, "greek"), (0x2000, "other"), (0x3040, "kana"), (0x3100, "han"),
-    (0xAC00, "hangul"), (0xD7B0, "other"), (0xF900, "han"), (0xFB00, "other"), (0x20000, "han"), (0x30000, "other"),
+    (0xAC00, "hangul"), (0xD7B0, "other"), (0xF900, "han"), (0xFB00, "other"), (0x20000, "han"), (0x34000, "other"),
 ]
 SCRIPT_NAMES = sorted({name for _, name in SCRIPTS})
 _STARTS = np.array([start for start, _ in SCRIPTS])
@@ -28,9 +29,9 @@ _SCRIPT_AT = np.array([SCRIPT_NAMES.index(name) for _, name in SCRIPTS])
 
 
 def _letters() -> np.ndarray:
-    """For each code point below 0x30000 its lower-case form if it is a letter, else 0."""
-    table = np.zeros(0x30000, np.uint32)
-    for point in range(0x30000):
+    """For each code point below ``LETTERS_END`` its lower-case form if it is a letter, else 0."""
+    table = np.zeros(LETTERS_END, np.uint32)
+    for point in range(LETTERS_END):
         char = chr(point)
         if char.isalpha():
             table[point] = ord(char.lower()[0])
@@ -44,7 +45,7 @@ def words_of(text: str, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray, np
     """
     points = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
     padded = np.zeros(len(points) + 2, np.uint32)
-    padded[1:-1] = letters[np.minimum(points, 0x2FFFF)]
+    padded[1:-1] = letters[np.minimum(points, LETTERS_END - 1)]
     at = np.flatnonzero(padded)
     if not len(at):
         return at, at, at

@@ -40,18 +40,25 @@ def share_budget(nodes: DataFrame, parents: list[str], name: str) -> DataFrame:
 
 
 def plan_mixture(leaves: DataFrame, weights: dict[str, dict[str, float]], share: float, max_epochs: int) -> DataFrame:
-    """The token budget of every leaf, from the ``tokens`` that each one holds."""
+    """The token budget of every leaf, from the ``tokens`` that each one holds.
+
+    A leaf without weight on any level supplies nothing, so it doesn't count as capacity of the branches above it.
+    """
+    def weight_of(level: str) -> Column:
+        weight = F.lit(1.0)
+        for value, w in weights.get(level, {}).items():
+            weight = F.when(F.col(level) == value, F.lit(float(w))).otherwise(weight)
+        return weight
+
     budget = leaves.agg((F.sum("tokens") * share).cast("double").alias("budget"))
+    for level in LEVELS:
+        leaves = leaves.where(weight_of(level) > 0)
     for depth, level in enumerate(LEVELS):
         path, parents = list(LEVELS[:depth + 1]), list(LEVELS[:depth])
-        given = weights.get(level, {})
-        weight = F.lit(1.0)
-        for value, w in given.items():
-            weight = F.when(F.col(level) == value, F.lit(float(w))).otherwise(weight)
         nodes = leaves.groupBy(*path).agg((F.sum("tokens") * max_epochs).cast("double").alias("capacity"))
         parent = budget.select(*parents, "budget")
         nodes = nodes.join(parent, parents) if parents else nodes.join(F.broadcast(parent), F.lit(True))
-        budget = share_budget(nodes.withColumn("weight", weight), parents, level)
+        budget = share_budget(nodes.withColumn("weight", weight_of(level)), parents, level)
     return budget.select(*LEVELS, "budget").join(leaves.select(*LEVELS, "tokens"), list(LEVELS))
 
 

@@ -85,7 +85,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
     room = F.greatest(F.char_length(text) - SPAN, F.lit(0)) + 1
     cuts = F.transform(F.sequence(F.lit(1), F.lit(CUTS)), lambda i: F.substring(
         text, (F.pmod(F.xxhash64(F.col(id_column), i), room) + 1).cast("int"), F.lit(SPAN)))
-    rows = docs.join(chosen, id_column).select(F.col(id_column).alias("id"), "quality", F.explode(F.array_distinct(cuts)).alias("cut")).toPandas()
+    rows = docs.select(id_column, text_column).join(chosen, id_column).select(F.col(id_column).alias("id"), "quality", F.explode(F.array_distinct(cuts)).alias("cut")).toPandas()
     rows = rows.sort_values(["id", "cut"])
     data = np.zeros((len(rows), SPAN), np.uint8)
     for row, cut in zip(data, rows["cut"]):

@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epistar.llm.common import documents_at, work_folder
+from epistar.sinks.files import path_exists
 
 # How the published rank files expect text to be split before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 KEYS = ["source", "lang", "tokenizer"]
+COUNTS_SQL = "source string, lang string, tokenizer string, documents long, tokens long"
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -61,10 +63,22 @@ def changes(before: DataFrame | None, after: DataFrame | None) -> DataFrame:
 
 
 def commit(ledger: str, batch_id: str, delta: DataFrame) -> None:
-    """Store the change of one batch.  Committing a batch again replaces it, so nothing counts twice."""
+    """Store the change of one batch.  Committing a batch again replaces it, so nothing counts twice.
+
+    Each attempt is one new file that appears when it is complete, and only a batch's latest attempt counts.  If one fails, the one before it stays.
+    """
     if not batch_id or not all(c.isalnum() or c in "-_." for c in batch_id):
         raise ValueError(f"a batch id has letters, digits, '-', '_' and '.' only: {batch_id!r}")
-    delta.coalesce(1).write.mode("overwrite").parquet(f"{ledger}/batch=b{batch_id}")
+    spark, attempt = delta.sparkSession, 1
+    if path_exists(spark, ledger):
+        attempt += _attempts(spark, ledger).where(F.col("batch") == f"b{batch_id}").agg(F.coalesce(F.max("attempt"), F.lit(0))).first()[0]
+    # The row without any documents shows an attempt that changes nothing.
+    nothing = spark.createDataFrame([(None, None, None, 0, 0)], COUNTS_SQL)
+    delta.select(*nothing.columns).unionByName(nothing).coalesce(1).write.mode("append").parquet(f"{ledger}/batch=b{batch_id}/attempt={attempt}")
+
+
+def _attempts(spark: SparkSession, ledger: str) -> DataFrame:
+    return spark.read.schema(f"{COUNTS_SQL}, batch string, attempt int").parquet(ledger)
 
 
 def totals(spark: SparkSession, ledger: str) -> DataFrame:
@@ -72,8 +86,10 @@ def totals(spark: SparkSession, ledger: str) -> DataFrame:
 
     Groups whose documents have all been deleted do not appear.
     """
+    rows = _attempts(spark, ledger)
+    latest = rows.groupBy("batch").agg(F.max("attempt").alias("attempt"))
     return (
-        spark.read.schema("source string, lang string, tokenizer string, documents long, tokens long").parquet(ledger)
+        rows.join(latest, ["batch", "attempt"], "left_semi")
         .groupBy(*KEYS).agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
         .where("documents != 0 OR tokens != 0")
     )

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -11,51 +10,62 @@ from pyspark.sql import functions as F
 TILE_VECTORS, TILE_QUERIES = 8192, 1024
 
 
-def best_by_threshold(vectors: np.ndarray, ids: np.ndarray, query: np.ndarray, own_id: int, k: int,
-                      lists: np.ndarray, step: int = 128) -> tuple[np.ndarray, np.ndarray]:
-    """The ``k`` best inner products of one query, read from one sorted list per dimension.
+def _highest(found: list[tuple[np.ndarray, ...]], k: int) -> tuple[np.ndarray, ...]:
+    """The ``k`` best of each query among ``(query, id, score)``; the smaller identifier wins a tie."""
+    query, ids, scores = (np.concatenate(c) for c in zip(*found))
+    order = np.lexsort((ids, -scores, query))
+    query = query[order]
+    place = np.arange(len(query)) - np.searchsorted(query, query)
+    order = order[place < k]
+    return query[place < k], ids[order], scores[order]
+
+
+def best_by_threshold(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, own_ids: np.ndarray, k: int,
+                      step: int = 16) -> tuple[tuple[np.ndarray, ...], int]:
+    """The ``k`` best inner products of each query, read from one sorted list per dimension.
 
-    ``lists[d]`` orders the vectors by their component ``d``.  All lists are read
-    from the end that helps the query, ``step`` entries at a time; each vector met
-    is scored in full.  What no list has shown yet scores at most the sum of the
-    last components read, so the search stops once the k-th result is above it.
+    All lists are read from both ends at once, as a query needs the high end of some and the low end of others, so what
+    is met serves every query and is scored in one product.  What no list has shown yet scores at most the sum of the last components read; a query
+    is done once its k-th result is above that.  Returns query numbers, identifiers and scores, and how many vectors were met.
     """
-    used = np.flatnonzero(query)
-    down = lists[used, ::-1]
-    walk = np.where((query[used] > 0)[:, None], down, lists[used])
-    seen = np.zeros(len(ids), bool)
-    seen[ids == own_id] = True
-    best, scores = np.zeros(0, np.int64), np.zeros(0, vectors.dtype)
-    depth = 0
-    while not seen.all():
-        new = walk[:, depth:depth + step].ravel() if len(used) else np.arange(len(ids))
-        new = np.flatnonzero(np.bincount(new, minlength=len(ids)).astype(bool) & ~seen)
-        if 4 * (np.count_nonzero(seen) + len(new)) > len(ids):
-            new = np.flatnonzero(~seen)  # with so many met, scoring the rest costs less than reading on
-        seen[new] = True
-        best, scores = np.append(best, new), np.append(scores, vectors[new] @ query)
-        order = np.lexsort((ids[best], -scores))[:k]
-        best, scores = best[order], scores[order]
-        depth = min(depth + step, len(ids))
-        step *= 2
-        if len(used) and len(best) == k and scores[-1] > vectors[walk[:, depth - 1], used] @ query[used]:
-            break
-    return ids[best], scores
+    lists, each = np.argsort(vectors, axis=0), np.arange(vectors.shape[1])
+    seen, depth, open_queries = np.zeros(len(ids), bool), 0, np.arange(len(queries))
+    best = (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, vectors.dtype))
+    lowest = -np.inf if vectors.dtype == np.float64 else np.iinfo(np.int64).min
+    while len(open_queries) and not seen.all():
+        end = min(depth + step, len(ids)) if len(each) else len(ids)
+        met = np.zeros(len(ids), bool)
+        met[lists[depth:end]] = met[lists[len(ids) - end:len(ids) - depth]] = True
+        new = np.flatnonzero(~seen & (met if len(each) else True))
+        seen[new], depth, step = True, end, 2 * step
+        found = [best]
+        for some in np.array_split(open_queries, -(-len(open_queries) // 256)) if len(new) else ():
+            scores = queries[some] @ vectors[new].T
+            scores[own_ids[some][:, None] == ids[new]] = lowest
+            least = np.partition(scores, -k, axis=1)[:, -k] if len(new) > k else np.full(len(some), lowest)
+            row, column = np.nonzero((scores >= least[:, None]) & (scores > lowest))
+            found.append((some[row], ids[new][column], scores[row, column]))
+        best = _highest(found, k)
+        if len(each):
+            asked = queries[open_queries]
+            bound = np.maximum(asked, 0) @ vectors[lists[len(ids) - end, each], each] + np.minimum(asked, 0) @ vectors[lists[end - 1, each], each]
+            first = np.searchsorted(best[0], open_queries)
+            full = np.searchsorted(best[0], open_queries, "right") - first == k
+            kth = best[2][np.minimum(first + k - 1, max(0, len(best[2]) - 1))] if len(best[2]) else np.full(len(open_queries), lowest)
+            open_queries = open_queries[~(full & (kth > bound))]
+    return best, int(seen.sum())
 
 
 def _search_tile(k: int):
     def search(candidates: pa.Table, queries: pa.Table) -> pa.Table:
-        found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+        columns = [np.zeros(0, np.int64)] * 3
         if candidates.num_rows and queries.num_rows:
-            ids = candidates["vec_id"].to_numpy()
-            matrix, asked = (np.array(t["vector"].to_pylist(), np.int64).reshape(t.num_rows, -1) for t in (candidates, queries))
+            ids, own_ids = candidates["vec_id"].to_numpy(), queries["vec_id"].to_numpy()
+            matrix, asked = (t["vector"].combine_chunks().flatten().to_numpy().reshape(t.num_rows, -1) for t in (candidates, queries))
             if float(np.abs(matrix).max(initial=0)) * float(np.abs(asked).max(initial=0)) * max(1, matrix.shape[1]) < 2 ** 53:
                 matrix, asked = matrix.astype(np.float64), asked.astype(np.float64)  # whole numbers stay exact
-            lists = np.argsort(matrix, axis=0).T
-            for query_id, query in zip(queries["vec_id"].to_numpy(), asked):
-                best, scores = best_by_threshold(matrix, ids, query, query_id, k, lists)
-                found.append((np.full(len(best), query_id), best, scores.astype(np.int64)))
-        columns = [np.concatenate(c) if found else np.zeros(0, np.int64) for c in (zip(*found) if found else [[], [], []])]
+            (query, found, scores), _ = best_by_threshold(matrix, ids, asked, own_ids, k)
+            columns = [own_ids[query], found, scores.astype(np.int64)]
         return pa.table([pa.array(c, pa.int64()) for c in columns], ["query_id", "vec_id", "score"])
 
     return search
@@ -71,13 +81,13 @@ def exact_top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, id_column: s
     identifier; each pair of tiles runs the threshold algorithm and passes on at
     most ``k`` rows for each query.
 
-    Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.  Vectors that are
+    Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.  Rows without an identifier and vectors that are
     null, or hold a null or a component that is not finite, take no part, neither as query nor
     as result; only vectors of equal length are compared.
     """
     def whole(df: DataFrame) -> DataFrame:
         vector = F.col(vector_column)
-        usable = vector.isNotNull() & F.forall(vector, lambda x: F.coalesce(
+        usable = F.col(id_column).isNotNull() & vector.isNotNull() & F.forall(vector, lambda x: F.coalesce(
             ~F.isnan(x.cast("double")) & (F.abs(x.cast("double")) < float("inf")), F.lit(False)))
         return df.where(usable).select(
             F.col(id_column).cast("long").alias("vec_id"),

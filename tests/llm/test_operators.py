@@ -24,7 +24,7 @@ from epistar.llm.stretches import _by_document
 from epistar.llm.substring_dedup import remove_repeated_passages
 from epistar.llm.suffix_dedup import _sort_out, _stretches, _texts, remove_repeated_bytes, suffix_order
 from epistar.llm.token_counts import SPLIT_PATTERN, changes, commit, count_tokens, read_ranks, totals
-from epistar.llm.vector_search import exact_top_k
+from epistar.llm.vector_search import best_by_threshold, exact_top_k
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 # The extra columns carry names that the operators use themselves.
@@ -226,7 +226,15 @@ def test_token_ledger(spark, docs, scratch):
     old = counts.where("source = 's1'")
     revised = old.withColumn("tokens", F.col("tokens") + 5).withColumn("source", F.lit("s9"))
     commit(scratch, "2", changes(old, revised))
-    assert sums(totals(spark, scratch)) == direct(counts.where("source != 's1'").unionByName(revised))
+    want = direct(counts.where("source != 's1'").unionByName(revised))
+    assert sums(totals(spark, scratch)) == want
+    failing = changes(None, counts).withColumn("tokens", F.raise_error(F.lit("the store is away")).cast("long"))
+    with pytest.raises(Exception, match="the store is away"):
+        commit(scratch, "1", failing)
+    assert sums(totals(spark, scratch)) == want
+    commit(scratch, "1", changes(None, counts.where("false")))
+    commit(scratch, "2", changes(None, counts.where("false")))
+    assert totals(spark, scratch).count() == 0
 
 
 def test_quality_and_language_on_held_out_rows(spark):
@@ -264,6 +272,47 @@ def test_mixture_follows_weights_and_shortages(spark):
     assert got["de"] == 600 and abs(got["en"] - 900) <= 4
 
 
+def test_search_stops_early_on_skewed_vectors():
+    rng = np.random.default_rng(2)
+    vectors = np.floor(rng.normal(0, 3, (5000, 8)))
+    vectors[:60] *= 40  # few long vectors, which hold all the best scores
+    ids = rng.permutation(5000)
+    queries = np.concatenate([vectors[100:150], np.zeros((1, 8))])
+    own = np.append(ids[100:150], -1)
+    (query, found, scores), met = best_by_threshold(vectors, ids, queries[:50], own[:50], 5)
+    assert met < 1500
+    for asked, stops in ((queries[:50], True), (queries, False)):
+        (query, found, scores), met = best_by_threshold(vectors, ids, asked, own[:len(asked)], 5)
+        assert (met < len(ids)) == stops
+        for i, q in enumerate(asked):
+            want = sorted((-int(s), int(v)) for s, v in zip(vectors @ q, ids) if v != own[i])[:5]
+            assert [(-int(s), int(v)) for s, v in zip(scores[query == i], found[query == i])] == want
+
+
+def test_vectors_without_identifier_take_no_part(spark):
+    table = spark.createDataFrame([(1, [1.0]), (2, [2.0]), (None, [9.0]), (3, [])], "vec_id long, embedding array<double>")
+    assert [tuple(r)[:3] for r in exact_top_k(table, table, k=5).orderBy("query_id").collect()] == [(1, 1, 2), (2, 1, 1)]
+
+
+def test_branches_without_weight_leave_their_share_to_others(spark):
+    rows = [(i, "word " * 40, ("en", "de")[i % 2], f"s{i % 4}") for i in range(2000)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    # English has sources s0 and s2; without s0 it holds 500 documents, and German makes up for the rest.
+    weights = {"lang": {"en": 3.0, "de": 1.0}, "source": {"s0": 0.0}}
+    taken = {r.lang: r.n for r in mix_to_weights(table, weights, share=0.5).groupBy("lang").agg(F.sum("mix_copies").alias("n")).collect()}
+    assert taken["en"] == 500 and abs(taken["de"] - 500) <= 4
+
+
+def test_rare_han_characters_are_letters(spark):
+    table = spark.createDataFrame([(1, "\U00030010\U00030011 \U00031350", "zh"), (2, "\U0001F600", "en")], "doc_id long, text string, lang string")
+    assert {r.doc_id: r.lang_pred for r in identify_languages(table, learn_languages(table)).collect()} == {1: "zh", 2: "und"}
+
+
+def test_documents_may_have_a_column_named_quality(spark):
+    table = spark.createDataFrame([(i, "good text " * (i % 5), i % 2) for i in range(40)], "doc_id long, text string, quality int")
+    assert score_quality(table, learn_quality(table, table.select("doc_id", "quality"))).count() == 40
+
+
 def test_empty_tables(spark, docs):
     none = docs.where("false")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
