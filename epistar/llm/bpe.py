@@ -1,4 +1,8 @@
-"""Byte-level BPE encoding and decoding with merges folded by Spark."""
+"""Byte-level BPE encoding and decoding.
+
+The merges of the most frequent words are folded by Spark's array functions, once for the whole corpus.  Their ids go
+to all executors as a table of bounded size; what it lacks is merged where it occurs.
+"""
 
 from __future__ import annotations
 
@@ -7,6 +11,7 @@ import heapq
 import json
 import os
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,12 +19,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epistar.llm.common import documents_at, row_slices, text_bytes
+from epistar.llm.common import checkpointed, documents_at, row_slices, text_bytes
 from epistar.llm.token_counts import SPLIT_PATTERN, read_ranks
 
-BATCH_BYTES = 16 << 20  # text whose distinct words are merged together
+SAMPLE_DOCS = 20_000  # about so many documents choose the frequent words
+FREQUENT_WORDS = 50_000  # words in the table that all executors hold
+FOLDED_BYTES = 32  # longer words are never in it, as the fold's cost grows with the square of their length
+HELD_WORDS = 200_000  # words whose ids a task remembers
+SLICE_BYTES = 4 << 20  # text whose results are passed on together
 RANK_SLOTS = 16384
-FOLDED_BYTES = 32  # longer words are merged with a heap, as the fold's cost grows with the square of their length
 
 
 def rank_lookup(ranks: dict[bytes, int]) -> Column:
@@ -52,7 +60,7 @@ def merged_ids(word: Column, lookup: Column) -> Column:
 
 
 def merge_long(word: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """The same token ids as ``merged_ids`` gives, in near-linear time.
+    """The same token ids as ``merged_ids`` gives, in near-linear time, also for very long words.
 
     A heap holds the neighbours that have a rank, the lowest first and of equals the leftmost; an entry whose
     neighbours have changed since is passed over.
@@ -84,91 +92,92 @@ def merge_long(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     return out
 
 
-def _words(batches: Iterator[pa.RecordBatch], stretch_bytes: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
-    """For each stretch of documents: their distinct words, and every text as positions in that list.
+def frequent_words(texts: DataFrame, lookup: Column) -> dict[str, list[int]]:
+    """The token ids of the words that are most frequent in a sample of ``texts``, folded by Spark.
 
-    A long word is empty in the list and stands among the ``long`` ones.
+    Which words the sample brings up decides nothing but the time that encoding takes.
     """
-    import regex
-
-    split = regex.compile(SPLIT_PATTERN).findall
-    for batch in batches:
-        text = batch.column("text")
-        _, offsets = text_bytes(text)
-        for first, end in row_slices(offsets, stretch_bytes):
-            index: dict[str, int] = {}
-            place, ends = [], [0]
-            for value in text.slice(first, end - first):
-                words = split(value.as_py() or "")
-                place.append(np.fromiter((index.setdefault(w, len(index)) for w in words), np.int32, len(words)))
-                ends.append(ends[-1] + len(words))
-            coded = [w.encode() for w in index]
-            row = {
-                "ids": [batch.column("doc_id").slice(first, end - first).to_pylist()], "ends": [ends[1:]],
-                "places": [np.concatenate(place).tobytes()], "words": [[w.decode("latin-1") if len(w) <= FOLDED_BYTES else "" for w in coded]],
-                "long": [[w for w in coded if len(w) > FOLDED_BYTES]],
-            }
-            yield pa.RecordBatch.from_pydict(row, schema=pa.schema([
-                ("ids", pa.list_(pa.int64())), ("ends", pa.list_(pa.int64())), ("places", pa.binary()), ("words", pa.list_(pa.string())),
-                ("long", pa.list_(pa.binary()))]))
-
-
-def encode_documents(docs: DataFrame, rank_file: str, id_column: str = "doc_id", text_column: str = "text",
-                     with_ids: bool = True, stretch_bytes: int = BATCH_BYTES) -> DataFrame:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        import regex
+
+        split = regex.compile(SPLIT_PATTERN).findall
+        for batch in batches:
+            words = Counter(w for text in batch.column("text") for w in split(text.as_py() or ""))
+            yield pa.RecordBatch.from_arrays([pa.array(words.keys(), pa.string()), pa.array(words.values(), pa.int64())], ["word", "n"])
+
+    sample = texts.sample(min(1.0, SAMPLE_DOCS / max(1, texts.count())), seed=1)
+    words = sample.mapInArrow(count, "word string, n long").where(F.octet_length("word") <= FOLDED_BYTES).groupBy("word").agg(F.sum("n").alias("n"))
+    words = checkpointed(words.where("n > 1").orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS)).repartition(texts.sparkSession.sparkContext.defaultParallelism)
+    # Bytes become the characters U+0000 to U+00FF.
+    folded = words.select("word", merged_ids(F.decode(F.encode("word", "UTF-8"), "ISO-8859-1"), lookup).alias("ids")).toArrow()
+    return dict(zip(folded["word"].to_pylist(), folded["ids"].to_pylist()))
+
+
+class WordIds(dict):
+    """The place of each word in the lists ``sizes``, ``ids`` (as text) and ``decoded``; a new word is merged when it is first asked for."""
+
+    def __init__(self, frequent: dict[str, list[int]], ranks: dict[bytes, int]):
+        self.ranks, self.pieces = ranks, {rank: piece for piece, rank in ranks.items()}
+        self.sizes: list[int] = []
+        self.ids: list[str] = []
+        self.decoded: list[bytes] = []
+        for word, ids in frequent.items():
+            self.add(word, ids)
+        self.frequent = len(self)
+
+    def add(self, word: str, ids: list[int]) -> int:
+        self[word] = place = len(self.sizes)
+        self.sizes.append(len(ids))
+        self.ids.append(",".join(map(str, ids)))
+        self.decoded.append(b"".join(map(self.pieces.__getitem__, ids)))
+        return place
+
+    def __missing__(self, word: str) -> int:
+        return self.add(word, merge_long(word.encode(), self.ranks))
+
+    def forget(self) -> None:
+        """Keep the frequent words only."""
+        for word in list(self)[self.frequent:]:
+            del self[word]
+        for values in (self.sizes, self.ids, self.decoded):
+            del values[self.frequent:]
+
+
+def encode_documents(docs: DataFrame, rank_file: str, id_column: str = "doc_id", text_column: str = "text", with_ids: bool = True) -> DataFrame:
     """Encode every whole text with a byte-level BPE vocabulary, and decode it again.
 
-    Texts are split by the vocabulary's pattern.  A stretch of documents sends each
-    distinct word once through the merges, which are a fold of Spark's array functions
-    over the word's bytes, or a heap if it has more than ``FOLDED_BYTES``; the documents then take their ids from that list, without a shuffle.
+    Texts are split by the vocabulary's pattern, and each distinct word is merged on its own.  For the ``FREQUENT_WORDS`` most frequent
+    ones a fold of Spark's array functions does this once; a task merges the others when it meets them, with a heap.  No text is shuffled.
 
     Returns ``doc_id``, ``n_tokens``, ``ids_sha256`` (of the decimal ids joined by commas),
     ``decoded_sha256`` (of the bytes that the ids decode to) and, if asked for, ``ids``.
-    A null or empty text has no tokens.  Special tokens are ordinary text.
+    A null or empty text has no tokens.  Special tokens are ordinary text.  Repeated rows are encoded each time.
     """
     ranks = read_ranks(rank_file)
-    pieces = docs.sparkSession.sparkContext.broadcast({rank: token for token, rank in ranks.items()})
-    lookup = rank_lookup(ranks)
-    fields = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string" + ", ids array<int>" * with_ids
+    rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
+    known = docs.sparkSession.sparkContext.broadcast((frequent_words(rows.select("text"), rank_lookup(ranks)), ranks))
+    names = ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", *["ids"] * with_ids]
+    kinds = [pa.int64(), pa.int64(), pa.string(), pa.string(), *[pa.list_(pa.int32())] * with_ids]
 
-    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = pieces.value
-        ranks = {piece: rank for rank, piece in token.items()}
-        for batch in batches:
-            for row in range(batch.num_rows):
-                words = batch.column("encoded")[row].values
-                bounds, flat = words.offsets.to_numpy(), words.values.to_numpy()
-                coded = [flat[a:b] for a, b in zip(bounds, bounds[1:])]
-                if long := batch.column("long")[row].as_py():
-                    for place, word in zip(np.flatnonzero(np.diff(bounds) == 0), long):
-                        coded[place] = np.array(merge_long(word, ranks), np.int32)
-                    flat, bounds = np.concatenate(coded), np.cumsum([0, *map(len, coded)])
-                text = np.array([",".join(map(str, c)) for c in coded] + [""], object)
-                decoded = np.array([b"".join(map(token.__getitem__, c.tolist())) for c in coded] + [b""], object)
-                sizes = np.diff(bounds)
-                places = np.frombuffer(batch.column("places")[row].as_py(), np.int32)
-
-                def taken(own: np.ndarray) -> np.ndarray:
-                    before = np.cumsum(sizes[own]) - sizes[own]
-                    return flat[np.repeat(bounds[own] - before, sizes[own]) + np.arange(sizes[own].sum())]
-
-                out, start = [], 0
-                ids = batch.column("ids")[row].as_py()
-                for doc_id, end in zip(ids, batch.column("ends")[row].as_py()):
-                    own = places[start:end]
-                    start = end
-                    out.append((doc_id, int(sizes[own].sum()), hashlib.sha256(",".join(text[own]).encode()).hexdigest(),
-                                hashlib.sha256(b"".join(decoded[own])).hexdigest(),
-                                *([taken(own)] if with_ids else [])))
-                names = ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "ids"]
-                kinds = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.list_(pa.int32())]
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), kinds)], names[:4 + with_ids])
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        import regex
 
-    rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-    words = rows.mapInArrow(lambda batches: _words(batches, stretch_bytes),
-                            "ids array<long>, ends array<long>, places binary, words array<string>, long array<binary>")
-    encoded = F.transform("words", lambda w: F.when(w == "", F.array().cast("array<int>")).otherwise(merged_ids(w, lookup)))
-    coded = words.select("ids", "ends", "places", "long", encoded.alias("encoded"))
-    return coded.mapInArrow(assemble, fields)
+        split, places = regex.compile(SPLIT_PATTERN).findall, WordIds(*known.value)
+        for batch in batches:
+            text = batch.column("text")
+            for first, end in row_slices(text_bytes(text)[1], SLICE_BYTES):
+                out = []
+                for doc_id, value in zip(batch.column("doc_id").slice(first, end - first).to_pylist(), text.slice(first, end - first)):
+                    own = list(map(places.__getitem__, split(value.as_py() or "")))
+                    ids = ",".join(map(places.ids.__getitem__, own))
+                    decoded = b"".join(map(places.decoded.__getitem__, own))
+                    out.append((doc_id, sum(map(places.sizes.__getitem__, own)), hashlib.sha256(ids.encode()).hexdigest(),
+                                hashlib.sha256(decoded).hexdigest(), *([np.fromstring(ids, np.int32, sep=",") if ids else []] if with_ids else [])))
+                    if len(places) > HELD_WORDS:
+                        places.forget()
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), kinds)], names)
+
+    return rows.mapInArrow(encode, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string" + ", ids array<int>" * with_ids)
 
 
 def encoded_documents_at(spark: SparkSession, root: str, rank_file: str | None = None) -> DataFrame:

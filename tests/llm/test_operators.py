@@ -13,7 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from epistar.llm.bpe import encode_documents, merge_long
+from epistar.llm.bpe import WordIds, encode_documents, frequent_words, merge_long, rank_lookup
 from epistar.llm.components import connected
 from epistar.llm.exact_dedup import exact_dedup
 from epistar.llm.language import identify_languages, learn_languages
@@ -109,6 +109,18 @@ def test_repeated_bytes(docs, texts):
         assert (row.n_bytes, row.n_removed, row.n_spans) == (len(gone), sum(gone), len(re.findall(b"\1+", bytes(gone))))
 
 
+def test_frequent_and_rare_words_get_the_same_ids(spark, docs):
+    ranks = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    frequent = frequent_words(docs.select("text"), rank_lookup(ranks))
+    assert len(frequent) > 200 and any(len(ids) > 2 for ids in frequent.values())
+    assert all(merge_long(word.encode(), ranks) == ids for word, ids in frequent.items())
+    words = WordIds({"a": [ranks[b"a"]]}, ranks)
+    place = words["naïve"]
+    assert words.decoded[place] == "naïve".encode() and len(words) == 2
+    words.forget()
+    assert list(words) == ["a"] and words["b"] == 1 and words.ids[1] == str(ranks[b"b"])
+
+
 def test_a_footer_in_very_many_documents_is_spread(spark):
     rng = random.Random(9)
     noise = lambda n: "".join(rng.choices("abcdefgh ", k=n))
