@@ -107,9 +107,10 @@ def frequent_words(texts: DataFrame, lookup: Column) -> dict[str, list[int]]:
 
     sample = texts.sample(min(1.0, SAMPLE_DOCS / max(1, texts.count())), seed=1)
     words = sample.mapInArrow(count, "word string, n long").where(F.octet_length("word") <= FOLDED_BYTES).groupBy("word").agg(F.sum("n").alias("n"))
-    words = checkpointed(words.where("n > 1").orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS)).repartition(texts.sparkSession.sparkContext.defaultParallelism)
-    # Bytes become the characters U+0000 to U+00FF.
-    folded = words.select("word", merged_ids(F.decode(F.encode("word", "UTF-8"), "ISO-8859-1"), lookup).alias("ids")).toArrow()
+    words = words.where("n > 1").orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).repartition(texts.sparkSession.sparkContext.defaultParallelism)
+    # Bytes become the characters U+0000 to U+00FF.  The fold over one element keeps the rank map in the plan once.
+    ids = F.aggregate(F.array(lookup), F.lit(None).cast("array<int>"), lambda _, ranks: merged_ids(F.decode(F.encode("word", "UTF-8"), "ISO-8859-1"), ranks))
+    folded = checkpointed(words).select("word", ids.alias("ids")).toArrow()
     return dict(zip(folded["word"].to_pylist(), folded["ids"].to_pylist()))
 
 
