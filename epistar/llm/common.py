@@ -47,28 +47,25 @@ def documents_at(spark: SparkSession, root: str) -> DataFrame:
 
 
 def numbered(docs: DataFrame, id_column: str, text_column: str) -> tuple[DataFrame, int, int | None]:
-    """The ``doc_id`` and ``text`` of every row, how many there are, and the largest identifier if some rows have none.
+    """Every row with a number of its own, how many there are, and the largest identifier if numbers and identifiers differ.
 
-    Rows without an identifier get numbers above all others, which are stored so that they never change.
+    The rows have ``doc_id`` (the number), ``own_id`` (the identifier) and ``text``.  Where each row has an identifier of its
+    own, that is its number.  Otherwise the rows are stored with new numbers, so that these never change, and rows without an
+    identifier get an ``own_id`` above all others.
     """
-    rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-    count, known, top = rows.agg(F.count("*"), F.count("doc_id"), F.max("doc_id")).first()
-    if known == count:
+    own = F.col(id_column).cast("long")
+    rows = docs.select(own.alias("doc_id"), own.alias("own_id"), F.col(text_column).alias("text"))
+    sizes = rows.groupBy("doc_id").agg(F.count("*").alias("size"))
+    count, different, top = sizes.agg(F.coalesce(F.sum("size"), F.lit(0)), F.count("doc_id"), F.max("doc_id")).first()
+    if different == count:
         return rows, count, None
     top = -1 if top is None else top
-    nameless = checkpointed(rows.where("doc_id IS NULL").select(
-        "text", F.spark_partition_id().alias("part"), F.monotonically_increasing_id().bitwiseAND(2 ** 33 - 1).alias("place")))
-    starts, start = [], top + 1
-    for part, size in nameless.groupBy("part").count().orderBy("part").collect():
-        starts.append((part, start))
-        start += size
-    starts = docs.sparkSession.createDataFrame(starts, "part int, start long")
-    named = nameless.join(F.broadcast(starts), "part").select((F.col("start") + F.col("place")).alias("doc_id"), "text")
-    return rows.where("doc_id IS NOT NULL").unionByName(named), count, top
+    stored = checkpointed(rows.select(F.monotonically_increasing_id().alias("doc_id"), "own_id", "text"))
+    return stored.withColumn("own_id", F.coalesce("own_id", F.col("doc_id") + F.lit(top + 1))), count, top
 
 
 def without_numbers(result: DataFrame, top: int | None) -> DataFrame:
-    """Take back the numbers that ``numbered`` gave to rows without an identifier."""
+    """Take back the identifiers that ``numbered`` gave to rows without one."""
     return result if top is None else result.withColumn("doc_id", F.when(F.col("doc_id") <= top, F.col("doc_id")))
 
 

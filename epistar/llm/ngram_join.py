@@ -152,8 +152,8 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 75, id_column:
 
     Equal sets are compared once.  Returns ``doc_id``, ``n_shingles`` and ``component_id``, the smallest identifier that links
     reach.  A text without words, or null, has no n-grams and stays alone; one with fewer words than ``n`` has
-    one n-gram, all its words.  Letters A-Z count as lower case.  Rows without an identifier are compared too; a group of
-    such rows alone is named by a number above all identifiers.
+    one n-gram, all its words.  Letters A-Z count as lower case.  Rows that share an identifier or have none are compared like
+    any others; a group of rows without one is named by a number above all identifiers.
     """
     rows, count, top = numbered(docs, id_column, text_column)
     parts = max(8, -(-count // PART_DOCS))
@@ -207,9 +207,17 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 75, id_column:
     work = members.join(tiles, ["component", "block"]).select("doc_id", "tile", "side").join(sets.select("doc_id", "size", "grams"), "doc_id")
     groups = connected(work.groupBy("tile").applyInArrow(_linker(percent), "a long, b long"))
 
-    first = facts.join(firsts.select(*same_set, "first_id"), same_set, "left")
-    return without_numbers(first.join(groups.withColumnRenamed("id", "first_id"), "first_id", "left").select(
-        "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component", "first_id", "doc_id").alias("component_id")), top)
+    named = firsts.select(*same_set, "first_id").join(groups.withColumnRenamed("id", "first_id"), "first_id", "left").select(
+        *same_set, F.coalesce("component", "first_id").alias("component_id"))
+    if top is not None:
+        # The numbers of the rows have done their work; a group is named by its smallest identifier.
+        facts = facts.join(rows.select("doc_id", "own_id"), "doc_id").withColumn("doc_id", F.col("own_id"))
+        least = facts.where("size > 0").groupBy(*same_set).agg(F.min("own_id").alias("own_id"))
+        named = named.join(least, same_set)
+        named = named.join(named.groupBy("component_id").agg(F.min("own_id").alias("least")), "component_id").select(
+            *same_set, F.col("least").alias("component_id"))
+    return without_numbers(facts.join(named, same_set, "left").select(
+        "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")), top)
 
 
 def similar_documents_at(spark: SparkSession, root: str) -> DataFrame:

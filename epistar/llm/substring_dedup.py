@@ -23,7 +23,7 @@ def _blocks(length: int, parts: int):
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Cut every document into reference blocks."""
         for batch in batches:
-            ids = batch.column("doc_id").to_numpy()
+            ids, own_ids = batch.column("doc_id").to_numpy(), batch.column("own_id").to_numpy()
             data, offsets = text_bytes(batch.column("text"))
             rows = []
             for first, end in row_slices(offsets, CHUNK_BYTES):
@@ -33,7 +33,8 @@ def _blocks(length: int, parts: int):
                 rows.append(blocks)
             if rows:
                 rows = np.concatenate(rows)
-                yield to_batch(list(deal(int(ids[0]), ids[rows[:, 0]], rows[:, 1:3], rows[:, 3], rows[:, 3:5], parts)), DEALT)
+                yield to_batch(list(deal(int(ids[0]), ids[rows[:, 0]], rows[:, 1:3], rows[:, 3],
+                                         np.column_stack([rows[:, 3:5], own_ids[rows[:, 0]]]), parts)), DEALT)
 
     return index
 
@@ -47,17 +48,17 @@ def _factors(length: int):
         """
         ids, row = unpack(table, "ids")
         places, _ = unpack(table, "places", 2)
-        keys, _ = unpack(table, "data", 2)
-        ids = ids[:, 0]
-        order = np.lexsort((ids, keys[:, 1], keys[:, 0]))
-        key = keys[order]
+        keys, _ = unpack(table, "data", 3)
+        ids, own_ids = ids[:, 0], keys[:, 2]
+        order = np.lexsort((own_ids, keys[:, 1], keys[:, 0]))
+        key = keys[order, :2]
         new_block = np.append(True, (key[1:] != key[:-1]).any(1))
         new_mark = np.append(True, key[1:, 0] != key[:-1, 0])
         earliest, mark = np.zeros(len(ids), np.int64), np.zeros(len(ids), np.int64)
-        earliest[order] = ids[order][np.flatnonzero(new_block)][np.cumsum(new_block) - 1]
+        earliest[order] = own_ids[order][np.flatnonzero(new_block)][np.cumsum(new_block) - 1]
         mark[order] = np.cumsum(new_mark) - 1
         blocks = np.bincount(mark[order], new_block)
-        factor = earliest < ids
+        factor = earliest < own_ids
         look = ~factor & (blocks[mark] > 1)
         use = factor | look
         return found(table, row[use], ids[use], np.column_stack([places, look])[use])
@@ -69,7 +70,7 @@ def _windows(length: int, parts: int):
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Hash the single windows of the blocks in which a factor may begin or end."""
         for batch in batches:
-            ids, out = batch.column("doc_id").to_numpy(), []
+            ids, own_ids, out = batch.column("doc_id").to_numpy(), batch.column("own_id").to_numpy(), []
             data, offsets = text_bytes(batch.column("text"))
             for i, doc_id in enumerate(ids):
                 own = data[offsets[i]:offsets[i + 1]]
@@ -78,10 +79,11 @@ def _windows(length: int, parts: int):
                 blocks = blocks[(blocks[:, 2] == 1) & (blocks[:, 0] + blocks[:, 1] + length - 1 <= len(words))]
                 ends = np.cumsum(blocks[:, 1])
                 at = np.repeat(blocks[:, 0] - ends + blocks[:, 1], blocks[:, 1]) + np.arange(ends[-1] if len(ends) else 0)
-                out.append((np.full(len(at), doc_id), at, Sums(words).hashes(at, at + length).view(np.int64)))
+                keys = Sums(words).hashes(at, at + length).view(np.int64)
+                out.append((np.full(len(at), doc_id), at, keys, np.full(len(at), own_ids[i])))
             if out:
-                docs, at, keys = map(np.concatenate, zip(*out))
-                yield to_batch(list(deal(int(ids[0]), docs, at, keys, keys, parts)), DEALT)
+                docs, at, keys, own = map(np.concatenate, zip(*out))
+                yield to_batch(list(deal(int(ids[0]), docs, at, keys, np.column_stack([keys, own]), parts)), DEALT)
 
     return look
 
@@ -89,13 +91,13 @@ def _windows(length: int, parts: int):
 def _boundaries(length: int):
     def compare(table: pa.Table) -> pa.Table:
         """The windows that an earlier document holds too."""
-        (ids, row), (at, _), (keys, _) = (unpack(table, name) for name in ("ids", "places", "data"))
-        ids, at, keys = ids[:, 0], at[:, 0], keys[:, 0]
-        order = np.lexsort((ids, keys))
+        (ids, row), (at, _), (data, _) = unpack(table, "ids"), unpack(table, "places"), unpack(table, "data", 2)
+        ids, at, keys, own_ids = ids[:, 0], at[:, 0], data[:, 0], data[:, 1]
+        order = np.lexsort((own_ids, keys))
         fresh = np.append(True, keys[order][1:] != keys[order][:-1])
         earliest = np.zeros(len(ids), np.int64)
-        earliest[order] = ids[order][np.flatnonzero(fresh)][np.cumsum(fresh) - 1]
-        use = earliest < ids
+        earliest[order] = own_ids[order][np.flatnonzero(fresh)][np.cumsum(fresh) - 1]
+        use = earliest < own_ids
         return found(table, row[use], ids[use], np.column_stack([at, at + length])[use])
 
     return compare
@@ -130,7 +132,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50, id_column: str =
 
     Returns ``doc_id``, ``n_words``, ``n_removed``, ``kept_sha256`` and ``kept_text``, the remaining words joined by one
     space.  Words are runs without white space, compared as they are.  A null text has no words.
-    Identifiers should be unique; rows that share one are not removed for each other's sake.
+    Rows that share an identifier are documents of their own; neither loses words for the other's sake.
     Rows without one come after all others.
     """
     rows, count, top = numbered(docs, id_column, text_column)
@@ -146,7 +148,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50, id_column: str =
     windows = rows.join(matched, "doc_id").mapInArrow(_windows(length, parts), DEALT_SQL)
     partial = by_document(windows.groupBy("part").applyInArrow(_boundaries(length), FOUND_SQL), 2)
     spans = with_spans(rows, matched.mapInArrow(whole_factors, "doc_id long, places binary"), partial)
-    return without_numbers(spans.select("doc_id", "text", "spans").mapInArrow(
+    return without_numbers(spans.select(F.col("own_id").alias("doc_id"), "text", "spans").mapInArrow(
         _cut, "doc_id long, n_words long, n_removed long, kept_sha256 string, kept_text string"), top)
 
 

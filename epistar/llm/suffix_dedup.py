@@ -281,8 +281,8 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 200, id_column: str = "
     by their hashes, which are spread over all tasks.
 
     Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (unbroken runs of removed bytes), ``kept_sha256`` and
-    ``kept`` (the remaining bytes, which need not be valid UTF-8).  A null text is empty.  Identifiers should be
-    unique; rows that share one are cut at the same places.  Rows without one are compared like any others.
+    ``kept`` (the remaining bytes, which need not be valid UTF-8).  A null text is empty.  Every row
+    counts as a document of its own, also where rows share an identifier or have none.
     """
     rows, count, top = numbered(docs, id_column, text_column)
     parts = max(8, -(-count // PART_DOCS))
@@ -297,7 +297,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 200, id_column: str = "
     texts = rows.join(sorted_out, "doc_id").mapInArrow(_texts(length, parts), DEALT_SQL)
     partial = by_document(texts.groupBy("part").applyInArrow(_suffix_arrays(length, parts), FOUND_SQL), 2)
     spans = with_spans(rows, sorted_out.mapInArrow(whole, "doc_id long, places binary"), partial)
-    return without_numbers(spans.select("doc_id", "text", "spans").mapInArrow(
+    return without_numbers(spans.select(F.col("own_id").alias("doc_id"), "text", "spans").mapInArrow(
         _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"), top)
 
 

@@ -185,6 +185,22 @@ def test_documents_without_an_identifier(spark):
     assert doc_id is None and component > 8 and size == 2
 
 
+def test_rows_that_share_an_identifier_are_documents_of_their_own(spark):
+    rng = random.Random(4)
+    one, two, three, four = (" ".join("".join(rng.choices("abcde", k=6)) for _ in range(60)) for _ in range(4))
+    near = two.rsplit(" ", 1)[0] + " end"
+    rows = [(5, one), (5, two), (5, f"{three} {three}"), (7, one), (7, one), (6, near), (9, near), (9, four)]
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    found = lambda df, column: Counter(map(tuple, df.select("doc_id", column).collect()))
+    assert found(remove_repeated_passages(table), "n_removed") == {(5, 0): 3, (7, 60): 2, (6, 59): 1, (9, 60): 1, (9, 0): 1}
+    starts = Counter(t[i:i + 200] for _, t in rows for i in range(len(t) - 199))
+    gone = lambda t: len({k for i in range(len(t) - 199) if starts[t[i:i + 200]] > 1 for k in range(i, i + 200)})
+    assert found(remove_repeated_bytes(table), "n_removed") == Counter((i, gone(t)) for i, t in rows)
+    assert gone(four) == 0 < gone(near) < len(near) + 1
+    # The third text with identifier 5 is linked with nothing, and so is the last one.
+    assert found(similar_documents(table), "component_id") == {(5, 5): 3, (7, 5): 2, (6, 5): 1, (9, 5): 1, (9, 9): 1}
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(1, 60).select(F.col("id").alias("a"), (F.col("id") - 1).alias("b")).unionAll(spark.sql("SELECT 90L a, 80L b"))
     assert {r.id: r.component for r in connected(links).collect()} == {**{i: 0 for i in range(1, 60)}, 90: 80}
