@@ -122,25 +122,27 @@ COUNT = 0xFFFFFFFF
 def _worth_sorting(sums: Sums, begins: np.ndarray, places: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """The windows of each stretch, from first to end, that can match another stretch.
 
-    A window reaches far on at least one side of the mark, so where no other stretch has the same
-    text there, nothing can match.
+    Equal windows lie alike around their mark.  So on each side of it, a window can't reach further than the
+    text that the stretch shares with any other; how far that is, is asked byte by byte.
     """
-    count, at, mark = places[:, 1] & COUNT, places[:, 1] >> 32, places[:, 3]
-    reach = (length - GRAM) // 2
-    turn = at - reach  # windows up to here reach far to the left, those from here on to the right
-
-    def shared(start: np.ndarray, exists: np.ndarray) -> np.ndarray:
-        side = np.flatnonzero(exists)
-        keys = sums.hashes(begins[side] + start[side], begins[side] + start[side] + reach) + mark[side].view(np.uint64)
-        _, place, times = np.unique(keys, return_inverse=True, return_counts=True)
-        out = np.zeros(len(mark), bool)
-        out[side] = times[place] > 1
-        return out
-
-    left = shared(turn, turn >= 0)
-    right = shared(at + GRAM, at + GRAM + reach <= count + length - 1)
-    first = np.where(left, 0, np.clip(turn, 0, count))
-    return first, np.maximum(first, np.where(right, count, np.where(left, np.clip(turn + 1, 0, count), 0)))
+    count, at, mark = places[:, 1] & COUNT, places[:, 1] >> 32, places[:, 3].view(np.uint64)
+    begin = begins + at
+
+    def shared(room: np.ndarray, left: bool) -> np.ndarray:
+        most = np.minimum(room, length - GRAM)
+        going = np.arange(len(mark))
+        for far in range(1, length - GRAM + 1):
+            going = going[room[going] >= far]
+            start = begin[going] - far if left else begin[going] + GRAM
+            _, place, times = np.unique(sums.hashes(start, start + far) + mark[going], return_inverse=True, return_counts=True)
+            alone = times[place] == 1
+            most[going[alone]] = far - 1
+            going = going[~alone]
+        return most
+
+    first = np.maximum(0, at - shared(at, True))
+    end = np.minimum(count, at + GRAM + shared(count + length - 1 - at - GRAM, False) - length + 1)
+    return first, np.maximum(first, end)
 
 
 def _sort_out(table: pa.Table) -> pa.Table:
@@ -218,7 +220,11 @@ def _suffix_arrays(length: int, parts: int):
         opening, end = _worth_sorting(sums, begins, places, length)
         windows = end - opening
         begins = begins + opening
+        # Where what is left of some stretches is the same text, all of it is repeated, and one of them is sorted with the others.
         order = np.flatnonzero(windows)
+        keys = sums.hashes(begins[order], begins[order] + windows[order] + length - 1)
+        _, sample, place, times = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
+        whole, order = order[times[place] > 1], order[sample]
         order = order[np.argsort(places[order, 3], kind="stable")]
         marks, sizes = places[order, 3], windows[order] + length - 1
         cuts = np.append(np.flatnonzero(np.append(True, marks[1:] != marks[:-1])), len(order)) if len(order) else np.zeros(1, np.int64)
@@ -249,9 +255,12 @@ def _suffix_arrays(length: int, parts: int):
         fresh = np.append(True, (np.diff(hits[:, 0]) != 0) | (np.diff(hits[:, 1]) != 1))[:len(hits)]
         heads = np.flatnonzero(fresh)
         tails = np.append(heads[1:], len(hits))[:len(heads)] - 1
-        item = hits[heads, 0]
+        item = np.append(hits[heads, 0], whole)
+        first, last = np.append(hits[heads, 1], 0 * whole), np.append(hits[tails, 1], windows[whole] - 1)
         start = places[item, 0] + opening[item]
-        return found(table, row[item], ids[item], np.column_stack([start + hits[heads, 1], start + hits[tails, 1] + length]))
+        spans = np.column_stack([start + first, start + last + length])
+        order = np.argsort(row[item], kind="stable")
+        return found(table, row[item][order], ids[item][order], spans[order])
 
     return repeats
 
