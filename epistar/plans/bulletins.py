@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +10,7 @@ from epistar.functions.dates import month_text
 from epistar.functions.text import nfc_lower, normalise_state, url_host
 from epistar.operators.series import distinct_key_dates, gap_summary
 from epistar.plans.star import HEADER_TOKEN, clean_bulletins
+from epistar.session import cut_lineage
 from epistar.sources.tables import RawTables
 
 TOP_TERMS = 20
@@ -58,6 +60,45 @@ def bulletin_note_terms(bulletins: DataFrame, top: int = TOP_TERMS) -> DataFrame
     )
 
 
+def bulletin_term_sets(bulletins: DataFrame, percent: int = 1) -> DataFrame:
+    """Sets of words that appear together in at least ``percent`` percent of the notes' sentences.
+
+    A sentence ends at ``.``, ``!``, ``?`` or a line break and counts if it has a term (see :func:`bulletin_note_terms`).
+    A set is left out if a further term is in all of its sentences; the larger set then stands for both.
+
+    Terms that are only ever found together are searched for as one.  A standing phrase of many words would otherwise
+    give every subset of them.  Returns ``terms`` (sorted), ``sentences`` and ``share``.
+    """
+    sentences = cut_lineage(
+        bulletins.select(F.explode(F.split(nfc_lower(F.coalesce("notes", F.lit(""))), r"[.!?]|\R")).alias("sentence"))
+        .select(F.array_sort(F.array_distinct(F.regexp_extract_all("sentence", F.lit(r"\p{L}+"), 0))).alias("terms"))
+        .where(F.size("terms") > 0)
+    )
+    total = sentences.count()
+    least = max(1, -(-total * percent // 100))
+    places = F.sum(F.xxhash64("terms").cast("decimal(38,0)"))
+    frequent = (
+        sentences.select("terms", F.explode("terms").alias("term"))
+        .groupBy("term").agg(F.count(F.lit(1)).alias("sentences"), places.alias("places")).where(F.col("sentences") >= least)
+    )
+    together = cut_lineage(frequent.groupBy("sentences", "places").agg(F.min("term").alias("item"), F.collect_list("term").alias("members")))
+    # So many terms at most: a sentence's mean number of terms times 100 / percent.
+    items = F.array(*[F.lit(row["item"]) for row in together.select("item").collect()]).cast("array<string>")
+    # Half a sentence less, as the product of share and total may be rounded up.
+    search = FPGrowth(itemsCol="items", minSupport=(least - 0.5) / max(total, 1))
+    found = search.fit(sentences.select(F.array_intersect("terms", items).alias("items"))).freqItemsets
+    found = cut_lineage(found.select(F.array_sort("items").alias("items"), F.col("freq").alias("sentences")))
+    smaller = found.select(F.explode("items").alias("item"), "items", "sentences").select(
+        F.array_remove("items", F.col("item")).alias("items"), "sentences").distinct()
+    closed = found.join(smaller, ["items", "sentences"], "left_anti")
+    named = closed.select("items", "sentences", F.explode("items").alias("item")).join(together.select("item", "members"), "item")
+    return (
+        named.groupBy("items", "sentences").agg(F.array_sort(F.flatten(F.collect_list("members"))).alias("terms"))
+        .where(F.size("terms") > 1)
+        .select("terms", "sentences", (F.col("sentences") / F.lit(total)).alias("share"))
+    )
+
+
 def bulletin_url_hosts(bulletins: DataFrame) -> DataFrame:
     """Bulletins, distinct URLs and states per publishing host."""
     return (
@@ -104,6 +145,10 @@ def bulletin_note_terms_at(spark: SparkSession, root: str) -> DataFrame:
     return bulletin_note_terms(clean_bulletins(RawTables(spark, root).boletim))
 
 
+def bulletin_term_sets_at(spark: SparkSession, root: str) -> DataFrame:
+    return bulletin_term_sets(clean_bulletins(RawTables(spark, root).boletim))
+
+
 def bulletin_url_hosts_at(spark: SparkSession, root: str) -> DataFrame:
     return bulletin_url_hosts(clean_bulletins(RawTables(spark, root).boletim))
 
