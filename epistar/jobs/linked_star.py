@@ -55,14 +55,19 @@ def fact_covid_cases(caso: DataFrame) -> DataFrame:
                         change("confirmed").alias("new_confirmed"), change("deaths").alias("new_deaths"))
 
 
-def fact_covid_deaths(obito_cartorio: DataFrame, locations: DataFrame) -> DataFrame:
+def registry_counts(obito_cartorio: DataFrame) -> DataFrame:
     """Per state, day and cause the count of the latest extraction, the largest if it has several."""
     latest = obito_cartorio.groupBy("state", F.col("date").alias("date_key")).agg(
-        *[F.max(F.struct("extracted_at", column))[column].alias(cause) for cause, column in CAUSES.items()])
+        *[F.max(F.struct("extracted_at", F.col(column).alias("deaths"))).alias(cause) for cause, column in CAUSES.items()])
+    return latest.unpivot(["state", "date_key"], list(CAUSES), "cause_key", "latest").select("state", "date_key", "cause_key", "latest.*")
+
+
+def fact_covid_deaths(counts: DataFrame, locations: DataFrame) -> DataFrame:
+    """The registry's counts with the key of the state's place; ``extracted_at`` tells later loads which count is newer."""
     states = locations.where("place_type = 'state'").groupBy(F.col("state").alias("known")).agg(
         F.min("location_key").alias("location_key"))
-    placed = latest.join(states, F.col("state").eqNullSafe(F.col("known")), "left")
-    return placed.unpivot(["date_key", "location_key"], list(CAUSES), "cause_key", "deaths")
+    placed = counts.join(states, F.col("state").eqNullSafe(F.col("known")), "left")
+    return placed.select("date_key", "location_key", "cause_key", "deaths", "extracted_at")
 
 
 def with_known_keys(facts: DataFrame, dimensions: dict[str, DataFrame]) -> DataFrame:
@@ -113,5 +118,5 @@ def build_linked_star_schema(spark: SparkSession, boletim: DataFrame, caso: Data
     causes = stored("dim_cause", spark.createDataFrame([(c,) for c in CAUSES], "cause_key string"))
     keys = {"date_key": dates, "location_key": locations}
     cases = stored("fact_covid_cases", with_known_keys(fact_covid_cases(reports), keys))
-    deaths = stored("fact_covid_deaths", with_known_keys(fact_covid_deaths(registry, locations), keys | {"cause_key": causes}))
+    deaths = stored("fact_covid_deaths", with_known_keys(fact_covid_deaths(registry_counts(registry), locations), keys | {"cause_key": causes}))
     return monthly_summary(cases, deaths, dates, locations)

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from epistar.functions.dates import iso_date
+from epistar.functions.text import normalise_state
 from epistar.jobs.incremental import merge_case_batch, merge_latest_revisions, read_case_facts
 from epistar.plans.star import clean_bulletins
 from epistar.sinks.files import path_exists, replace_parquet_folder
@@ -125,3 +127,45 @@ def maintain_weekly_state_cases(spark: SparkSession, incoming: str, schema: Stru
 
 def read_weekly_state_cases(spark: SparkSession, target: str) -> DataFrame | None:
     return spark.read.parquet(target) if path_exists(spark, target) else None
+
+
+def _condensed(rows: DataFrame) -> DataFrame:
+    """Each published bulletin once, and each place's largest count of a day; merging condensed rows again changes nothing."""
+    return rows.groupBy("date", "state", "published", "url", "city_ibge_code").agg(F.max("confirmed").alias("confirmed"))
+
+
+def maintain_bulletin_matches(spark: SparkSession, bulletins: str, bulletin_schema: StructType, reports: str,
+                              report_schema: StructType, store: str, checkpoint: str, trigger: dict | None = None,
+                              files_per_batch: int | None = None) -> StreamingQuery:
+    """Match bulletins with the city reports of their state and day while files of both feeds arrive.
+
+    Both feeds make one stream, so one checkpoint records how far each was read.  Every micro-batch is condensed and
+    stored as a folder of its own, which a replay after a stop replaces: a batch costs what it brings, however much
+    is stored.  Nothing is late: either side may come first, by any distance.  :func:`read_bulletin_matches` gives the matches so far.
+    """
+    published = clean_bulletins(watch_parquet(spark, bulletins, bulletin_schema, files_per_batch)).select(
+        "date", normalise_state("state").alias("state"), F.lit(True).alias("published"), "url",
+        F.lit(None).cast("bigint").alias("city_ibge_code"), F.lit(None).cast("bigint").alias("confirmed"))
+    reported = watch_parquet(spark, reports, report_schema, files_per_batch).where("place_type = 'city'").select(
+        iso_date("date").alias("date"), normalise_state("state").alias("state"), F.lit(False).alias("published"),
+        F.lit(None).cast("string").alias("url"), "city_ibge_code", "confirmed")
+
+    def store_batch(batch: DataFrame, epoch_id: int) -> None:
+        replace_parquet_folder(_condensed(batch), f"{store}/epoch={epoch_id}")
+
+    writer = (published.unionByName(reported).where("date IS NOT NULL").writeStream.foreachBatch(store_batch)
+              .option("checkpointLocation", checkpoint))
+    return _run(writer, trigger)
+
+
+def read_bulletin_matches(spark: SparkSession, store: str) -> DataFrame:
+    """Per bulletin (``date``, ``state``, ``url``) how many places reported that day and their confirmed cases.
+
+    A place counts with its largest number of that day, and reports without a place code count as one place.
+    Bulletins without reports have 0 places.  A bulletin without a state matches nothing.
+    """
+    rows = _condensed(spark.read.parquet(store))
+    days = rows.where("NOT published").groupBy("date", "state").agg(
+        F.count(F.lit(1)).alias("places"), F.sum("confirmed").alias("confirmed"))
+    return rows.where("published").select("date", "state", "url").join(days, ["date", "state"], "left").select(
+        "date", "state", "url", F.coalesce("places", F.lit(0)).alias("places"), "confirmed")
