@@ -7,100 +7,147 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epistar.llm.common import Sums, documents_at, numbered, row_slices, text_bytes, without_numbers, words_in
-from epistar.llm.stretches import (
-    DEALT, DEALT_SQL, FOUND_SQL, by_document, deal, found, merged_spans, stretches_in, to_batch, unpack, with_spans)
+from epistar.llm.common import Sums, checkpointed, documents_at, numbered, row_slices, text_bytes, without_numbers, words_in
+from epistar.llm.stretches import merged_spans, stretches_in, to_batch, unpack, with_spans
 
 GRAM = 10
 CHUNK_BYTES = 2 << 20
 PART_DOCS = 4000
+PARSE_SQL = "part int, batch long, first long, docs binary, places binary, keys binary"
+PARSE = pa.schema([("part", pa.int32()), ("batch", pa.int64()), ("first", pa.int64()),
+                   ("docs", pa.binary()), ("places", pa.binary()), ("keys", pa.binary())])
+
+
+def _ask(ids: np.ndarray, own_ids: np.ndarray, places: np.ndarray, keys: np.ndarray, parts: int) -> pa.RecordBatch:
+    """What one batch of documents wants to know about its blocks: which is the earliest document that holds each?
+
+    Every different key travels once, to the part that its first number names, with the smallest identifier in this
+    batch.  So text that all documents share costs a part one entry for each batch.  The ``places`` (document, start,
+    size) travel apart and meet the answers later.  Keys are numbered in the order in which they are sent.
+    """
+    part = (keys[:, 0].view(np.uint64) % np.uint64(parts)).astype(np.int64)
+    order = np.lexsort((*keys.T[::-1], part))
+    fresh = np.append(True, (keys[order][1:] != keys[order][:-1]).any(1))
+    number = np.empty(len(keys), np.int64)
+    number[order] = np.cumsum(fresh) - 1
+    earliest = np.minimum.reduceat(own_ids[places[:, 0]][order], np.flatnonzero(fresh))
+    asked, part = np.column_stack([keys[order][fresh], earliest]), part[order][fresh]
+    cuts, batch = np.searchsorted(part, np.arange(parts + 1)), int(ids[0])
+    rows = [(int(p), batch, int(cuts[p]), None, None, asked[cuts[p]:cuts[p + 1]].tobytes()) for p in np.flatnonzero(np.diff(cuts))]
+    rows.append((parts + batch % parts, batch, None, np.column_stack([ids, own_ids]).astype(np.int64).tobytes(),
+                 np.column_stack([places, number]).astype(np.int32).tobytes(), None))
+    return to_batch(rows, PARSE)
+
+
+def _answer(parts: int, width: int):
+    def find(table: pa.Table) -> pa.Table:
+        """The earliest holder of each key, and whether other blocks have the same mark; silent where the batch knows as much."""
+        if table["part"][0].as_py() >= parts:
+            return table
+        asked, row = unpack(table, "keys", width + 1)
+        keys, known = asked[:, :width], asked[:, width]
+        order = np.lexsort((known, *keys.T[::-1]))
+        fresh = np.append(True, (keys[order][1:] != keys[order][:-1]).any(1))
+        new_mark = np.append(True, keys[order][1:, 0] != keys[order][:-1, 0])
+        earliest, mark = np.empty(len(keys), np.int64), np.empty(len(keys), np.int64)
+        earliest[order] = known[order][fresh][np.cumsum(fresh) - 1]
+        mark[order] = np.cumsum(new_mark) - 1
+        several = np.bincount(mark[order], fresh)[mark] > 1
+        cuts = np.searchsorted(row, np.arange(len(table) + 1))
+        number = np.arange(len(keys)) - cuts[row] + table["first"].to_numpy()[row]
+        use = (earliest < known) | several
+        answers, row = np.column_stack([number, earliest, several])[use], row[use]
+        cuts, batches = np.searchsorted(row, np.arange(len(table) + 1)), table["batch"].to_numpy()
+        return pa.Table.from_batches([to_batch([(0, int(batches[r]), None, None, None, answers[cuts[r]:cuts[r + 1]].tobytes())
+                                                for r in np.flatnonzero(np.diff(cuts))], PARSE)])
+
+    return find
+
+
+def _factors(table: pa.Table) -> pa.Table:
+    """The blocks of each document that count.
+
+    A block that an earlier document holds is a factor (its last number is 0).  Where other blocks have the
+    same mark, factors may begin or end inside it, and its windows need a look (1).
+    """
+    own = table.filter(pc.is_valid(table["docs"]))
+    docs = np.frombuffer(own["docs"][0].as_py(), np.int64).reshape(-1, 2)
+    doc, start, size, number = np.frombuffer(own["places"][0].as_py(), np.int32).reshape(-1, 4).astype(np.int64).T
+    earliest, several = np.full(number.max() + 1, np.iinfo(np.int64).max), np.zeros(number.max() + 1, bool)
+    np.minimum.at(earliest, number, docs[doc, 1])
+    answered = table.filter(pc.is_valid(table["keys"]))
+    if len(answered):
+        answers, _ = unpack(answered, "keys", 3)
+        earliest[answers[:, 0]], several[answers[:, 0]] = answers[:, 1], answers[:, 2] == 1
+    factor = earliest[number] < docs[doc, 1]
+    use = np.flatnonzero(factor | several[number])
+    places = np.column_stack([start, size, ~factor])[use]
+    found, first = np.unique(doc[use], return_index=True)
+    pieces = np.split(places, first[1:]) if len(found) else []
+    return pa.table([pa.array(docs[found, 0]), pa.array([p.tobytes() for p in pieces], pa.binary())], ["doc_id", "places"])
+
+
+def _parse(asked: DataFrame, parts: int, width: int) -> DataFrame:
+    """Per document the packed blocks (start, number of windows, 0 for a factor or 1 for a look)."""
+    answered = asked.groupBy("part").applyInArrow(_answer(parts, width), PARSE_SQL)
+    return checkpointed(answered.groupBy("batch").applyInArrow(_factors, "doc_id long, places binary"))
 
 
 def _blocks(length: int, parts: int):
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Cut every document into reference blocks."""
         for batch in batches:
-            ids, own_ids = batch.column("doc_id").to_numpy(), batch.column("own_id").to_numpy()
             data, offsets = text_bytes(batch.column("text"))
-            rows = []
+            rows = [np.zeros((0, 6), np.int64)]
             for first, end in row_slices(offsets, CHUNK_BYTES):
                 _, _, words, bounds = words_in(data[offsets[first]:offsets[end]], offsets[first:end + 1] - offsets[first])
                 _, blocks = stretches_in(words, bounds, length, GRAM)
                 blocks[:, 0] += first
                 rows.append(blocks)
-            if rows:
-                rows = np.concatenate(rows)
-                yield to_batch(list(deal(int(ids[0]), ids[rows[:, 0]], rows[:, 1:3], rows[:, 3],
-                                         np.column_stack([rows[:, 3:5], own_ids[rows[:, 0]]]), parts)), DEALT)
+            rows = np.concatenate(rows)
+            if len(rows):
+                yield _ask(batch.column("doc_id").to_numpy(), batch.column("own_id").to_numpy(), rows[:, :3], rows[:, 3:5], parts)
 
     return index
 
 
-def _factors(length: int):
-    def match(table: pa.Table) -> pa.Table:
-        """Match whole blocks with those of earlier documents.
-
-        A block that an earlier document holds is a factor (its last number is 0).  Where other
-        blocks have the same mark, factors may begin or end inside it, and its windows need a look (1).
-        """
-        ids, row = unpack(table, "ids")
-        places, _ = unpack(table, "places", 2)
-        keys, _ = unpack(table, "data", 3)
-        ids, own_ids = ids[:, 0], keys[:, 2]
-        order = np.lexsort((own_ids, keys[:, 1], keys[:, 0]))
-        key = keys[order, :2]
-        new_block = np.append(True, (key[1:] != key[:-1]).any(1))
-        new_mark = np.append(True, key[1:, 0] != key[:-1, 0])
-        earliest, mark = np.zeros(len(ids), np.int64), np.zeros(len(ids), np.int64)
-        earliest[order] = own_ids[order][np.flatnonzero(new_block)][np.cumsum(new_block) - 1]
-        mark[order] = np.cumsum(new_mark) - 1
-        blocks = np.bincount(mark[order], new_block)
-        factor = earliest < own_ids
-        look = ~factor & (blocks[mark] > 1)
-        use = factor | look
-        return found(table, row[use], ids[use], np.column_stack([places, look])[use])
-
-    return match
-
-
 def _windows(length: int, parts: int):
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Hash the single windows of the blocks in which a factor may begin or end."""
+        """Look up the single windows of the blocks in which a factor may begin or end."""
         for batch in batches:
-            ids, own_ids, out = batch.column("doc_id").to_numpy(), batch.column("own_id").to_numpy(), []
+            places, keys = [np.zeros((0, 3), np.int64)], [np.zeros(0, np.int64)]
             data, offsets = text_bytes(batch.column("text"))
-            for i, doc_id in enumerate(ids):
+            for i in range(len(batch)):
+                blocks = np.frombuffer(batch.column("places")[i].as_py(), np.int64).reshape(-1, 3)
+                blocks = blocks[blocks[:, 2] == 1]
+                if not len(blocks):
+                    continue
                 own = data[offsets[i]:offsets[i + 1]]
                 _, _, words, _ = words_in(own, np.array([0, len(own)]))
-                blocks = np.frombuffer(batch.column("places")[i].as_py(), np.int64).reshape(-1, 3)
-                blocks = blocks[(blocks[:, 2] == 1) & (blocks[:, 0] + blocks[:, 1] + length - 1 <= len(words))]
                 ends = np.cumsum(blocks[:, 1])
-                at = np.repeat(blocks[:, 0] - ends + blocks[:, 1], blocks[:, 1]) + np.arange(ends[-1] if len(ends) else 0)
-                keys = Sums(words).hashes(at, at + length).view(np.int64)
-                out.append((np.full(len(at), doc_id), at, keys, np.full(len(at), own_ids[i])))
-            if out:
-                docs, at, keys, own = map(np.concatenate, zip(*out))
-                yield to_batch(list(deal(int(ids[0]), docs, at, keys, np.column_stack([keys, own]), parts)), DEALT)
+                at = np.repeat(blocks[:, 0] - ends + blocks[:, 1], blocks[:, 1]) + np.arange(ends[-1])
+                places.append(np.column_stack([np.full(len(at), i), at, np.ones(len(at), np.int64)]))
+                keys.append(Sums(words).hashes(at, at + length).view(np.int64))
+            places, keys = np.concatenate(places), np.concatenate(keys)
+            if len(keys):
+                yield _ask(batch.column("doc_id").to_numpy(), batch.column("own_id").to_numpy(), places, keys[:, None], parts)
 
     return look
 
 
-def _boundaries(length: int):
-    def compare(table: pa.Table) -> pa.Table:
-        """The windows that an earlier document holds too."""
-        (ids, row), (at, _), (data, _) = unpack(table, "ids"), unpack(table, "places"), unpack(table, "data", 2)
-        ids, at, keys, own_ids = ids[:, 0], at[:, 0], data[:, 0], data[:, 1]
-        order = np.lexsort((own_ids, keys))
-        fresh = np.append(True, keys[order][1:] != keys[order][:-1])
-        earliest = np.zeros(len(ids), np.int64)
-        earliest[order] = own_ids[order][np.flatnonzero(fresh)][np.cumsum(fresh) - 1]
-        use = earliest < own_ids
-        return found(table, row[use], ids[use], np.column_stack([at, at + length])[use])
+def _spans(length: int):
+    def cover(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The words that factors cover, as pairs of start and end."""
+        for batch in batches:
+            blocks = [np.frombuffer(x.as_py(), np.int64).reshape(-1, 3) for x in batch.column("places")]
+            spans = [np.column_stack([b[:, 0], b[:, 0] + b[:, 1] + length - 1])[b[:, 2] == 0].tobytes() for b in blocks]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(spans, pa.binary())], ["doc_id", "places"])
 
-    return compare
+    return cover
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,17 +184,9 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50, id_column: str =
     """
     rows, count, top = numbered(docs, id_column, text_column)
     parts = max(8, -(-count // PART_DOCS))
-    matched = by_document(rows.mapInArrow(_blocks(length, parts), DEALT_SQL).groupBy("part").applyInArrow(_factors(length), FOUND_SQL), 3)
-
-    def whole_factors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            blocks = [np.frombuffer(x.as_py(), np.int64).reshape(-1, 3) for x in batch.column("places")]
-            spans = [np.column_stack([b[:, 0], b[:, 0] + b[:, 1] + length - 1])[b[:, 2] == 0].tobytes() for b in blocks]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(spans, pa.binary())], ["doc_id", "places"])
-
-    windows = rows.join(matched, "doc_id").mapInArrow(_windows(length, parts), DEALT_SQL)
-    partial = by_document(windows.groupBy("part").applyInArrow(_boundaries(length), FOUND_SQL), 2)
-    spans = with_spans(rows, matched.mapInArrow(whole_factors, "doc_id long, places binary"), partial)
+    matched = _parse(rows.mapInArrow(_blocks(length, parts), PARSE_SQL), parts, 2)
+    partial = _parse(rows.join(matched, "doc_id").mapInArrow(_windows(length, parts), PARSE_SQL), parts, 1)
+    spans = with_spans(rows, *[found.mapInArrow(_spans(length), "doc_id long, places binary") for found in (matched, partial)])
     return without_numbers(spans.select(F.col("own_id").alias("doc_id"), "text", "spans").mapInArrow(
         _cut, "doc_id long, n_words long, n_removed long, kept_sha256 string, kept_text string"), top)
 

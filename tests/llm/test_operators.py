@@ -13,6 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from epistar.llm import substring_dedup
 from epistar.llm.bpe import WordIds, encode_documents, frequent_words, merge_long, rank_lookup
 from epistar.llm.components import connected
 from epistar.llm.exact_dedup import exact_dedup
@@ -355,3 +356,18 @@ def test_repeated_rows_do_not_fail(docs):
     twice = docs.unionAll(docs)
     for operator in (exact_dedup, remove_repeated_bytes, remove_repeated_passages, similar_documents, mix_to_weights):
         assert operator(twice).count() > 0
+
+
+def test_a_line_in_every_document_travels_once_per_batch():
+    rng = random.Random(5)
+    word = lambda: "".join(rng.choices("abcdefgh", k=7))
+    line = " ".join(word() for _ in range(150))
+    texts = [" ".join(word() for _ in range(60)) + f" {line}" for _ in range(300)]
+    ids = pa.array(range(300), pa.int64())
+    batch = pa.RecordBatch.from_arrays([ids, ids, pa.array(texts)], ["doc_id", "own_id", "text"])
+    sent = pa.Table.from_batches(substring_dedup._blocks(50, 4)([batch]))
+    asked = np.concatenate([np.frombuffer(k, np.int64).reshape(-1, 3) for k in sent["keys"].drop_null().to_pylist()])
+    places = np.concatenate([np.frombuffer(p, np.int32).reshape(-1, 4) for p in sent["places"].drop_null().to_pylist()])
+    times = np.bincount(places[:, 3])
+    assert len(asked) == len(times) == len(np.unique(asked[:, :2], axis=0))
+    assert (times == 300).sum() >= 2  # blocks inside the line, in 300 documents each
