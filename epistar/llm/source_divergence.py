@@ -99,7 +99,8 @@ def run_divergence(ends: np.ndarray, p: np.ndarray, other_ends: np.ndarray, q: n
 
 
 def _pairs(table: pa.Table) -> pa.Table:
-    """What one block of terms adds to the divergence of each pair of sources."""
+    """What one block of terms adds to the divergence of each pair of sources, the later name first in every block."""
+    table = table.sort_by("source")
     sources = table["source"].to_pylist()
     ends, shares = ([np.array(x.values) for x in table[name]] for name in ("ends", "shares"))
     out = [(sources[i], sources[j], run_divergence(ends[i], shares[i], ends[j], shares[j])) for i in range(len(sources)) for j in range(i)]

@@ -58,6 +58,20 @@ def test_equals_plain_arithmetic(spark):
     assert source_divergence(table.where("false")).count() == 0
 
 
+def test_parts_of_a_pair_add_up_in_any_order(spark):
+    rows = made_up_rows()
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        got = [tuple(r) for r in source_divergence(spark.createDataFrame(rows, SCHEMA).repartition(4)).collect()]
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert len(got) == len(set(got)) and set(got) == plain(rows, 10, 10)
+
+
 def test_counts_are_the_same_when_passed_on_early(monkeypatch):
     rows = [(lang or "", source or "", text or "") for _, text, lang, source, *_ in made_up_rows()]
     batch = pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["lang", "source", "text"])
