@@ -22,6 +22,7 @@ log = logging.getLogger(__name__)
 
 HEADER_PROPERTY = "epistar.header"
 DEPRECATED_PROPERTY = "epistar.deprecated"
+ROWS_A_FILE = 250_000
 
 
 def _csv_options(header: bool) -> dict[str, str]:
@@ -41,12 +42,14 @@ def write_delimited(df: DataFrame, folder: str, header: bool, files: int | None
     """Export ``df`` as comma-separated files the registration reads back unchanged.
 
     Quotes inside values are doubled, and surrounding white space is kept
-    (Spark's CSV writer trims it by default).
+    (Spark's CSV writer trims it by default).  Values may hold line breaks, so
+    one task has to read a file whole: large tables get more than ``files``
+    files, of about ``ROWS_A_FILE`` rows each.
     """
-    out = df.repartition(files) if files else df
+    out = df.repartition(max(files, -(-df.count() // ROWS_A_FILE))) if files else df
     (out.write.mode("overwrite")
      .options(header=str(header).lower(), quote='"', escape='"',
-              ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
+              ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false", maxRecordsPerFile=ROWS_A_FILE)
      .csv(folder))
 
 
