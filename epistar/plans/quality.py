@@ -17,13 +17,18 @@ from epistar.sources.tables import RAW_TABLES, RawTables
 def duplicate_rows_report(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows, distinct rows and surplus repeats for each named table.
 
-    The distinct count is a two-level aggregate: rows are grouped on all
-    columns (map-side partial aggregation removes local repeats before the
-    shuffle), then the groups are counted.
+    The distinct count is a two-level aggregate: rows are grouped (map-side
+    partial aggregation removes local repeats before the shuffle), then the
+    groups are counted.  A row is known by 128 bits of hashes over all its
+    columns and which of them are NULL, so a group takes the same little
+    memory however wide the table is.
     """
     parts = []
     for name, df in tables.items():
-        groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+        columns = [F.col(f"`{c}`") for c in df.columns]
+        values = [*columns, *[c.isNull() for c in columns]]
+        row = df.select(F.xxhash64(*values).alias("_a"), F.xxhash64(F.lit("second"), *reversed(values)).alias("_b"))
+        groups = row.groupBy("_a", "_b").agg(F.count(F.lit(1)).alias("_n"))
         parts.append(groups.agg(
             F.lit(name).alias("table_name"),
             F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows"),
