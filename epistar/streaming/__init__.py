@@ -8,5 +8,5 @@ replayed after a failure changes nothing.  Jobs run with ``availableNow``
 triggers -- process what has arrived, then stop -- which suits scheduled
 runs; pass another trigger to keep them running.  ``files_per_batch`` caps
 the files per micro-batch (one file per batch updates the stored table after
-every arrival).
+every arrival); without it a micro-batch takes files up to a fixed size.
 """
