@@ -14,6 +14,7 @@ from epistar.session import cut_lineage
 from epistar.sources.tables import RawTables
 
 TOP_TERMS = 20
+SENTENCES_A_TASK = 50_000  # the search for sets of terms holds its sentences in memory
 
 
 def bulletin_duplicates(boletim: DataFrame) -> DataFrame:
@@ -86,7 +87,8 @@ def bulletin_term_sets(bulletins: DataFrame, percent: int = 1) -> DataFrame:
     items = F.array(*[F.lit(row["item"]) for row in together.select("item").collect()]).cast("array<string>")
     # Half a sentence less, as the product of share and total may be rounded up.
     search = FPGrowth(itemsCol="items", minSupport=(least - 0.5) / max(total, 1))
-    found = search.fit(sentences.select(F.array_intersect("terms", items).alias("items"))).freqItemsets
+    searched = sentences.select(F.array_intersect("terms", items).alias("items")).repartition(max(1, -(-total // SENTENCES_A_TASK)))
+    found = search.fit(searched).freqItemsets
     found = cut_lineage(found.select(F.array_sort("items").alias("items"), F.col("freq").alias("sentences")))
     smaller = found.select(F.explode("items").alias("item"), "items", "sentences").select(
         F.array_remove("items", F.col("item")).alias("items"), "sentences").distinct()

@@ -6,6 +6,7 @@ import random
 import re
 import unicodedata
 
+from epistar.plans import bulletins
 from epistar.plans.bulletins import bulletin_term_sets
 
 
@@ -42,3 +43,18 @@ def test_sets_equal_brute_force(spark):
 
 def test_no_notes(spark):
     assert bulletin_term_sets(spark.createDataFrame([(None,)], "notes string")).count() == 0
+
+
+def test_a_task_searches_a_bounded_number_of_sentences(spark, monkeypatch):
+    sizes = []
+
+    class Search(bulletins.FPGrowth):
+        def fit(self, dataset):
+            sizes.extend(dataset.rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect())
+            return super().fit(dataset)
+
+    monkeypatch.setattr(bulletins, "FPGrowth", Search)
+    monkeypatch.setattr(bulletins, "SENTENCES_A_TASK", 10, raising=False)
+    notes = spark.createDataFrame([("a b. c d",)] * 40, "notes string").coalesce(1)  # made up for the test
+    assert {(*r.terms, r.sentences) for r in bulletin_term_sets(notes).collect()} == {("a", "b", 40), ("c", "d", 40)}
+    assert sum(sizes) == 80 and max(sizes) <= 20
