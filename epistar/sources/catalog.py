@@ -172,7 +172,8 @@ def rescan_schema_drift(spark: SparkSession, database: str) -> DataFrame:
         added = [f for f in new.fields if f.name not in {o.name for o in old.fields}]
         merged = StructType(kept + added)
         try:
-            validate_layout(spark, folder, merged, header)
+            if merged != new:  # the files were just checked against ``new``
+                validate_layout(spark, folder, merged, header)
         except Exception as exc:
             log.warning("the files of %s do not fit its columns: %s", t.name, exc)
             rows.append((t.name, "failed", len(old.fields)))

@@ -125,6 +125,22 @@ def test_register_and_rescan_delimited_folders(spark, scratch, caso):
     assert spark.table("io_raw.caso").columns[-1] == "note"
 
 
+def test_rescan_checks_appended_columns_once(spark, scratch, caso, monkeypatch):
+    folder, checked = os.path.join(scratch, "appended_csv"), []
+    caso = caso.union(caso)
+    catalog.write_delimited(caso, folder, True, 2)
+    catalog.register_raw_tables(spark, "io_once", {"caso": folder}, {"caso": True})
+    check = catalog.validate_layout
+    monkeypatch.setattr(catalog, "validate_layout", lambda *given: checked.append(given[2].names) or check(*given))
+    wider = caso.withColumn("note", F.lit(None).cast("string"))
+    catalog.write_delimited(wider, folder, True, 2)
+    assert bag(catalog.rescan_schema_drift(spark, "io_once")) == Counter([("caso", "updated", 8)])
+    assert checked == [wider.columns] and bag(spark.table("io_once.caso").select("city")) == bag(caso.select("city"))
+    catalog.write_delimited(wider.drop("city"), folder, True, 2)
+    assert bag(catalog.rescan_schema_drift(spark, "io_once")) == Counter([("caso", "failed", 8)])
+    assert spark.table("io_once.caso").columns == wider.columns
+
+
 def test_conflicting_header_order_is_an_error(spark, scratch, caso):
     folder = os.path.join(scratch, "mixed")
     caso.limit(2).write.options(header="true").csv(os.path.join(folder))
