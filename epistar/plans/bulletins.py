Terms that appear together (bulletin_term_sets): prepare the search's sentences once

Symptom: The sentences for the search for sets of terms were cut down to frequent terms and shuffled twice, then read from the shuffle again to list the sets.
Evidence: The stage log showed two equal shuffles of 5,919,905 sentences, 14 CPU seconds each: FPGrowth evaluates its input once to log it and once to search it, and drops its own copy before the sets are listed.
Fix: The sentences are stored, in memory or on disk, until the sets are found. FPGrowth then keeps no copy of its own.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1910 -> 1301 s, shuffle 0.17 -> 0.11 GB, spill 0.02 -> 0.01 GB, read 18.85 -> 0.31 GB, longest task 49 -> 35 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 10231 -> 6272 s, shuffle 1.16 -> 0.74 GB, spill 1.21 -> 0.61 GB, read 23.03 -> 2.01 GB, longest task 148 -> 109 s, peak JVM execution memory of a task 1711 -> 1711 MB; with hot keys, at 1 GB of input CPU 1438 -> 1197 s, shuffle 0.15 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 15.98 -> 0.26 GB, longest task 42 -> 32 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -88,8 +89,12 @@ def bulletin_term_sets(bulletins: DataFrame, percent: int = 1) -> DataFrame:
     # Half a sentence less, as the product of share and total may be rounded up.
     search = FPGrowth(itemsCol="items", minSupport=(least - 0.5) / max(total, 1))
     searched = sentences.select(F.array_intersect("terms", items).alias("items")).repartition(max(1, -(-total // SENTENCES_A_TASK)))
-    found = search.fit(searched).freqItemsets
-    found = cut_lineage(found.select(F.array_sort("items").alias("items"), F.col("freq").alias("sentences")))
+    searched.persist(StorageLevel.MEMORY_AND_DISK)  # the search reads its sentences several times
+    try:
+        found = search.fit(searched).freqItemsets
+        found = cut_lineage(found.select(F.array_sort("items").alias("items"), F.col("freq").alias("sentences")))
+    finally:
+        searched.unpersist()
     smaller = found.select(F.explode("items").alias("item"), "items", "sentences").select(
         F.array_remove("items", F.col("item")).alias("items"), "sentences").distinct()
     closed = found.join(smaller, ["items", "sentences"], "left_anti")

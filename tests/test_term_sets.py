@@ -58,3 +58,20 @@ def test_a_task_searches_a_bounded_number_of_sentences(spark, monkeypatch):
     notes = spark.createDataFrame([("a b. c d",)] * 40, "notes string").coalesce(1)  # made up for the test
     assert {(*r.terms, r.sentences) for r in bulletin_term_sets(notes).collect()} == {("a", "b", 40), ("c", "d", 40)}
     assert sum(sizes) == 80 and max(sizes) <= 20
+
+
+def test_sentences_are_stored_for_the_search_only(spark, monkeypatch):
+    searched, stored = [], []
+
+    class Search(bulletins.FPGrowth):
+        def fit(self, dataset):
+            searched.append(dataset)
+            stored.append(dataset.storageLevel.useDisk)
+            return super().fit(dataset)
+
+    monkeypatch.setattr(bulletins, "FPGrowth", Search)
+    notes = spark.createDataFrame([("a b",), ("a b",), (None,), ("",)], "notes string")  # made up for the test
+    for cut in (bulletins.cut_lineage, lambda df: df):  # with and without a folder for checkpoints
+        monkeypatch.setattr(bulletins, "cut_lineage", cut)
+        assert [tuple(r) for r in bulletin_term_sets(notes).collect()] == [(["a", "b"], 2, 1.0)]
+    assert stored == [True, True] and not any(s.storageLevel.useDisk for s in searched)
