Terms that appear together (bulletin_term_sets): extract a sentence's terms once

Symptom: Splitting notes into terms was the search's slowest stage.
Evidence: The query plan cut each sentence into terms twice, once for the filter on empty ones and once for the result.
Fix: Sentences without a letter are dropped before their terms are extracted.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1910 -> 1301 s, shuffle 0.17 -> 0.11 GB, spill 0.02 -> 0.01 GB, read 18.85 -> 0.31 GB, longest task 49 -> 35 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 10231 -> 6272 s, shuffle 1.16 -> 0.74 GB, spill 1.21 -> 0.61 GB, read 23.03 -> 2.01 GB, longest task 148 -> 109 s, peak JVM execution memory of a task 1711 -> 1711 MB; with hot keys, at 1 GB of input CPU 1438 -> 1197 s, shuffle 0.15 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 15.98 -> 0.26 GB, longest task 42 -> 32 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -73,8 +73,8 @@ def bulletin_term_sets(bulletins: DataFrame, percent: int = 1) -> DataFrame:
     """
     sentences = cut_lineage(
         bulletins.select(F.explode(F.split(nfc_lower(F.coalesce("notes", F.lit(""))), r"[.!?]|\R")).alias("sentence"))
+        .where(F.col("sentence").rlike(r"\p{L}"))  # a filter on the terms would extract them twice
         .select(F.array_sort(F.array_distinct(F.regexp_extract_all("sentence", F.lit(r"\p{L}+"), 0))).alias("terms"))
-        .where(F.size("terms") > 0)
     )
     total = sentences.count()
     least = max(1, -(-total * percent // 100))

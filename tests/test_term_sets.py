@@ -75,3 +75,12 @@ def test_sentences_are_stored_for_the_search_only(spark, monkeypatch):
         monkeypatch.setattr(bulletins, "cut_lineage", cut)
         assert [tuple(r) for r in bulletin_term_sets(notes).collect()] == [(["a", "b"], 2, 1.0)]
     assert stored == [True, True] and not any(s.storageLevel.useDisk for s in searched)
+
+
+def test_terms_are_extracted_once(spark, monkeypatch):
+    cut, stored = bulletins.cut_lineage, []
+    monkeypatch.setattr(bulletins, "cut_lineage", lambda df: stored.append(df) or cut(df))
+    # Made up for the test: repeated and missing notes, and sentences without a letter.
+    notes = spark.createDataFrame([("\u00c9 b. 12! \u0301?_\n",), ("b E\u0301",), ("b E\u0301",), (None,), ("",)], "notes string")
+    assert [tuple(r) for r in bulletin_term_sets(notes).collect()] == [(["b", "\u00e9"], 3, 1.0)]
+    assert stored[0]._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all") == 1
